@@ -240,24 +240,30 @@ def account_payment_totals(tables: LogTables, as_of: datetime | None, days: floa
 
 def feature_matrix(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                    platforms: Platforms = None, cohort: Cohort = None, start: datetime | None = None,
-                   edges: DataFrame | None = None) -> DataFrame:
+                   edges: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
     """``uid`` + the 25 catalogue features, every value non-null.
 
     One row per account with registrations, logins, role creations or payments
     in the window, or with a device or address edge (edges ignore platforms);
     activity events alone give no row.  With a cohort the per-account scans are
     semi-joined to it and the cross-account counts still cover every account.
+    ``exclude`` (a ``uid`` column) drops accounts before any aggregation, again
+    without changing other accounts' cross-account counts.
     """
     rows = unified_rows(
         rl=_rl(tables, as_of, days, platforms, cohort, start),
         roles=role_creation_scan(tables, as_of, days, platforms, cohort, start),
         payments=payment_scan(tables, as_of, days, platforms, cohort, (ORDER_PLACED, PAYMENT_SUCCESS), start),
         activity=activity_scan(tables, as_of, days, platforms, cohort, start))
+    if exclude is not None:
+        rows = rows.join(exclude.select("uid"), "uid", "left_anti")
     agg = account_aggregates(rows).where(
         (F.col("n_rl") + F.col("n_role_rows") + F.col("o_n") + F.col("s_n")) > 0)
     if edges is None:
         edges = key_edges(tables, as_of, days, platforms, start)
     cross = cross_account_features(tables, as_of, days, platforms, cohort, edges=edges)
+    if exclude is not None:
+        cross = cross.join(exclude.select("uid"), "uid", "left_anti")
     joined = agg.join(cross, "uid", "full")
     exprs = {**device_feature_columns(), **behaviour_feature_columns(),
              **payment_feature_columns("o_", ""), **payment_feature_columns("s_", SUCCESS_PREFIX),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from measured
 # sizes, splits skewed join partitions (hot devices, NAT addresses) and merges
@@ -29,13 +31,24 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession, sub: str | None = None) -> str:
     """Shared folder for written tables: the cluster's ``spark.checkpoint.dir``.
 
-    Raises when the session names none; callers may instead pass explicit paths.
+    On a cluster the setting must name a shared folder, else this raises.  A
+    session with a local master and no setting gets a fresh private folder,
+    which is then also used for ``checkpoint()``.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="riskweave-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit path")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     base = base.rstrip("/")
     return f"{base}/{sub}" if sub else base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back (cuts lineage, survives lost executors)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
