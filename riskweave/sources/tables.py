@@ -54,6 +54,12 @@ class LogTables:
     def from_dir(cls, spark: SparkSession, root: str) -> "LogTables":
         return cls(spark, root.rstrip("/"))
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "LogTables":
+        """Tables given as DataFrames by name; any table not given is empty."""
+        full = {n: frames.get(n, spark.createDataFrame([], TABLE_SCHEMAS[n])) for n in ALL_TABLES}
+        return cls(spark, None, full)
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise ValueError(f"no root path for table {name}")
