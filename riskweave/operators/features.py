@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskweave.catalog import FEATURE_NAMES
 from riskweave.functions.columns import days_span, seconds_between
-from riskweave.operators.graph import cross_account_features, key_edges
+from riskweave.operators.graph import cross_columns, edge_summary, key_edges
 from riskweave.sources.scans import (
     ORDER_PLACED, PAYMENT_SUCCESS, Cohort, Platforms, activity_scan, device_rows, payment_scan,
     role_creation_scan,
@@ -84,10 +84,12 @@ def unified_rows(rl: DataFrame | None = None, roles: DataFrame | None = None,
 
 
 def account_aggregates(rows: DataFrame) -> DataFrame:
-    """One aggregate per account over :func:`unified_rows` (a single shuffle by uid).
+    """Counts, sums, first and last times and the login-hour histogram per account.
 
-    Distinct counts only see the rows of their own source because other sources
-    carry nulls in those columns.
+    One partially aggregated shuffle by uid over :func:`unified_rows`; only
+    fixed-width buffers, so the stage stays in generated code and a hot
+    account costs one partial row per task.  Distinct counts come from
+    :func:`riskweave.operators.graph.edge_summary` instead.
     """
     src, t = F.col("src"), F.col("t")
     rl = src.isin(SRC_REG, SRC_LOGIN)
@@ -101,10 +103,6 @@ def account_aggregates(rows: DataFrame) -> DataFrame:
                 F.min(F.when(hit, t)).alias(p + "first"), F.max(F.when(hit, t)).alias(p + "last")]
     return rows.groupBy("uid").agg(
         F.count_if(rl).alias("n_rl"),
-        F.count_distinct("device_fp").alias("n_device"),
-        F.count_distinct("ipv4").alias("n_ip"),
-        F.count_distinct("device_brand").alias("n_brand"),
-        F.count_distinct("device_model").alias("n_model"),
         F.avg("is_simulator").alias("sim_ratio"),
         F.min(F.when(rl, t)).alias("rl_first"), F.max(F.when(rl, t)).alias("rl_last"),
         F.min(F.when(src == SRC_REG, t)).alias("reg_first"),
@@ -113,8 +111,6 @@ def account_aggregates(rows: DataFrame) -> DataFrame:
         F.count_if(login & (hour < 6)).alias("n_night"),
         *hours,
         F.count_if(src == SRC_ROLE).alias("n_role_rows"),
-        F.count_distinct("role_id").alias("n_role"),
-        F.count_distinct("server_id").alias("n_server"),
         *pay,
         F.count_if(src == SRC_ACT).alias("n_activity"),
     )
@@ -187,17 +183,25 @@ def _named(cols: dict[str, Column]) -> list[Column]:
     return [_zero_if_null(c).alias(n) for n, c in cols.items()]
 
 
+def _distinct_counts(tables, as_of, days, platforms, cohort, roles: bool) -> DataFrame:
+    edges = key_edges(tables, as_of, days, platforms, attributes=True, roles=roles)
+    return edge_summary(edges, cohort)
+
+
 def device_features(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                     platforms: Platforms = None, cohort: Cohort = None) -> DataFrame:
     agg = account_aggregates(unified_rows(rl=_rl(tables, as_of, days, platforms, cohort)))
-    return agg.select("uid", *_named(device_feature_columns()))
+    counts = _distinct_counts(tables, as_of, days, platforms, cohort, roles=False)
+    return agg.join(counts, "uid", "left").select("uid", *_named(device_feature_columns()))
 
 
 def behaviour_features(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                        platforms: Platforms = None, cohort: Cohort = None) -> DataFrame:
     rows = unified_rows(rl=_rl(tables, as_of, days, platforms, cohort),
                         roles=role_creation_scan(tables, as_of, days, platforms, cohort))
-    return account_aggregates(rows).select("uid", *_named(behaviour_feature_columns()))
+    counts = _distinct_counts(tables, as_of, days, platforms, cohort, roles=True)
+    agg = account_aggregates(rows)
+    return agg.join(counts, "uid", "left").select("uid", *_named(behaviour_feature_columns()))
 
 
 def _payment_features(tables, as_of, days, platforms, cohort, status: int) -> DataFrame:
@@ -260,12 +264,14 @@ def feature_matrix(tables: LogTables, as_of: datetime | None, days: float | None
     agg = account_aggregates(rows).where(
         (F.col("n_rl") + F.col("n_role_rows") + F.col("o_n") + F.col("s_n")) > 0)
     if edges is None:
-        edges = key_edges(tables, as_of, days, platforms, start)
-    cross = cross_account_features(tables, as_of, days, platforms, cohort, edges=edges)
+        edges = key_edges(tables, as_of, days, platforms, start, attributes=True, roles=True)
+    summary = edge_summary(edges, cohort)
     if exclude is not None:
-        cross = cross.join(exclude.select("uid"), "uid", "left_anti")
-    joined = agg.join(cross, "uid", "full")
+        summary = summary.join(exclude.select("uid"), "uid", "left_anti")
+    joined = agg.join(summary, "uid", "full").where(
+        F.col("n_rl").isNotNull() | F.coalesce(F.col("has_cross"), F.lit(False)))
+    accounts_per_device, accounts_per_ip = cross_columns()
     exprs = {**device_feature_columns(), **behaviour_feature_columns(),
              **payment_feature_columns("o_", ""), **payment_feature_columns("s_", SUCCESS_PREFIX),
-             "accounts_per_device": F.col("accounts_per_device"), "accounts_per_ip": F.col("accounts_per_ip")}
+             "accounts_per_device": accounts_per_device, "accounts_per_ip": accounts_per_ip}
     return joined.select("uid", *[_zero_if_null(exprs[n]).alias(n) for n in FEATURE_NAMES])

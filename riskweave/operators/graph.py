@@ -21,31 +21,52 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.sources.scans import Cohort, Platforms, apply_cohort, device_rows, platform_filter
+from riskweave.sources.scans import (
+    Cohort, Platforms, apply_cohort, device_rows, platform_filter, role_creation_scan,
+)
 from riskweave.sources.tables import LogTables
 
 DEVICE = "device"
 IP = "ip"
+BRAND = "brand"
+MODEL = "model"
+ROLE = "role"
+SERVER = "server"
 
 
 def key_edges(tables: LogTables, as_of: datetime | None, days: float | None = 30,
-              platforms: Platforms = None, start: datetime | None = None) -> DataFrame:
-    """Distinct ``(uid, kind, key)`` edges over all platforms, with ``on_platform``.
-
-    ``on_platform`` is true when at least one row of the edge passes the platform
-    filter; edges ignore platforms but key counts respect them.
+              platforms: Platforms = None, start: datetime | None = None,
+              attributes: bool = False, roles: bool = False) -> DataFrame:
+    """Distinct ``(uid, kind, key)`` edges, with ``on_platform``.
+
+    Device and IPv4 edges come from registrations and logins on every platform;
+    ``on_platform`` is true when at least one row of the edge passes the
+    platform filter (edges ignore platforms, key counts respect them).  With
+    ``attributes`` the table also holds the account's on-platform brands and
+    models, with ``roles`` its roles and servers, so every per-account distinct
+    count is a plain count over this one de-duplicated table: the distinct
+    pass is spread over ``(uid, kind, key)``, so a hot account or key does not
+    land in one task.  Null keys are dropped.
     """
-    rows = device_rows(tables, as_of, days, None, None, start, columns=["device_fp", "ipv4"],
-                       keep_platform=bool(platforms))
-    rows = rows.withColumn("on_platform", platform_filter(platforms) if platforms else F.lit(True))
-    stacked = rows.select(
-        "uid", "on_platform",
-        F.explode(F.array(
-            F.struct(F.lit(DEVICE).alias("kind"), F.col("device_fp").alias("key")),
-            F.struct(F.lit(IP).alias("kind"), F.col("ipv4").alias("key")),
-        )).alias("e"))
-    return (stacked.groupBy("uid", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
-            .agg(F.max("on_platform").alias("on_platform")))
+    cols = ["device_fp", "ipv4"] + (["device_brand", "device_model"] if attributes else [])
+    rows = device_rows(tables, as_of, days, None, None, start, columns=cols, keep_platform=bool(platforms))
+    on = F.coalesce(platform_filter(platforms), F.lit(False)) if platforms else F.lit(True)
+    rows = rows.withColumn("on_platform", on)
+    kinds = [(DEVICE, F.col("device_fp")), (IP, F.col("ipv4"))]
+    if attributes:
+        kinds += [(BRAND, F.when(F.col("on_platform"), F.col("device_brand"))),
+                  (MODEL, F.when(F.col("on_platform"), F.col("device_model")))]
+    stacked = rows.select("uid", "on_platform", F.explode(F.array(
+        *[F.struct(F.lit(k).alias("kind"), v.alias("key")) for k, v in kinds])).alias("e"))
+    stacked = stacked.select("uid", "on_platform", "e.kind", "e.key")
+    if roles:
+        role_rows = role_creation_scan(tables, as_of, days, platforms, None, start)
+        stacked = stacked.unionByName(role_rows.select("uid", F.lit(True).alias("on_platform"), F.explode(F.array(
+            F.struct(F.lit(ROLE).alias("kind"), F.col("role_id").alias("key")),
+            F.struct(F.lit(SERVER).alias("kind"), F.col("server_id").alias("key")))).alias("e"))
+            .select("uid", "on_platform", "e.kind", "e.key"))
+    stacked = stacked.where(F.col("key").isNotNull())
+    return stacked.groupBy("uid", "kind", "key").agg(F.max("on_platform").alias("on_platform"))
 
 
 def _countable(kind: str):
@@ -126,32 +147,48 @@ def uids_by_ip(tables: LogTables, keys: Sequence[str] | DataFrame, as_of: dateti
     return _restrict(rows, keys, "ipv4").select("ipv4", "uid").distinct()
 
 
+def edge_summary(edges: DataFrame, cohort: Cohort = None) -> DataFrame:
+    """Per account: distinct on-platform counts per kind and the two cross-account maxima.
+
+    Counts per device or address cover every account on the key (for a cohort
+    only the keys its edges touch are joined).  ``has_cross`` marks accounts
+    with a qualifying device or address edge.  ``edges`` is consumed in the
+    same form by every branch, so its scan and shuffle run once and are reused.
+    """
+    counts = edges.groupBy("kind", "key").agg(
+        F.count_if(F.col("on_platform") & (_countable(DEVICE) | _countable(IP))).alias("account_count"))
+    mine = edges if cohort is None else apply_cohort(edges, cohort)
+    linked = mine.join(counts, ["kind", "key"], "left")
+    n = F.greatest(F.coalesce(F.col("account_count"), F.lit(0)), F.lit(1))
+    kind, on = F.col("kind"), F.col("on_platform")
+    crossable = (F.col("uid") != "") & ((kind == DEVICE) | ((kind == IP) & (F.col("key") != "")))
+    distinct = [F.count_if((kind == k) & on).alias(f"n_{k}") for k in (DEVICE, IP, BRAND, MODEL, ROLE, SERVER)]
+    return linked.groupBy("uid").agg(
+        *distinct,
+        F.max(F.when(crossable & (kind == DEVICE), n)).alias("apd"),
+        F.max(F.when(crossable & (kind == IP), n)).alias("api"),
+        F.max(crossable).alias("has_cross"))
+
+
+def cross_columns() -> list:
+    """accounts_per_device and accounts_per_ip: at least 1 with a qualifying edge, else 0."""
+    has = F.coalesce(F.col("has_cross"), F.lit(False))
+    return [F.when(has, F.coalesce("apd", F.lit(1))).otherwise(F.lit(0)).cast("double").alias("accounts_per_device"),
+            F.when(has, F.coalesce("api", F.lit(1))).otherwise(F.lit(0)).cast("double").alias("accounts_per_ip")]
+
+
 def cross_account_features(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                            platforms: Platforms = None, cohort: Cohort = None,
                            edges: DataFrame | None = None) -> DataFrame:
     """Per account, the most accounts on any one of its devices and of its IPv4 addresses.
 
     For a cohort only the cohort's edges are kept, and counts are computed only
-    for keys those edges touch (a semi-join reduction), but every count still
-    covers all accounts on the key.
+    for keys those edges touch, but every count still covers all accounts on
+    the key.
     """
     edges = edges if edges is not None else key_edges(tables, as_of, days, platforms)
-    mine = edges.where(F.col("uid") != "")
-    mine = mine.where(_countable(DEVICE) | _countable(IP))
-    if cohort is not None:
-        mine = apply_cohort(mine, cohort)
-        counted = edges.join(mine.select("kind", "key").distinct(), ["kind", "key"], "left_semi")
-    else:
-        counted = edges
-    counts = key_account_counts(counted)
-    joined = mine.select("uid", "kind", "key").join(counts, ["kind", "key"], "left")
-    n = F.coalesce(F.col("account_count"), F.lit(1))
-    return (joined.groupBy("uid").agg(
-        F.max(F.when(F.col("kind") == DEVICE, n)).alias("apd"),
-        F.max(F.when(F.col("kind") == IP, n)).alias("api"))
-        .select("uid",
-                F.coalesce("apd", F.lit(1)).cast("double").alias("accounts_per_device"),
-                F.coalesce("api", F.lit(1)).cast("double").alias("accounts_per_ip")))
+    summary = edge_summary(edges, cohort)
+    return summary.where(F.col("has_cross")).select("uid", *cross_columns())
 
 
 def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
