@@ -63,6 +63,11 @@ class StoredModel:
         return self.manifest["trained_at"]
 
 
+# Loaded versions by (store, version).  A complete version is never changed,
+# so a process keeps what it has read.
+_LOADED: dict[tuple[str, str], "StoredModel"] = {}
+
+
 def _read_manifests(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/*/manifest")
@@ -79,6 +84,8 @@ def list_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def has_version(spark: SparkSession, root: str, version: str) -> bool:
+    if (root, version) in _LOADED:
+        return True
     m = _read_manifests(spark, root)
     return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
 
@@ -87,6 +94,7 @@ def save_model(spark: SparkSession, root: str, version: str, nodes: DataFrame, s
                manifest: dict) -> None:
     """Write nodes and stats, then the manifest; rewriting a version replaces its parts."""
     base = f"{root.rstrip('/')}/{version}"
+    _LOADED.pop((root, version), None)
     nodes.coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
     stats.coalesce(1).write.mode("overwrite").parquet(f"{base}/stats")
     row = {**manifest, "version": version, "features": list(manifest.get("features", FEATURE_NAMES))}
@@ -96,6 +104,11 @@ def save_model(spark: SparkSession, root: str, version: str, nodes: DataFrame, s
 def load_model(spark: SparkSession, root: str, version: str | None = None,
                features: list[str] = FEATURE_NAMES) -> StoredModel:
     """Load the latest complete version, or a named one; refuse another feature list."""
+    cached = _LOADED.get((root, version)) if version is not None else None
+    if cached is not None:
+        if list(cached.manifest["features"]) != list(features):
+            raise FeatureMismatch(f"model {version} was fitted on another feature list")
+        return cached
     m = list_versions(spark, root)
     if version is not None:
         m = m.where(F.col("version") == version)
@@ -108,4 +121,6 @@ def load_model(spark: SparkSession, root: str, version: str | None = None,
     base = f"{root.rstrip('/')}/{manifest['version']}"
     stats = FeatureStats.from_frame(spark.read.parquet(f"{base}/stats"))
     nodes = spark.read.parquet(f"{base}/nodes").toPandas()  # bounded by the forest settings
-    return StoredModel(manifest["version"], manifest, stats, nodes)
+    model = StoredModel(manifest["version"], manifest, stats, nodes)
+    _LOADED[(root, model.version)] = model
+    return model
