@@ -461,3 +461,20 @@ def streaming_account_scoring(spark, root, params: RiskParams = P) -> DataFrame:
 
     target, ckpt = _stream_dirs(spark, root, "account_scores")
     return stream.rescore_touched_accounts(spark, f"{root}/login_log.parquet", tables, target, ckpt, score)
+
+
+# ------------------------------------------------------------------ added reports
+
+def account_key_edges(spark, root, params: RiskParams = P) -> DataFrame:
+    """The de-duplicated (uid, kind, key, on_platform) table behind distinct counts and the account graph."""
+    return graph.key_edges(_tables(spark, root), params.as_of, params.train_days, params.platforms,
+                           attributes=True, roles=True)
+
+
+def model_versions(spark, root, params: RiskParams = P) -> DataFrame:
+    """Stored model versions of this dataset's store with their manifests, newest first."""
+    from riskweave.plans.model_store import list_versions
+    ensure_model(spark, root, params)
+    return list_versions(spark, model_store(spark, root, params)).select(
+        "version", "trained_at", "window_start", "sample_count", "contamination", "offset", "score_min",
+        "score_max", "psi", "n_trees", "seed")
