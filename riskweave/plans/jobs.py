@@ -28,7 +28,7 @@ from riskweave.plans import scoring, training
 from riskweave.plans.model_store import (
     FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
 )
-from riskweave.session import checkpointed, work_dir
+from riskweave.session import checkpointed, work_dir, write_once
 from riskweave.sources import scans
 from riskweave.sources.tables import LogTables, read_log_tables as count_tables
 
@@ -247,12 +247,12 @@ def list_conflicts(spark, root, params: RiskParams = P) -> DataFrame:
 def write_list_snapshot(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write a list table as a new snapshot folder and read it back.
 
-    Snapshots are never overwritten in place: the previous one stays readable
-    until the new folder is complete (its ``_SUCCESS`` marker is written last).
+    Each edit writes a fresh folder; earlier snapshots are never touched, so
+    readers of the previous one are unaffected until they switch (a snapshot
+    is complete once its ``_SUCCESS`` marker exists).
     """
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = write_once(df, f"{root.rstrip('/')}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ------------------------------------------------------------------ statistics and model

@@ -2,13 +2,14 @@
 
 Layout under a store root (any Hadoop-compatible path)::
 
-    <root>/<version>/nodes      forest node table
-    <root>/<version>/stats      per-feature mean, median, std
-    <root>/<version>/manifest   one row: metadata, written last
-
-A version without a manifest is incomplete and invisible, so a stopped write
-never yields a half model; rewriting the same version replaces its parts
-before the manifest appears.  Older versions stay readable.
+    <root>/<version>/<attempt>/nodes      forest node table
+    <root>/<version>/<attempt>/stats      per-feature mean, median, std
+    <root>/<version>/<attempt>/manifest   one row: metadata, written last
+
+Every write goes to a fresh attempt folder and nothing is ever replaced.  An
+attempt without a manifest is incomplete and invisible, so a stopped write
+never yields a half model, and a rerun simply completes a new attempt.  Older
+versions stay readable.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql.utils import AnalysisException
 
 from riskweave.catalog import FEATURE_NAMES
 from riskweave.operators.scoring import FeatureStats
+from riskweave.session import new_attempt
 
 MANIFEST_SCHEMA = (
     "version string, trained_at timestamp_ntz, created_at timestamp_ntz, window_start timestamp_ntz, "
     "sample_count bigint, features array<string>, contamination double, offset double, "
-    "score_min double, score_max double, psi int, n_trees int, seed int"
+    "score_min double, score_max double, psi int, n_trees int, seed int, path string"
 )
 
 
@@ -70,7 +72,7 @@ _LOADED: dict[tuple[str, str], "StoredModel"] = {}
 
 def _read_manifests(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/*/manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/*/attempt-*/manifest")
     except AnalysisException:
         return None
 
@@ -92,13 +94,15 @@ def has_version(spark: SparkSession, root: str, version: str) -> bool:
 
 def save_model(spark: SparkSession, root: str, version: str, nodes: DataFrame, stats: DataFrame,
                manifest: dict) -> None:
-    """Write nodes and stats, then the manifest; rewriting a version replaces its parts."""
-    base = f"{root.rstrip('/')}/{version}"
+    """Write nodes and stats, then the manifest, into a new attempt folder of the version."""
+    base = new_attempt(f"{root.rstrip('/')}/{version}")
     _LOADED.pop((root, version), None)
-    nodes.coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
-    stats.coalesce(1).write.mode("overwrite").parquet(f"{base}/stats")
-    row = {**manifest, "version": version, "features": list(manifest.get("features", FEATURE_NAMES))}
-    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/manifest")
+    nodes.coalesce(1).write.mode("errorifexists").parquet(f"{base}/nodes")
+    stats.coalesce(1).write.mode("errorifexists").parquet(f"{base}/stats")
+    row = {**manifest, "version": version, "features": list(manifest.get("features", FEATURE_NAMES)),
+           "path": base}
+    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        f"{base}/manifest")
 
 
 def load_model(spark: SparkSession, root: str, version: str | None = None,
@@ -118,7 +122,7 @@ def load_model(spark: SparkSession, root: str, version: str | None = None,
     manifest = rows[0].asDict()
     if list(manifest["features"]) != list(features):
         raise FeatureMismatch(f"model {manifest['version']} was fitted on another feature list")
-    base = f"{root.rstrip('/')}/{manifest['version']}"
+    base = manifest["path"]
     stats = FeatureStats.from_frame(spark.read.parquet(f"{base}/stats"))
     nodes = spark.read.parquet(f"{base}/nodes").toPandas()  # bounded by the forest settings
     model = StoredModel(manifest["version"], manifest, stats, nodes)

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.session import checkpointed
+from riskweave.session import checkpointed, latest_complete, write_once
 
 from riskweave.catalog import FEATURE_NAMES
 from riskweave.config import RiskParams
@@ -179,32 +179,30 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
                         params: RiskParams = RiskParams()) -> DataFrame:
     """Risk scores per day: each day's model fits its own 30 days and scores its own 2 days.
 
-    Each day is written as its own partition of ``<store>/backfill`` as soon as
-    it is done, so a stopped backfill resumes at the first missing day.
+    Each finished day is written once to ``<store>/backfill/<day>/<attempt>``;
+    a stopped backfill resumes at the first day without a complete attempt.
     """
     from riskweave.plans.model_store import load_model
     from riskweave.plans.training import train_model
 
     spark = tables.spark
     out_root = f"{store.rstrip('/')}/backfill"
+    parts = []
     day = first_day
     while day <= last_day:
         p = params.with_(as_of=day)
-        target = f"{out_root}/day={day:%Y-%m-%d}"
-        version = f"backfill-{day:%Y%m%d_%H%M%S}"
-        try:
-            done = spark.read.parquet(target).limit(1).count() > 0
-        except Exception:
-            done = False
-        if not done:
+        base = f"{out_root}/{day:%Y-%m-%d}"
+        done = latest_complete(spark, base)
+        if done is None:
+            version = f"backfill-{day:%Y%m%d_%H%M%S}"
             try:
                 model = load_model(spark, store, version)
             except LookupError:
                 train_model(tables, store, p, version=version)
                 model = load_model(spark, store, version)
             day_scores = scored(scoring_matrix(tables, p), model, p).select(*PREDICTION_COLUMNS)
-            day_scores.write.mode("overwrite").parquet(target)
+            done = write_once(day_scores.withColumn("day", F.lit(day.date())), base)
+        parts.append(done)
         day += timedelta(days=1)
-    return spark.read.parquet(out_root).select(
-        F.to_date("day").alias("day"), *PREDICTION_COLUMNS).where(
-        (F.col("day") >= F.lit(first_day.date())) & (F.col("day") <= F.lit(last_day.date())))
+    schema = "uid string, if_score double, zscore_component double, risk_score double, risk_label string, day date"
+    return spark.read.schema(schema).parquet(*parts).select("day", *PREDICTION_COLUMNS)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,51 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back (cuts lineage, survives lost executors)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def new_attempt(base: str) -> str:
+    """A folder below ``base`` that no earlier write used (time-ordered, then random)."""
+    stamp = datetime.now().strftime("%Y%m%d%H%M%S%f")
+    return f"{base.rstrip('/')}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def complete_attempts(spark: SparkSession, base: str) -> list[str]:
+    """Attempt folders under ``base`` whose write finished (``_SUCCESS`` present), oldest first."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        child = st.getPath()
+        if st.isDirectory() and child.getName().startswith("attempt-") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            out.append(child.toString())
+    return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
+
+
+def write_once(df: DataFrame, base: str) -> str:
+    """Write ``df`` as Parquet into a fresh attempt folder of ``base``; never replaces files."""
+    path = new_attempt(base)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_complete(spark: SparkSession, base: str) -> str | None:
+    done = complete_attempts(spark, base)
+    return done[-1] if done else None
+
+
+def child_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Sub-folders of ``base`` whose names start with ``prefix``, sorted by name."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().toString() for st in fs.listStatus(p)
+             if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    return sorted(names, key=lambda s: s.rsplit("/", 1)[-1])

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from riskweave.functions.columns import device_fingerprint
 from riskweave.operators import lists
+from riskweave.session import child_folders, complete_attempts, latest_complete, write_once
 from riskweave.sources.scans import ORDER_PLACED, PAYMENT_SUCCESS
 from riskweave.sources.schemas import TABLE_SCHEMAS
 from riskweave.sources.tables import LogTables
@@ -60,13 +61,25 @@ def ingest_logins(spark: SparkSession, source: str, target: str, checkpoint: str
     return spark.read.schema(schema).parquet(target)
 
 
-def _complete_to_table(agg: DataFrame, target: str, checkpoint: str) -> None:
-    """Write a complete-mode aggregate by replacing the table after each micro-batch."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+def _complete_to_table(agg: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Run a complete-mode aggregate; each micro-batch's full result is written once.
+
+    Results go to ``<target>/epoch-<n>/<attempt>``; a replayed micro-batch
+    writes a new attempt with the same rows, and readers take the newest epoch.
+    """
+    spark = agg.sparkSession
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_once(batch, f"{target}/epoch-{epoch:012d}")
+
     q = (agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
+    for epoch in reversed(child_folders(spark, target, "epoch-")):
+        done = latest_complete(spark, epoch)
+        if done is not None:
+            return spark.read.schema(agg.schema).parquet(done)
+    return spark.createDataFrame([], agg.schema)
 
 
 def device_account_counts(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
@@ -74,8 +87,7 @@ def device_account_counts(spark: SparkSession, source: str, target: str, checkpo
     logins = read_stream(spark, source, "login_log").where(F.col("uid").isNotNull())
     pairs = logins.select(device_fingerprint().alias("device_fp"), "uid").dropDuplicates(["device_fp", "uid"])
     counts = pairs.groupBy("device_fp").agg(F.count(F.lit(1)).alias("account_count"))
-    _complete_to_table(counts, target, checkpoint)
-    return spark.read.parquet(target)
+    return _complete_to_table(counts, target, checkpoint)
 
 
 def payment_totals(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
@@ -89,8 +101,7 @@ def payment_totals(spark: SparkSession, source: str, target: str, checkpoint: st
         hit = F.col("order_status_id") == status
         cols += [F.coalesce(F.sum(F.when(hit, money)), F.lit(0.0)).alias(p + "total_payment"),
                  F.count_if(hit).cast("bigint").alias(p + "payment_count")]
-    _complete_to_table(pays.groupBy("uid").agg(*cols), target, checkpoint)
-    return spark.read.parquet(target)
+    return _complete_to_table(pays.groupBy("uid").agg(*cols), target, checkpoint)
 
 
 def list_keys(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
@@ -109,16 +120,16 @@ def rescore_touched_accounts(spark: SparkSession, source: str, tables: LogTables
     """Rescore the accounts each micro-batch of logins touches; keep the latest score per account.
 
     ``score(tables, cohort)`` returns scores for a cohort (a ``uid`` DataFrame).
-    Each batch's scores go to their own ``batch=<id>`` folder, rewritten if the
-    batch is replayed, and the latest score per account is the one from the
-    highest batch id.
+    Each micro-batch's scores are written once to ``<target>/batch-<id>/<attempt>``
+    with the batch id as a column; the latest score per account is the one
+    from the highest batch id (a replayed batch repeats the same rows).
     """
     logins = read_stream(spark, source, "login_log").where(F.col("uid").isNotNull())
 
     def handle(batch: DataFrame, epoch: int) -> None:
         touched = batch.select("uid").distinct()
-        scores = score(tables, touched)
-        scores.write.mode("overwrite").parquet(f"{target}/batch={epoch}")
+        scores = score(tables, touched).withColumn("batch", F.lit(epoch).cast("bigint"))
+        write_once(scores, f"{target}/batch-{epoch:012d}")
 
     q = (logins.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -127,7 +138,11 @@ def rescore_touched_accounts(spark: SparkSession, source: str, tables: LogTables
 
 
 def latest_scores(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
+    """The newest score per account over every completed micro-batch."""
+    paths = [a for b in child_folders(spark, target, "batch-") for a in complete_attempts(spark, b)]
+    if not paths:
+        raise LookupError(f"no scored micro-batch under {target}")
+    df = spark.read.parquet(*paths)
     cols = [c for c in df.columns if c not in ("uid", "batch")]
     latest = df.groupBy("uid").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("s"))
     return latest.select("uid", *[F.col("s")[c].alias(c) for c in cols])
