@@ -89,31 +89,49 @@ def sample_pool(matrix: DataFrame, n: int, pool_size: int, seed: int,
 
 
 def _grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Nodes of one isolation tree in heap numbering (children of i are 2i+1 and 2i+2)."""
-    nodes = []
-    stack = [(0, np.arange(X.shape[0]), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        size = len(idx)
-        feature, threshold = -1, 0.0
-        if depth < max_depth and size > 1:
-            sub = X[idx]
-            lo, hi = sub.min(axis=0), sub.max(axis=0)
-            varying = np.flatnonzero(hi > lo)
-            if len(varying):
-                feature = int(varying[rng.integers(len(varying))])
-                threshold = float(rng.uniform(lo[feature], hi[feature]))
-                if threshold <= lo[feature]:
-                    threshold = float(np.nextafter(lo[feature], hi[feature]))
-        if feature < 0:
-            path = depth + float(average_path_length(size))
-            nodes.append((node, -1, 0.0, size, depth, path))
-            continue
-        nodes.append((node, feature, threshold, size, depth, 0.0))
-        go_left = X[idx, feature] < threshold
-        stack.append((2 * node + 2, idx[~go_left], depth + 1))
-        stack.append((2 * node + 1, idx[go_left], depth + 1))
-    return nodes
+    """Nodes of one isolation tree in heap numbering (children of i are 2i+1 and 2i+2).
+
+    Grown level by level: per level, the rows are grouped by node, per-node
+    minima and maxima come from one ``reduceat``, and every node draws its
+    split feature (among its non-constant ones) and threshold at once.
+    Returns ``(node, feature, threshold, size, depth, path_length)`` tuples.
+    """
+    n, d = X.shape
+    node_of = np.zeros(n, dtype=np.int64)
+    live = np.arange(n)
+    out = []
+    for depth in range(max_depth + 1):
+        if live.size == 0:
+            break
+        order = live[np.argsort(node_of[live], kind="stable")]
+        ids, starts, sizes = np.unique(node_of[order], return_index=True, return_counts=True)
+        rows = X[order]
+        lo = np.minimum.reduceat(rows, starts, axis=0)
+        hi = np.maximum.reduceat(rows, starts, axis=0)
+        varying = hi > lo
+        n_vary = varying.sum(axis=1)
+        split = (n_vary > 0) & (sizes > 1) & (depth < max_depth)
+        # The k-th varying feature of each node, k uniform in [0, n_vary).
+        k = np.floor(rng.random(ids.size) * np.maximum(n_vary, 1)).astype(np.int64)
+        rank = np.cumsum(varying, axis=1) - 1
+        feature = np.argmax(varying & (rank == k[:, None]), axis=1)
+        f_lo, f_hi = lo[np.arange(ids.size), feature], hi[np.arange(ids.size), feature]
+        threshold = f_lo + rng.random(ids.size) * (f_hi - f_lo)
+        threshold = np.where(threshold <= f_lo, np.nextafter(f_lo, f_hi), threshold)
+        for i in range(ids.size):
+            if split[i]:
+                out.append((int(ids[i]), int(feature[i]), float(threshold[i]), int(sizes[i]), depth, 0.0))
+            else:
+                out.append((int(ids[i]), -1, 0.0, int(sizes[i]), depth,
+                            depth + float(average_path_length(sizes[i]))))
+        # Route the rows of split nodes to their children; rows of leaves stop.
+        pos = np.searchsorted(ids, node_of[live])
+        go_on = split[pos]
+        live = live[go_on]
+        pos = pos[go_on]
+        right = X[live, feature[pos]] >= threshold[pos]
+        node_of[live] = 2 * node_of[live] + 1 + right
+    return out
 
 
 def fit_trees(pool: DataFrame, n_trees: int, psi: int, seed: int,

@@ -45,34 +45,55 @@ def _moments(long: DataFrame, approx_median: bool) -> DataFrame:
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    """Exact mean for constant features, std floor, output columns."""
+    """Exact mean for constant features, std floor; keeps n, min, max and the bracket."""
     mean = F.when(F.col("vmin") == F.col("vmax"), F.col("vmin")).otherwise(F.col("mean_raw"))
     std = F.when(F.col("std_raw") == 0, F.lit(STD_FLOOR)).otherwise(F.col("std_raw"))
-    return df.select("feature", F.col("ordinal").cast("int"), mean.alias("mean"),
-                     F.col("median").cast("double"), std.cast("double").alias("std"), F.col("n"))
+    median = F.col("median").cast("double") if "median" in df.columns else F.lit(None).cast("double")
+    bracket = F.col("bracket") if "bracket" in df.columns else F.lit(None).cast("array<double>")
+    return df.select("feature", F.col("ordinal").cast("int"), mean.alias("mean"), median.alias("median"),
+                     std.cast("double").alias("std"), "n", "vmin", "vmax", bracket.alias("bracket"))
 
 
-def _exact_median(long: DataFrame, moments: DataFrame, lo: Column, hi: Column) -> DataFrame:
-    """Median of each feature from values within ``[lo, hi]`` (per-feature bounds in ``moments``)."""
-    b = moments.select("feature", lo.alias("lo"), hi.alias("hi"), "n")
-    tagged = long.join(b, "feature")  # 25-row side: planned as a broadcast by size
-    below = tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = (tagged.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")))
+def _exact_median(long: DataFrame, bounds: dict[str, tuple[float, float, int]]) -> dict[str, float | None]:
+    """Median of each feature from its values within ``[lo, hi]`` (``bounds``: feature -> lo, hi, n).
+
+    Rows below ``lo`` are only counted; the bracket's values are grouped with
+    their counts and ranked per feature.  Returns None for a feature whose
+    bracket missed a middle rank.
+    """
+    f, v = F.col("feature"), F.col("value")
+    lo = F.lit(None).cast("double")
+    hi = F.lit(None).cast("double")
+    for name, (a, b, _n) in bounds.items():
+        lo = F.when(f == name, F.lit(float(a))).otherwise(lo)
+        hi = F.when(f == name, F.lit(float(b))).otherwise(hi)
+    tagged = long.select("feature", "value", lo.alias("lo"), hi.alias("hi"))
+    below = tagged.where(v < F.col("lo")).groupBy("feature").agg(F.count(F.lit(1)).alias("c")).select(
+        "feature", F.lit(float("-inf")).alias("value"), "c")
+    inside = tagged.where((v >= F.col("lo")) & (v <= F.col("hi"))).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("c"))
+    # Per feature: one row for everything below the bracket, then each bracket value with its count;
+    # the running count over that short list locates the middle ranks.
     w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(below, "feature").join(b.select("feature", "n"), "feature")
-              .withColumn("upto", F.col("below") + F.sum("c").over(w)))
-    # 0-based middle ranks k1 = (n - 1) div 2 and k2 = n div 2; a value covers ranks [upto - c, upto).
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
+    ranked = below.unionByName(inside).withColumn("upto", F.sum("c").over(w))
+    k1 = F.lit(None).cast("bigint")
+    k2 = F.lit(None).cast("bigint")
+    for name, (_a, _b, n) in bounds.items():
+        k1 = F.when(f == name, F.lit((n - 1) // 2)).otherwise(k1)
+        k2 = F.when(f == name, F.lit(n // 2)).otherwise(k2)
 
     def covers(k: Column) -> Column:
-        return (F.col("upto") - F.col("c") <= k) & (k < F.col("upto"))
+        return (F.col("upto") - F.col("c") <= k) & (k < F.col("upto")) & (v > F.lit(float("-inf")))
 
-    picked = ranked.groupBy("feature").agg(
-        F.max(F.when(covers(k1), F.col("value"))).alias("m1"),
-        F.max(F.when(covers(k2), F.col("value"))).alias("m2"))
-    return picked.select("feature", ((F.col("m1") + F.col("m2")) / 2).alias("median"))
+    # Only the (at most two) rows holding a middle rank come back per feature.
+    picked = ranked.where(covers(k1) | covers(k2)).select(
+        "feature", "value", covers(k1).alias("is_k1"), covers(k2).alias("is_k2")).collect()
+    out: dict[str, float | None] = {}
+    for name in bounds:
+        a = [r["value"] for r in picked if r["feature"] == name and r["is_k1"]]
+        b = [r["value"] for r in picked if r["feature"] == name and r["is_k2"]]
+        out[name] = (a[0] + b[0]) / 2 if a and b else None
+    return out
 
 
 def population_stats(matrix: DataFrame, exact_median: bool = True, min_rows: int = 2,
@@ -80,24 +101,26 @@ def population_stats(matrix: DataFrame, exact_median: bool = True, min_rows: int
     """One row per feature in catalogue order: feature, ordinal, mean, median, std, n.
 
     Raises when the matrix has fewer than ``min_rows`` rows.  Call on a
-    persisted or checkpointed matrix: it is read twice.
+    persisted or checkpointed matrix: it is read twice.  Only per-feature
+    summaries (25 rows) and bracket value counts reach the driver.
     """
     long = long_form(matrix, features)
-    moments = _moments(long, approx_median=not exact_median)
-    if exact_median:
-        med = _exact_median(long, moments, F.col("bracket")[0], F.col("bracket")[1])
-        moments = moments.join(med, "feature", "left")
-    rows = _finish(moments).orderBy("ordinal").collect()  # 25 rows
+    rows = _finish(_moments(long, approx_median=not exact_median)).collect()
+    rows = sorted((r.asDict() for r in rows), key=lambda r: r["ordinal"])
+    moments = {r["feature"]: r for r in rows}
     n = rows[0]["n"] if rows else 0
     if n < min_rows:
         raise ValueError(f"population statistics need at least {min_rows} rows, got {n}")
-    if exact_median and any(r["median"] is None for r in rows):
-        # A bracket missed: recompute those features over their full range.
-        full = _exact_median(long, _moments(long, False), F.col("vmin"), F.col("vmax"))
-        fixed = {r["feature"]: r["median"] for r in full.collect()}
-        rows = [r.asDict() | ({"median": fixed[r["feature"]]} if r["median"] is None else {}) for r in rows]
+    if exact_median:
+        brackets = {f: (m["bracket"][0], m["bracket"][1], m["n"]) for f, m in moments.items()}
+        med = _exact_median(long, brackets)
+        missed = {f: (moments[f]["vmin"], moments[f]["vmax"], moments[f]["n"]) for f, v in med.items() if v is None}
+        if missed:
+            med.update(_exact_median(long, missed))
+        for r in rows:
+            r["median"] = med[r["feature"]]
     spark = matrix.sparkSession
-    data = [(r["feature"], r["ordinal"], float(r["mean"]), float(r["median"]), float(r["std"]), int(r["n"]))
+    data = [(r["feature"], int(r["ordinal"]), float(r["mean"]), float(r["median"]), float(r["std"]), int(r["n"]))
             for r in rows]
     return spark.createDataFrame(data, "feature string, ordinal int, mean double, median double, "
                                        "std double, n bigint")

@@ -28,7 +28,7 @@ from riskweave.plans import scoring, training
 from riskweave.plans.model_store import (
     FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
 )
-from riskweave.session import checkpointed, work_dir, write_once
+from riskweave.session import checkpointed, new_attempt, work_dir, write_once
 from riskweave.sources import scans
 from riskweave.sources.tables import LogTables, read_log_tables as count_tables
 
@@ -298,9 +298,14 @@ def train_model(spark, root, params: RiskParams = P) -> DataFrame:
     return training.train_model(_tables(spark, root), model_store(spark, root, params) + "-train", params)
 
 
-def incremental_train(spark, root, params: RiskParams = P) -> DataFrame:
-    return training.incremental_train(_tables(spark, root), model_store(spark, root, params) + "-incremental",
-                                      params)
+def incremental_train(spark, root, params: RiskParams = P, store: str | None = None) -> DataFrame:
+    """Refit on the logs since the store's latest model; a new store (the default) means 30 days.
+
+    Without ``store`` each call starts a fresh store, so the result does not
+    depend on earlier runs; pass the production store to refit incrementally.
+    """
+    store = store or new_attempt(model_store(spark, root, params) + "-incremental")
+    return training.incremental_train(_tables(spark, root), store, params)
 
 
 def nightly_retrain(spark, root, params: RiskParams = P) -> DataFrame:

@@ -108,3 +108,15 @@ def test_cohort_matrix_equals_population_restricted(spark, tables):
     a = sorted(tuple(r) for r in full.where(F.col("uid").isin(some)).collect())
     b = sorted(tuple(r) for r in cohort.collect())
     assert a == b
+
+
+def test_incremental_window_starts_at_latest_training(spark, tables, scratch_module):
+    store = f"{scratch_module}/incremental"
+    p = RiskParams(n_trees=10)
+    first = training.incremental_train(tables, store, p.with_(as_of=datetime(2025, 4, 25)))
+    full = training.training_matrix(tables, p.with_(as_of=datetime(2025, 4, 25))).count()
+    assert first.first()["sample_count"] == full
+    second = training.incremental_train(tables, store, p)
+    since = training.training_matrix(tables, p, start=datetime(2025, 4, 25)).count()
+    assert second.first()["sample_count"] == since
+    assert list_versions(spark, store).count() == 2
