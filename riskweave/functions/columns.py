@@ -43,6 +43,20 @@ def window_filter(time_col: str | Column, as_of: datetime | None, days: float |
     return cond
 
 
+def partition_filter(date_col: str, as_of: datetime | None, days: float | None,
+                     start: datetime | None = None) -> Column:
+    """Dates that can hold rows of the window, for pruning date-partitioned logs."""
+    d = F.col(date_col)
+    cond = F.lit(True)
+    if start is None and as_of is not None and days is not None:
+        start = as_of - timedelta(days=days)
+    if start is not None:
+        cond = cond & (d >= F.lit(start.date()))
+    if as_of is not None:
+        cond = cond & (d <= F.lit(as_of.date()))
+    return cond
+
+
 def ipv4_of(ip: str | Column = "ip") -> Column:
     """Text before the first '-' (the whole value when it has none)."""
     return F.substring_index(_c(ip), "-", 1)

@@ -16,8 +16,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.columns import device_fingerprint, ipv4_of, ipv6_of, money, window_filter
-from riskweave.sources.tables import LogTables
+from riskweave.functions.columns import (
+    device_fingerprint, ipv4_of, ipv6_of, money, partition_filter, window_filter,
+)
+from riskweave.sources.tables import PARTITION_COLUMN, LogTables
 
 Cohort = Sequence[str] | DataFrame | None
 Platforms = Sequence[str] | None
@@ -53,6 +55,8 @@ def apply_cohort(df: DataFrame, cohort: Cohort, col: str = "uid") -> DataFrame:
 def _log_rows(df: DataFrame, time_col: str, as_of: datetime | None, days: float | None,
               platforms: Platforms, cohort: Cohort, need_uid: bool, start: datetime | None = None) -> DataFrame:
     cond = window_filter(time_col, as_of, days, start) & platform_filter(platforms)
+    if PARTITION_COLUMN in df.columns:
+        cond = cond & partition_filter(PARTITION_COLUMN, as_of, days, start)
     if need_uid:
         cond = cond & F.col("uid").isNotNull()
     out = df.where(cond)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskweave.sources.schemas import ALL_TABLES, TABLE_SCHEMAS
 
@@ -21,8 +22,16 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
+# A date partition column of a log, kept so window filters can prune partitions.
+PARTITION_COLUMN = "event_date"
+
+
 def check_schema(name: str, df: DataFrame) -> DataFrame:
-    """Validate ``df`` against the declared schema of ``name``; select declared columns."""
+    """Validate ``df`` against the declared schema of ``name``; select declared columns.
+
+    A date column named ``event_date`` (how the streaming ingest partitions
+    logs) is kept as well, so time windows also prune partitions.
+    """
     declared = TABLE_SCHEMAS[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -34,7 +43,10 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
                             f"expected {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    keep = [F.col(f.name) for f in declared.fields]
+    if isinstance(actual.get(PARTITION_COLUMN), T.DateType):
+        keep.append(F.col(PARTITION_COLUMN))
+    return df.select(*keep)
 
 
 @dataclass

@@ -15,3 +15,17 @@ def test_matrix_plan(spark, data_dir):
     assert "GreaterThanOrEqual(login_time" in plan and "LessThan(login_time" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_date_partitions_are_pruned(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from riskweave.sources.scans import login_scan
+    logins = spark.read.parquet(f"{data_dir}/sf0.001/login_log.parquet")
+    logins.withColumn("event_date", F.to_date("login_time")).write.partitionBy("event_date").parquet(
+        f"{scratch}/login_log.parquet")
+    t = LogTables.from_dir(spark, scratch)
+    df = login_scan(t, RiskParams().as_of, 2)
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(df)
+    plain = login_scan(LogTables.from_dir(spark, f"{data_dir}/sf0.001"), RiskParams().as_of, 2)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plain.collect()))
