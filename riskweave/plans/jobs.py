@@ -26,7 +26,7 @@ from riskweave.operators.scoring import zscore_component as zscore_expr
 from riskweave.operators.stats import population_stats as stats_of
 from riskweave.plans import scoring, training
 from riskweave.plans.model_store import (
-    FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
+    MODEL_FORMAT, FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
 )
 from riskweave.session import checkpointed, new_attempt, work_dir, write_once
 from riskweave.sources import scans
@@ -40,7 +40,8 @@ def _tables(spark: SparkSession, root: str) -> LogTables:
 
 
 def _digest(root: str, params: RiskParams) -> str:
-    key = f"{root}|{params.as_of}|{params.platforms}|{params.train_days}|{params.n_trees}|{params.seed}"
+    key = (f"{MODEL_FORMAT}|{root}|{params.as_of}|{params.platforms}|{params.train_days}|{params.n_trees}|"
+           f"{params.max_samples}|{params.seed}|{params.contamination}")
     return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 

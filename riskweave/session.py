@@ -38,7 +38,7 @@ def work_dir(spark: SparkSession, sub: str | None = None) -> str:
     which is then also used for ``checkpoint()``.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base and sc.master.startswith("local"):
         base = tempfile.mkdtemp(prefix="riskweave-")
         spark.conf.set("spark.checkpoint.dir", base)
