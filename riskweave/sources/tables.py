@@ -72,6 +72,34 @@ class LogTables:
         full = {n: frames.get(n, spark.createDataFrame([], TABLE_SCHEMAS[n])) for n in ALL_TABLES}
         return cls(spark, None, full)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "LogTables":
+        """Tables registered in the session catalog under ``database`` (Hive, Unity, Glue...)."""
+        return cls(spark, None, {n: spark.table(f"{database}.{n}") for n in ALL_TABLES})
+
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
+                  partitions: dict[str, tuple[str, int, int, int]] | None = None,
+                  fetch_size: int = 50_000) -> "LogTables":
+        """Tables read over JDBC, in parallel where ``partitions`` names a numeric column.
+
+        ``partitions`` maps a table to ``(column, lower, upper, num_partitions)``,
+        so each task reads one range of that column; ``fetch_size`` rows are
+        fetched per round trip.
+        """
+        frames = {}
+        for name in ALL_TABLES:
+            reader = spark.read.format("jdbc").option("url", url).option("dbtable", name).option(
+                "fetchsize", str(fetch_size))
+            for k, v in properties.items():
+                reader = reader.option(k, v)
+            if partitions and name in partitions:
+                col, lower, upper, n = partitions[name]
+                reader = (reader.option("partitionColumn", col).option("lowerBound", str(lower))
+                          .option("upperBound", str(upper)).option("numPartitions", str(n)))
+            frames[name] = reader.load()
+        return cls(spark, None, frames)
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise ValueError(f"no root path for table {name}")
