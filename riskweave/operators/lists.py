@@ -117,8 +117,10 @@ def blocklist_entries(blocklist: DataFrame, entry_type: str | None = None,
     if list_type is not None:
         rows = rows.where(F.col("list_type") == list_type)
     m = parse_payload("value")
+    # A JSON null member reads as its JSON text, like every other non-string value.
+    payload = F.transform_values(m, lambda _k, v: F.coalesce(v, F.lit("null")))
     out = rows.select(entry_key(F.col("type"), m).alias("key"), "type", "list_type",
-                      F.coalesce("platform", F.lit("")).alias("platform"), m.alias("payload"))
+                      F.coalesce("platform", F.lit("")).alias("platform"), payload.alias("payload"))
     out = out.where(F.col("payload").isNotNull())
     # The list table does not grow with the logs, so one window over it is small.
     return out.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy()))
