@@ -122,8 +122,9 @@ def blocklist_entries(blocklist: DataFrame, entry_type: str | None = None,
     out = rows.select(entry_key(F.col("type"), m).alias("key"), "type", "list_type",
                       F.coalesce("platform", F.lit("")).alias("platform"), payload.alias("payload"))
     out = out.where(F.col("payload").isNotNull())
-    # The list table does not grow with the logs, so one window over it is small.
-    return out.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy()))
+    # The total is a scalar subquery: computed once, then a constant in every task.
+    total = out.agg(F.count(F.lit(1))).scalar()
+    return out.withColumn("total", total)
 
 
 def new_entries(entry_type: str, list_type: str, keys: DataFrame, platform: str = "") -> DataFrame:
