@@ -24,15 +24,38 @@ def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ts_sql(ts: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{ts.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+
+
 def ts_literal(ts: datetime) -> Column:
-    """A zone-free timestamp literal (folded to a constant, so it is pushed to the scan)."""
-    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    """A zone-free timestamp literal (a constant, so comparisons with it reach the scan)."""
+    return F.expr(ts_sql(ts))
+
+
+def window_sql(time_col: str, as_of: datetime | None, days: float | None, start: datetime | None = None) -> str:
+    """SQL text of ``start <= t < as_of``; ``start`` defaults to ``as_of - days``."""
+    parts = []
+    if start is None and as_of is not None and days is not None:
+        start = as_of - timedelta(days=days)
+    if start is not None:
+        parts.append(f"`{time_col}` >= {ts_sql(start)}")
+    if as_of is not None:
+        parts.append(f"`{time_col}` < {ts_sql(as_of)}")
+    return " AND ".join(parts) or "true"
 
 
 def window_filter(time_col: str | Column, as_of: datetime | None, days: float | None,
                   start: datetime | None = None) -> Column:
     """``start <= t < as_of``; ``start`` defaults to ``as_of - days``; ``None`` parts are open."""
-    t = _c(time_col)
+    if isinstance(time_col, str):
+        return F.expr(window_sql(time_col, as_of, days, start))
+    t = time_col
     cond = F.lit(True)
     if start is None and as_of is not None and days is not None:
         start = as_of - timedelta(days=days)
@@ -71,10 +94,16 @@ def _md5_fallback(prefix: str = "") -> Column:
     return F.md5(F.concat_ws("", *[F.coalesce(F.col(prefix + f), F.lit("")) for f in FALLBACK_FIELDS]))
 
 
+def device_fingerprint_sql(prefix: str = "") -> str:
+    """SQL text of the log fingerprint (see :func:`device_fingerprint`)."""
+    ids = ", ".join(f"nullif(`{prefix}{f}`, '')" for f in ID_FIELDS)
+    fallback = ", ".join(f"coalesce(`{prefix}{f}`, '')" for f in FALLBACK_FIELDS)
+    return f"coalesce({ids}, md5(concat_ws('', {fallback})))"
+
+
 def device_fingerprint(prefix: str = "") -> Column:
     """Log fingerprint: first non-empty imei, oaid, idfv (untrimmed), else MD5 of the fallback fields."""
-    ids = [F.nullif(F.col(prefix + f), F.lit("")) for f in ID_FIELDS]
-    return F.coalesce(*ids, _md5_fallback(prefix))
+    return F.expr(device_fingerprint_sql(prefix))
 
 
 def strip_ws(x: str | Column) -> Column:

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.catalog import FEATURE_NAMES
-from riskweave.functions.columns import days_span, seconds_between
-from riskweave.operators.graph import cross_columns, edge_summary, key_edges
+from riskweave.operators.graph import edge_summary, key_edges
 from riskweave.sources.scans import (
     ORDER_PLACED, PAYMENT_SUCCESS, Cohort, Platforms, activity_scan, device_rows, payment_scan,
     role_creation_scan,
@@ -41,10 +40,6 @@ PAYMENT_FEATURES = ["total_payment_daily", "avg_payment", "payment_frequency",
 SUCCESS_PREFIX = "success_"
 
 
-def _zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0.0))
-
-
 # ---------------------------------------------------------------- aggregates
 
 # Source tags of the unified per-account rows.
@@ -55,14 +50,14 @@ _UNIFIED = [("t", "timestamp_ntz"), ("device_fp", "string"), ("ipv4", "string"),
             ("role_id", "string"), ("server_id", "string"), ("money", "double"), ("status", "int")]
 
 
-def _unify(df: DataFrame, src: Column | int) -> DataFrame:
+def _unify(df: DataFrame, src: str | int) -> DataFrame:
     """Project one source onto the common row shape (absent columns as typed nulls)."""
     have = set(df.columns)
-    cols = [F.col("uid"), (src if isinstance(src, Column) else F.lit(src)).cast("tinyint").alias("src")]
+    cols = ["uid", f"CAST({src} AS TINYINT) AS src"]
     for name, typ in _UNIFIED:
         source = "action_time" if name == "t" else name
-        cols.append(F.col(source).cast(typ).alias(name) if source in have else F.lit(None).cast(typ).alias(name))
-    return df.select(*cols)
+        cols.append(f"CAST(`{source}` AS {typ}) AS {name}" if source in have else f"CAST(NULL AS {typ}) AS {name}")
+    return df.selectExpr(*cols)
 
 
 def unified_rows(rl: DataFrame | None = None, roles: DataFrame | None = None,
@@ -70,7 +65,7 @@ def unified_rows(rl: DataFrame | None = None, roles: DataFrame | None = None,
     """All per-account log rows in one shape, so one ``groupBy`` computes every feature."""
     parts = []
     if rl is not None:
-        parts.append(_unify(rl, F.when(F.col("is_login"), F.lit(SRC_LOGIN)).otherwise(F.lit(SRC_REG))))
+        parts.append(_unify(rl, f"IF(is_login, {SRC_LOGIN}, {SRC_REG})"))
     if roles is not None:
         parts.append(_unify(roles, SRC_ROLE))
     if payments is not None:
@@ -91,85 +86,83 @@ def account_aggregates(rows: DataFrame) -> DataFrame:
     account costs one partial row per task.  Distinct counts come from
     :func:`riskweave.operators.graph.edge_summary` instead.
     """
-    src, t = F.col("src"), F.col("t")
-    rl = src.isin(SRC_REG, SRC_LOGIN)
-    login = src == SRC_LOGIN
-    hour = F.hour(t)
-    hours = [F.count_if(login & (hour == h)).alias(f"h{h}") for h in range(24)]
-    pay = []
+    rl = f"src IN ({SRC_REG}, {SRC_LOGIN})"
+    login = f"src = {SRC_LOGIN}"
+    aggs = [
+        f"count_if({rl}) AS n_rl",
+        "avg(is_simulator) AS sim_ratio",
+        f"min(IF({rl}, t, NULL)) AS rl_first", f"max(IF({rl}, t, NULL)) AS rl_last",
+        f"min(IF(src = {SRC_REG}, t, NULL)) AS reg_first",
+        f"count_if({login}) AS n_login",
+        f"min(IF({login}, t, NULL)) AS login_first", f"max(IF({login}, t, NULL)) AS login_last",
+        f"count_if({login} AND hour(t) < 6) AS n_night",
+        *[f"count_if({login} AND hour(t) = {h}) AS h{h}" for h in range(24)],
+        f"count_if(src = {SRC_ROLE}) AS n_role_rows",
+    ]
     for status, p in ((ORDER_PLACED, "o_"), (PAYMENT_SUCCESS, "s_")):
-        hit = (src == SRC_PAY) & (F.col("status") == status)
-        pay += [F.count_if(hit).alias(p + "n"), F.sum(F.when(hit, F.col("money"))).alias(p + "total"),
-                F.min(F.when(hit, t)).alias(p + "first"), F.max(F.when(hit, t)).alias(p + "last")]
-    return rows.groupBy("uid").agg(
-        F.count_if(rl).alias("n_rl"),
-        F.avg("is_simulator").alias("sim_ratio"),
-        F.min(F.when(rl, t)).alias("rl_first"), F.max(F.when(rl, t)).alias("rl_last"),
-        F.min(F.when(src == SRC_REG, t)).alias("reg_first"),
-        F.count_if(login).alias("n_login"),
-        F.min(F.when(login, t)).alias("login_first"), F.max(F.when(login, t)).alias("login_last"),
-        F.count_if(login & (hour < 6)).alias("n_night"),
-        *hours,
-        F.count_if(src == SRC_ROLE).alias("n_role_rows"),
-        *pay,
-        F.count_if(src == SRC_ACT).alias("n_activity"),
-    )
+        hit = f"src = {SRC_PAY} AND status = {status}"
+        aggs += [f"count_if({hit}) AS {p}n", f"sum(IF({hit}, money, NULL)) AS {p}total",
+                 f"min(IF({hit}, t, NULL)) AS {p}first", f"max(IF({hit}, t, NULL)) AS {p}last"]
+    aggs.append(f"count_if(src = {SRC_ACT}) AS n_activity")
+    return rows.groupBy("uid").agg(*[F.expr(a) for a in aggs])
 
 
 # ---------------------------------------------------------------- feature expressions
 
-def _entropy(n_login: Column) -> Column:
-    """-sum p ln p over the 24 hour bins (empty bins skipped); 0 without logins."""
-    bins = F.array(*[F.col(f"h{h}").cast("double") for h in range(24)])
-    n = n_login.cast("double")
-    ent = F.aggregate(bins, F.lit(0.0),
-                      lambda acc, c: acc + F.when(c > 0, -(c / n) * F.log(c / n)).otherwise(F.lit(0.0)))
-    return F.when(n_login > 0, ent).otherwise(F.lit(0.0))
+def _days(first: str, last: str) -> str:
+    """SQL text: whole elapsed days between two times, at least 1."""
+    return f"CAST(greatest(floor(timestampdiff(MICROSECOND, {first}, {last}) / 86400000000), 1) AS DOUBLE)"
+
+
+def _seconds(start: str, end: str) -> str:
+    return f"(timestampdiff(MICROSECOND, {start}, {end}) / 1e6)"
 
 
-def device_feature_columns() -> dict[str, Column]:
-    d = days_span("rl_first", "rl_last")
+def _entropy() -> str:
+    """-sum p ln p over the 24 hour bins (empty bins skipped)."""
+    bins = ", ".join(f"CAST(h{h} AS DOUBLE)" for h in range(24))
+    return (f"aggregate(array({bins}), 0D, (acc, c) -> "
+            f"acc + IF(c > 0, -(c / n_login) * ln(c / n_login), 0D))")
+
+
+def device_feature_columns() -> dict[str, str]:
+    """SQL text of the device features over :func:`account_aggregates` joined with edge counts."""
     return {
-        "distinct_device_count": F.col("n_device").cast("double"),
-        "distinct_ip_count": F.col("n_ip").cast("double"),
-        "distinct_ip_count_daily": F.col("n_ip") / d,
-        "is_simulator_ratio": _zero_if_null(F.col("sim_ratio").cast("double")),
-        "device_brand_count": F.col("n_brand").cast("double"),
-        "device_model_count": F.col("n_model").cast("double"),
+        "distinct_device_count": "CAST(n_device AS DOUBLE)",
+        "distinct_ip_count": "CAST(n_ip AS DOUBLE)",
+        "distinct_ip_count_daily": f"n_ip / {_days('rl_first', 'rl_last')}",
+        "is_simulator_ratio": "coalesce(CAST(sim_ratio AS DOUBLE), 0D)",
+        "device_brand_count": "CAST(n_brand AS DOUBLE)",
+        "device_model_count": "CAST(n_model AS DOUBLE)",
     }
 
 
-def behaviour_feature_columns() -> dict[str, Column]:
-    has_login = F.coalesce(F.col("n_login"), F.lit(0)) > 0
-    gap = seconds_between("reg_first", "login_first")
+def behaviour_feature_columns() -> dict[str, str]:
+    has = "coalesce(n_login, 0) > 0"
     return {
-        "register_to_first_login_seconds": _zero_if_null(F.greatest(gap, F.lit(0.0))),
-        "login_frequency_daily": F.when(has_login, F.col("n_login") / days_span("login_first", "login_last"))
-        .otherwise(F.lit(0.0)),
-        "login_hour_entropy": F.when(has_login, _entropy(F.col("n_login"))).otherwise(F.lit(0.0)),
-        "role_count": _zero_if_null(F.col("n_role").cast("double")),
-        "server_count": _zero_if_null(F.col("n_server").cast("double")),
-        "night_activity_ratio": F.when(has_login, F.col("n_night") / F.col("n_login")).otherwise(F.lit(0.0)),
+        "register_to_first_login_seconds": f"coalesce(greatest({_seconds('reg_first', 'login_first')}, 0D), 0D)",
+        "login_frequency_daily": f"IF({has}, n_login / {_days('login_first', 'login_last')}, 0D)",
+        "login_hour_entropy": f"IF({has}, {_entropy()}, 0D)",
+        "role_count": "coalesce(CAST(n_role AS DOUBLE), 0D)",
+        "server_count": "coalesce(CAST(n_server AS DOUBLE), 0D)",
+        "night_activity_ratio": f"IF({has}, n_night / n_login, 0D)",
     }
 
 
-def payment_feature_columns(p: str, prefix: str) -> dict[str, Column]:
+def payment_feature_columns(p: str, prefix: str) -> dict[str, str]:
     """Features of one payment state from ``{p}n, {p}total, {p}first, {p}last``, reg_first, n_activity."""
-    n, total = F.col(p + "n"), F.coalesce(F.col(p + "total"), F.lit(0.0))
-    has = F.coalesce(n, F.lit(0)) > 0
-    d = days_span(p + "first", p + "last")
-    act = F.coalesce(F.col("n_activity"), F.lit(0))
-    since_reg = _zero_if_null(F.greatest(seconds_between("reg_first", p + "first"), F.lit(0.0)))
+    n, total = f"{p}n", f"coalesce({p}total, 0D)"
+    d = _days(f"{p}first", f"{p}last")
+    act = "coalesce(n_activity, 0)"
     feats = {
-        "total_payment_daily": total / d,
-        "avg_payment": total / n,
-        "payment_frequency": n / d,
-        "first_payment_time_since_register": since_reg,
-        "payment_per_activity": F.when(act > 0, total / act).otherwise(F.lit(0.0)),
-        "payment_count_per_activity": F.when(act > 0, n / act).otherwise(F.lit(0.0)),
+        "total_payment_daily": f"{total} / {d}",
+        "avg_payment": f"{total} / {n}",
+        "payment_frequency": f"{n} / {d}",
+        "first_payment_time_since_register": f"coalesce(greatest({_seconds('reg_first', p + 'first')}, 0D), 0D)",
+        "payment_per_activity": f"IF({act} > 0, {total} / {act}, 0D)",
+        "payment_count_per_activity": f"IF({act} > 0, {n} / {act}, 0D)",
     }
-    return {prefix + k: F.when(has, v.cast("double")).otherwise(F.lit(0.0)) for k, v in feats.items()}
-
+    return {prefix + k: f"IF(coalesce({n}, 0) > 0, CAST({v} AS DOUBLE), 0D)" for k, v in feats.items()}
 
 
 # ---------------------------------------------------------------- feature groups
@@ -179,8 +172,8 @@ def _rl(tables, as_of, days, platforms, cohort, start=None) -> DataFrame:
                        columns=["device_fp", "ipv4", "device_brand", "device_model", "is_simulator"])
 
 
-def _named(cols: dict[str, Column]) -> list[Column]:
-    return [_zero_if_null(c).alias(n) for n, c in cols.items()]
+def _named(cols: dict[str, str]) -> list[str]:
+    return [f"coalesce({c}, 0D) AS {n}" for n, c in cols.items()]
 
 
 def _distinct_counts(tables, as_of, days, platforms, cohort, roles: bool) -> DataFrame:
@@ -192,7 +185,7 @@ def device_features(tables: LogTables, as_of: datetime | None, days: float | Non
                     platforms: Platforms = None, cohort: Cohort = None) -> DataFrame:
     agg = account_aggregates(unified_rows(rl=_rl(tables, as_of, days, platforms, cohort)))
     counts = _distinct_counts(tables, as_of, days, platforms, cohort, roles=False)
-    return agg.join(counts, "uid", "left").select("uid", *_named(device_feature_columns()))
+    return agg.join(counts, "uid", "left").selectExpr("uid", *_named(device_feature_columns()))
 
 
 def behaviour_features(tables: LogTables, as_of: datetime | None, days: float | None = 30,
@@ -201,7 +194,7 @@ def behaviour_features(tables: LogTables, as_of: datetime | None, days: float |
                         roles=role_creation_scan(tables, as_of, days, platforms, cohort))
     counts = _distinct_counts(tables, as_of, days, platforms, cohort, roles=True)
     agg = account_aggregates(rows)
-    return agg.join(counts, "uid", "left").select("uid", *_named(behaviour_feature_columns()))
+    return agg.join(counts, "uid", "left").selectExpr("uid", *_named(behaviour_feature_columns()))
 
 
 def _payment_features(tables, as_of, days, platforms, cohort, status: int) -> DataFrame:
@@ -211,7 +204,7 @@ def _payment_features(tables, as_of, days, platforms, cohort, status: int) -> Da
                         activity=activity_scan(tables, as_of, days, platforms, cohort))
     p, prefix = ("o_", "") if status == ORDER_PLACED else ("s_", SUCCESS_PREFIX)
     agg = account_aggregates(rows).where(F.col(p + "n") > 0)
-    return agg.select("uid", *_named(payment_feature_columns(p, prefix)))
+    return agg.selectExpr("uid", *_named(payment_feature_columns(p, prefix)))
 
 
 def order_payment_features(tables: LogTables, as_of: datetime | None, days: float | None = 30,
@@ -270,8 +263,9 @@ def feature_matrix(tables: LogTables, as_of: datetime | None, days: float | None
         summary = summary.join(exclude.select("uid"), "uid", "left_anti")
     joined = agg.join(summary, "uid", "full").where(
         F.col("n_rl").isNotNull() | F.coalesce(F.col("has_cross"), F.lit(False)))
-    accounts_per_device, accounts_per_ip = cross_columns()
+    has = "coalesce(has_cross, false)"
     exprs = {**device_feature_columns(), **behaviour_feature_columns(),
              **payment_feature_columns("o_", ""), **payment_feature_columns("s_", SUCCESS_PREFIX),
-             "accounts_per_device": accounts_per_device, "accounts_per_ip": accounts_per_ip}
-    return joined.select("uid", *[_zero_if_null(exprs[n]).alias(n) for n in FEATURE_NAMES])
+             "accounts_per_device": f"CAST(IF({has}, coalesce(apd, 1), 0) AS DOUBLE)",
+             "accounts_per_ip": f"CAST(IF({has}, coalesce(api, 1), 0) AS DOUBLE)"}
+    return joined.selectExpr("uid", *[f"coalesce({exprs[n]}, 0D) AS {n}" for n in FEATURE_NAMES])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import (
-    device_fingerprint, ipv4_of, ipv6_of, money, partition_filter, window_filter,
+    device_fingerprint_sql, money, partition_filter, sql_text, window_sql,
 )
 from riskweave.sources.tables import PARTITION_COLUMN, LogTables
 
@@ -34,10 +34,14 @@ DEVICE_OUTPUT = ["imei", "oaid", "idfa", "idfv", "device_brand", "device_model",
                  "network", "ipv4", "ipv6", "ua", "is_simulator", "device_fp"]
 
 
-def platform_filter(platforms: Platforms) -> Column:
+def platform_sql(platforms: Platforms) -> str:
     if not platforms:
-        return F.lit(True)
-    return F.col("platform").isin(list(platforms))
+        return "true"
+    return "platform IN (" + ", ".join(sql_text(str(p)) for p in platforms) + ")"
+
+
+def platform_filter(platforms: Platforms) -> Column:
+    return F.expr(platform_sql(platforms))
 
 
 def apply_cohort(df: DataFrame, cohort: Cohort, col: str = "uid") -> DataFrame:
@@ -54,47 +58,49 @@ def apply_cohort(df: DataFrame, cohort: Cohort, col: str = "uid") -> DataFrame:
 
 def _log_rows(df: DataFrame, time_col: str, as_of: datetime | None, days: float | None,
               platforms: Platforms, cohort: Cohort, need_uid: bool, start: datetime | None = None) -> DataFrame:
-    cond = window_filter(time_col, as_of, days, start) & platform_filter(platforms)
-    if PARTITION_COLUMN in df.columns:
-        cond = cond & partition_filter(PARTITION_COLUMN, as_of, days, start)
+    cond = [window_sql(time_col, as_of, days, start), platform_sql(platforms)]
     if need_uid:
-        cond = cond & F.col("uid").isNotNull()
-    out = df.where(cond)
+        cond.append("uid IS NOT NULL")
+    out = df.where(" AND ".join(f"({c})" for c in cond))
+    if PARTITION_COLUMN in df.columns:
+        out = out.where(partition_filter(PARTITION_COLUMN, as_of, days, start))
     if need_uid:
         out = apply_cohort(out, cohort)
     return out
 
 
+DEVICE_SQL = [
+    "imei", "oaid", "imei AS idfa", "idfv", "device_brand", "device_model", "os", "system_version", "network",
+    "substring_index(ip, '-', 1) AS ipv4", "substring_index(ip, '-', -1) AS ipv6", "split_ua AS ua",
+    "is_simulator", f"{device_fingerprint_sql()} AS device_fp",
+]
+
+
 def device_columns() -> list[Column]:
     """The normalised device projection: ids, split IP, user agent and fingerprint."""
-    return [
-        F.col("imei"), F.col("oaid"), F.col("imei").alias("idfa"), F.col("idfv"),
-        F.col("device_brand"), F.col("device_model"), F.col("os"), F.col("system_version"),
-        F.col("network"), ipv4_of("ip").alias("ipv4"), ipv6_of("ip").alias("ipv6"),
-        F.col("split_ua").alias("ua"), F.col("is_simulator"), device_fingerprint().alias("device_fp"),
-    ]
+    return [F.expr(e) for e in DEVICE_SQL]
 
 
 def activation_scan(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                     platforms: Platforms = None) -> DataFrame:
     rows = _log_rows(tables.activation, "action_time", as_of, days, platforms, None, need_uid=False)
-    return rows.select(F.col("action_time"), *device_columns())
+    return rows.selectExpr("action_time", *DEVICE_SQL)
 
 
 def registration_scan(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                       platforms: Platforms = None, cohort: Cohort = None,
                       start: datetime | None = None, keep_platform: bool = False) -> DataFrame:
     rows = _log_rows(tables.registration, "game_reg_time", as_of, days, platforms, cohort, True, start)
-    extra = [F.col("platform")] if keep_platform else []
-    return rows.select(F.col("uid"), F.col("game_reg_time").alias("action_time"), *device_columns(), *extra)
+    extra = ["platform"] if keep_platform else []
+    return rows.selectExpr("uid", "game_reg_time AS action_time", *DEVICE_SQL, *extra)
 
 
 def login_scan(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                platforms: Platforms = None, cohort: Cohort = None, start: datetime | None = None,
                keep_platform: bool = False) -> DataFrame:
     rows = _log_rows(tables.login, "login_time", as_of, days, platforms, cohort, True, start)
-    extra = [F.col("platform")] if keep_platform else []
-    return rows.select(F.col("uid"), F.col("login_time").alias("action_time"), *device_columns(), *extra)
+    extra = ["platform"] if keep_platform else []
+    return rows.selectExpr("uid", "login_time AS action_time", *DEVICE_SQL, *extra)
 
 
 def role_creation_scan(tables: LogTables, as_of: datetime | None, days: float | None = 30,
