@@ -205,7 +205,8 @@ def anomaly_scores(matrix: DataFrame, nodes: pd.DataFrame, psi: int,
     """``uid`` (+ ``keep`` columns) and the raw anomaly score ``s`` in (0, 1] per account."""
     spark = matrix.sparkSession
     f = ForestArrays.from_nodes(nodes, psi)
-    # Broadcast plain arrays (pickled by reference-free standard pickle).
+    # Broadcast plain NumPy arrays: broadcast values go through standard pickle,
+    # which cannot ship this module's classes by value.
     shared = spark.sparkContext.broadcast((f.feature, f.threshold, f.path, f.depth, f.psi))
     keep = keep or []
     out_schema = T.StructType([T.StructField("uid", T.StringType())]
