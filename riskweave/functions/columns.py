@@ -29,6 +29,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def double_sql(x: float) -> str:
+    """A double literal in SQL text that parses back to exactly ``x``."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def ts_sql(ts: datetime) -> str:
     return f"TIMESTAMP_NTZ '{ts.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
 

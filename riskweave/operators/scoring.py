@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.catalog import FEATURE_NAMES, FEATURE_WEIGHTS
 from riskweave.config import RiskParams
+from riskweave.functions.columns import double_sql
 
 ROUND_PLACES = 4
 
@@ -40,21 +41,28 @@ class FeatureStats:
             raise ValueError("statistics do not cover the catalogue features in order")
 
 
+def weighted_deviations_sql(stats: FeatureStats) -> str:
+    """SQL text of the array of ``w * |x - mean| / std`` per feature."""
+    parts = [f"abs((CAST(`{n}` AS DOUBLE) - {double_sql(m)}) / {double_sql(s)}) * {double_sql(w)}"
+             for n, m, s, w in zip(stats.names, stats.means, stats.stds, FEATURE_WEIGHTS)]
+    return "array(" + ", ".join(parts) + ")"
+
+
 def weighted_deviations(stats: FeatureStats) -> Column:
     """Array of ``w * |x - mean| / std`` per feature."""
-    return F.array(*[F.abs((F.col(n) - F.lit(m)) / F.lit(s)) * F.lit(w)
-                     for n, m, s, w in zip(stats.names, stats.means, stats.stds, FEATURE_WEIGHTS)])
+    return F.expr(weighted_deviations_sql(stats))
 
 
 def zscore_component(stats: FeatureStats, top_n: int = 5) -> Column:
     """``min(mean of the top_n weighted deviations / 10, 1)``, unrounded.
 
     The top values are summed in ascending order, as a sort-then-mean would.
+    Built as one SQL expression, so the driver parses it once.
     """
     k = min(top_n, len(stats.names))
-    top = F.slice(F.sort_array(weighted_deviations(stats), asc=True), -k, k)
-    mean_top = F.aggregate(top, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(k))
-    return F.least(F.greatest(mean_top / F.lit(10.0), F.lit(0.0)), F.lit(1.0))
+    top = f"slice(sort_array({weighted_deviations_sql(stats)}, true), -{k}, {k})"
+    mean_top = f"(aggregate({top}, 0D, (acc, x) -> acc + x) / {double_sql(k)})"
+    return F.expr(f"least(greatest({mean_top} / 10D, 0D), 1D)")
 
 
 def blend(if_score: Column, z: Column, params: RiskParams = RiskParams()) -> Column:
