@@ -76,10 +76,6 @@ DEVICE_SQL = [
 ]
 
 
-def device_columns() -> list[Column]:
-    """The normalised device projection: ids, split IP, user agent and fingerprint."""
-    return [F.expr(e) for e in DEVICE_SQL]
-
 
 def activation_scan(tables: LogTables, as_of: datetime | None, days: float | None = 30,
                     platforms: Platforms = None) -> DataFrame:
