@@ -30,9 +30,6 @@ ACTIVITY_EVENT = 4
 ORDER_PLACED = 11
 PAYMENT_SUCCESS = 1
 
-DEVICE_OUTPUT = ["imei", "oaid", "idfa", "idfv", "device_brand", "device_model", "os", "system_version",
-                 "network", "ipv4", "ipv6", "ua", "is_simulator", "device_fp"]
-
 
 def platform_sql(platforms: Platforms) -> str:
     if not platforms:

@@ -29,3 +29,21 @@ def test_date_partitions_are_pruned(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in _plan(df)
     plain = login_scan(LogTables.from_dir(spark, f"{data_dir}/sf0.001"), RiskParams().as_of, 2)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_only_the_forest_runs_python_when_scoring(spark, data_dir, scratch):
+    from riskweave.plans import scoring, training
+    from riskweave.plans.model_store import load_model
+    t = LogTables.from_dir(spark, f"{data_dir}/sf0.001")
+    training.train_model(t, scratch, RiskParams(n_trees=10))
+    plan = _plan(scoring.trace_accounts(t, load_model(spark, scratch)))
+    assert plan.count("MapInPandas") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scans_read_only_needed_columns(spark, data_dir):
+    from riskweave.operators.graph import accounts_per_ip
+    t = LogTables.from_dir(spark, f"{data_dir}/sf0.001")
+    plan = _plan(accounts_per_ip(t, RiskParams().as_of, 30))
+    schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and all("split_ua" not in s and "imei" not in s for s in schemas)
