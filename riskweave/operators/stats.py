@@ -2,9 +2,9 @@
 
 The exact median is found without gathering a feature's values in one task:
 
-1. one aggregate gives, per feature, n, mean, std, min, max and an approximate
-   bracket ``[lo, hi]`` from ``percentile_approx`` whose rank error bound
-   (``n / accuracy``) guarantees the two middle ranks lie inside it;
+1. one wide aggregate over the matrix gives, per feature, n, mean, std, min,
+   max and an approximate bracket ``[lo, hi]`` from ``percentile_approx``
+   whose rank error bound (``n / accuracy``) puts the two middle ranks inside it;
 2. a second pass counts the rows below ``lo`` and groups the bracket's values
    (ties collapse into one row with a count);
 3. the middle ranks are located by a running count over that small bracket.
@@ -24,72 +24,75 @@ STD_FLOOR = 1e-10
 ACCURACY = 10_000
 
 
-def long_form(matrix: DataFrame, features: list[str] = FEATURE_NAMES) -> DataFrame:
-    """``(feature, ordinal, value)`` rows: 25 per account."""
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(i + 1).alias("ordinal"),
-                               F.col(n).cast("double").alias("value")) for i, n in enumerate(features)])
-    return matrix.select(F.inline(pairs))
+def _moments(matrix: DataFrame, features: list[str], exact_median: bool) -> list[dict]:
+    """Pass 1: one wide aggregate (no explode) with count, mean, std, min, max and a median bracket."""
+    margin = 3.0 / ACCURACY
+    aggs = []
+    for i, name in enumerate(features):
+        c = F.col(name).cast("double")
+        aggs += [F.count(c).alias(f"n_{i}"), F.avg(c).alias(f"mean_{i}"), F.stddev_samp(c).alias(f"std_{i}"),
+                 F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")]
+        if exact_median:
+            aggs.append(F.percentile_approx(c, F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))),
+                                            ACCURACY).alias(f"br_{i}"))
+        else:
+            aggs.append(F.percentile_approx(c, 0.5, ACCURACY).alias(f"med_{i}"))
+    r = matrix.agg(*aggs).first()
+    out = []
+    for i, name in enumerate(features):
+        vmin, vmax = r[f"min_{i}"], r[f"max_{i}"]
+        std = r[f"std_{i}"]
+        out.append({
+            "feature": name, "ordinal": i + 1, "n": int(r[f"n_{i}"]),
+            # A constant feature's mean is that value exactly (a running sum would drift).
+            "mean": vmin if vmin is not None and vmin == vmax else r[f"mean_{i}"],
+            "std": STD_FLOOR if std == 0 else std, "vmin": vmin, "vmax": vmax,
+            "bracket": r[f"br_{i}"] if exact_median else None,
+            "median": None if exact_median else r[f"med_{i}"],
+        })
+    return out
 
 
-def _moments(long: DataFrame, approx_median: bool) -> DataFrame:
-    margin = 3.0 / ACCURACY
-    v = F.col("value")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean_raw"), F.stddev_samp(v).alias("std_raw"),
-            F.min(v).alias("vmin"), F.max(v).alias("vmax")]
-    if approx_median:
-        aggs.append(F.percentile_approx(v, 0.5, ACCURACY).alias("median"))
-    else:
-        aggs.append(F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))),
-                                        ACCURACY).alias("bracket"))
-    return long.groupBy("feature", "ordinal").agg(*aggs)
-
-
-def _finish(df: DataFrame) -> DataFrame:
-    """Exact mean for constant features, std floor; keeps n, min, max and the bracket."""
-    mean = F.when(F.col("vmin") == F.col("vmax"), F.col("vmin")).otherwise(F.col("mean_raw"))
-    std = F.when(F.col("std_raw") == 0, F.lit(STD_FLOOR)).otherwise(F.col("std_raw"))
-    median = F.col("median").cast("double") if "median" in df.columns else F.lit(None).cast("double")
-    bracket = F.col("bracket") if "bracket" in df.columns else F.lit(None).cast("array<double>")
-    return df.select("feature", F.col("ordinal").cast("int"), mean.alias("mean"), median.alias("median"),
-                     std.cast("double").alias("std"), "n", "vmin", "vmax", bracket.alias("bracket"))
-
-
-def _exact_median(long: DataFrame, bounds: dict[str, tuple[float, float, int]]) -> dict[str, float | None]:
-    """Median of each feature from its values within ``[lo, hi]`` (``bounds``: feature -> lo, hi, n).
-
-    Rows below ``lo`` are only counted; the bracket's values are grouped with
-    their counts and ranked per feature.  Returns None for a feature whose
-    bracket missed a middle rank.
+def _exact_median(matrix: DataFrame, features: list[str],
+                  bounds: dict[str, tuple[float, float, int]]) -> dict[str, float | None]:
+    """Pass 2: the median of each feature from its values within ``[lo, hi]``.
+
+    Rows below ``lo`` are only counted (one wide aggregate); values inside the
+    bracket are exploded, grouped with their counts and ranked per feature on
+    the executors, and only the rows holding the middle ranks come back.
+    Returns None for a feature whose bracket missed a middle rank.
     """
-    f, v = F.col("feature"), F.col("value")
-    lo = F.lit(None).cast("double")
-    hi = F.lit(None).cast("double")
-    for name, (a, b, _n) in bounds.items():
-        lo = F.when(f == name, F.lit(float(a))).otherwise(lo)
-        hi = F.when(f == name, F.lit(float(b))).otherwise(hi)
-    tagged = long.select("feature", "value", lo.alias("lo"), hi.alias("hi"))
-    below = tagged.where(v < F.col("lo")).groupBy("feature").agg(F.count(F.lit(1)).alias("c")).select(
-        "feature", F.lit(float("-inf")).alias("value"), "c")
-    inside = tagged.where((v >= F.col("lo")) & (v <= F.col("hi"))).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("c"))
-    # Per feature: one row for everything below the bracket, then each bracket value with its count;
-    # the running count over that short list locates the middle ranks.
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = below.unionByName(inside).withColumn("upto", F.sum("c").over(w))
+    names = [f for f in features if f in bounds]
+    below_row = matrix.agg(*[F.count_if(F.col(f).cast("double") < F.lit(float(bounds[f][0]))).alias(f)
+                             for f in names]).first()
+    below = {f: int(below_row[f]) for f in names}
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"),
+                               F.lit(float(bounds[f][0])).alias("lo"), F.lit(float(bounds[f][1])).alias("hi"))
+                      for f in names])
+    inside = F.filter(cells, lambda c: (c["value"] >= c["lo"]) & (c["value"] <= c["hi"]))
+    counted = (matrix.select(F.inline(inside)).groupBy("feature", "value")
+               .agg(F.count(F.lit(1)).alias("c")))
+    f = F.col("feature")
+    offset = F.lit(0).cast("bigint")
     k1 = F.lit(None).cast("bigint")
     k2 = F.lit(None).cast("bigint")
-    for name, (_a, _b, n) in bounds.items():
+    for name in names:
+        n = bounds[name][2]
+        offset = F.when(f == name, F.lit(below[name])).otherwise(offset)
         k1 = F.when(f == name, F.lit((n - 1) // 2)).otherwise(k1)
         k2 = F.when(f == name, F.lit(n // 2)).otherwise(k2)
+    # The bracket holds a small, bounded share of each feature's values, so a
+    # window per feature over it stays small.
+    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("upto", offset + F.sum("c").over(w))
 
     def covers(k: Column) -> Column:
-        return (F.col("upto") - F.col("c") <= k) & (k < F.col("upto")) & (v > F.lit(float("-inf")))
+        return (F.col("upto") - F.col("c") <= k) & (k < F.col("upto"))
 
-    # Only the (at most two) rows holding a middle rank come back per feature.
     picked = ranked.where(covers(k1) | covers(k2)).select(
         "feature", "value", covers(k1).alias("is_k1"), covers(k2).alias("is_k2")).collect()
     out: dict[str, float | None] = {}
-    for name in bounds:
+    for name in names:
         a = [r["value"] for r in picked if r["feature"] == name and r["is_k1"]]
         b = [r["value"] for r in picked if r["feature"] == name and r["is_k2"]]
         out[name] = (a[0] + b[0]) / 2 if a and b else None
@@ -101,22 +104,18 @@ def population_stats(matrix: DataFrame, exact_median: bool = True, min_rows: int
     """One row per feature in catalogue order: feature, ordinal, mean, median, std, n.
 
     Raises when the matrix has fewer than ``min_rows`` rows.  Call on a
-    persisted or checkpointed matrix: it is read twice.  Only per-feature
-    summaries (25 rows) and bracket value counts reach the driver.
+    persisted or checkpointed matrix: it is read two or three times.  Only
+    per-feature summaries and the middle-rank rows reach the driver.
     """
-    long = long_form(matrix, features)
-    rows = _finish(_moments(long, approx_median=not exact_median)).collect()
-    rows = sorted((r.asDict() for r in rows), key=lambda r: r["ordinal"])
-    moments = {r["feature"]: r for r in rows}
-    n = rows[0]["n"] if rows else 0
+    rows = _moments(matrix, features, exact_median)
+    n = min(r["n"] for r in rows) if rows else 0
     if n < min_rows:
         raise ValueError(f"population statistics need at least {min_rows} rows, got {n}")
     if exact_median:
-        brackets = {f: (m["bracket"][0], m["bracket"][1], m["n"]) for f, m in moments.items()}
-        med = _exact_median(long, brackets)
-        missed = {f: (moments[f]["vmin"], moments[f]["vmax"], moments[f]["n"]) for f, v in med.items() if v is None}
+        med = _exact_median(matrix, features, {r["feature"]: (r["bracket"][0], r["bracket"][1], r["n"]) for r in rows})
+        missed = {r["feature"]: (r["vmin"], r["vmax"], r["n"]) for r in rows if med.get(r["feature"]) is None}
         if missed:
-            med.update(_exact_median(long, missed))
+            med.update(_exact_median(matrix, features, missed))
         for r in rows:
             r["median"] = med[r["feature"]]
     spark = matrix.sparkSession

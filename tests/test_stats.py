@@ -39,3 +39,11 @@ def test_approximate_median_rank(spark):
     got = _stats(spark, pd.DataFrame({"uid": [str(i) for i in range(n)], "x": x}), exact_median=False)
     rank = np.searchsorted(np.sort(x), got["x"]["median"])
     assert abs(rank - n / 2) <= 0.01 * n
+
+
+def test_bracket_miss_is_detected_and_full_range_recovers(spark):
+    from riskweave.operators.stats import _exact_median
+    x = np.arange(101, dtype=float)
+    df = spark.createDataFrame(pd.DataFrame({"uid": [str(i) for i in range(101)], "x": x}))
+    assert _exact_median(df, ["x"], {"x": (80.0, 90.0, 101)}) == {"x": None}
+    assert _exact_median(df, ["x"], {"x": (0.0, 100.0, 101)}) == {"x": 50.0}
