@@ -1,19 +1,20 @@
 """Per-account features and the 25-column feature matrix.
 
-Each log is scanned once per matrix and aggregated by ``uid`` in a single
-``groupBy`` with conditional aggregates:
-
-* registrations + logins  -> device diversity and login behaviour
-* role creations          -> roles and servers
-* payments (both states)  -> order and successful-payment features
-* activity events         -> a count per account, only to divide payments by
-* the account graph       -> accounts per device and per IPv4 address
-
-The partial aggregates are then full-outer-joined on ``uid``.  All inputs of
-those joins are already hash-partitioned by ``uid``, so the joins add no
-shuffle.  Distinct counts are exact (``count_distinct`` is planned as an
-``Expand`` whose first aggregate spreads each account's values over tasks, so a
-hot account does not pile its distinct values into one task).
+A matrix is two aggregates joined on ``uid``:
+
+* :func:`account_aggregates` - registrations, logins, role creations, both
+  payment states and activity events, unioned into one row shape and
+  aggregated in a single partially aggregated shuffle by ``uid`` (counts,
+  sums, first and last times, the login-hour histogram);
+* :func:`riskweave.operators.graph.edge_summary` - every per-account distinct
+  count (devices, addresses, brands, models, roles, servers) and the
+  cross-account maxima, from one de-duplicated ``(uid, kind, key)`` edge table.
+
+Both sides come out hash-partitioned by ``uid``, so their join adds no
+shuffle.  A hot account costs one partial row per task in the first
+aggregate, and its distinct values are de-duplicated across all tasks in the
+edge table, never gathered in one task.  Feature formulas are SQL text so the
+driver parses each once.
 """
 
 from __future__ import annotations

@@ -3,14 +3,16 @@
 The graph is bipartite and one hop deep: account-device and account-address
 edges, and per key the number of distinct accounts on it.  Both edge kinds come
 from one scan of registrations and logins, stacked into ``(uid, kind, key)``
-rows, so the logs are read once for the whole graph.
+rows, so the logs are read once for the whole graph (the same table also
+carries brands, models, roles and servers for the per-account distinct counts).
 
 Skew: the all-blank device fingerprint and shared NAT addresses are hot keys.
-Distinct accounts per key are therefore counted as ``distinct`` on
-``(kind, key, uid)`` followed by a partially aggregated ``count``, which spreads
-a hot key's accounts over all tasks instead of one; the edge-to-count join
-relies on adaptive execution's skew-join splitting.  Edges are joined to
-*counts*, never to other edges, so the work stays linear in the edge count.
+Distinct accounts per key are counted as a de-duplication on
+``(uid, kind, key)`` followed by a partially aggregated count per key, which
+spreads a hot key's accounts over all tasks instead of one; the edge-to-count
+join relies on adaptive execution's skew-join splitting of the edge side (the
+count side has one row per key).  Edges are joined to *counts*, never to
+other edges, so the work stays linear in the edge count.
 """
 
 from __future__ import annotations
