@@ -1,7 +1,7 @@
 """Training jobs: training matrix, fit, store; incremental and nightly refits.
 
 The training matrix is checkpointed to the session's checkpoint folder before
-fitting, because the fit reads it four times (two statistics passes, the pool
+fitting, because the fit reads it several times (statistics passes, the pool
 draw, calibration); a checkpoint also survives lost executors, unlike a cache.
 """
 
