@@ -11,7 +11,8 @@ Distinct accounts per key are counted as a de-duplication on
 ``(uid, kind, key)`` followed by a partially aggregated count per key, which
 spreads a hot key's accounts over all tasks instead of one; the edge-to-count
 join relies on adaptive execution's skew-join splitting of the edge side (the
-count side has one row per key).  Edges are joined to *counts*, never to
+count side has one row per key), and the hottest keys are split off and
+broadcast (:func:`link_counts`).  Edges are joined to *counts*, never to
 other edges, so the work stays linear in the edge count.
 """
 
@@ -149,18 +150,44 @@ def uids_by_ip(tables: LogTables, keys: Sequence[str] | DataFrame, as_of: dateti
     return _restrict(rows, keys, "ipv4").select("ipv4", "uid").distinct()
 
 
-def edge_summary(edges: DataFrame, cohort: Cohort = None) -> DataFrame:
+HOT_KEY_ACCOUNTS = 10_000
+MAX_HOT_KEYS = 10_000
+
+
+def link_counts(edges: DataFrame, counts: DataFrame, hot_accounts: int = HOT_KEY_ACCOUNTS,
+                max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Edges with their key's account count, hot keys split off before the shuffle.
+
+    The keys with the most accounts (at least ``hot_accounts``, at most
+    ``max_hot_keys`` of them, so the table has a proven size bound) are
+    broadcast and joined to their edges where the edges are; only the other
+    edges are shuffled by key to meet their counts.  Every edge is joined
+    exactly once either way.
+    """
+    keys = ["kind", "key"]
+    hot = (counts.where(F.col("account_count") >= hot_accounts)
+           .orderBy(F.col("account_count").desc(), "kind", "key").limit(max_hot_keys)
+           .select(*keys, F.col("account_count").alias("hot_count")))
+    # One broadcast left join marks hot edges; the edge side keeps its plan, so
+    # its scan and shuffle are shared with the count branch.
+    marked = edges.join(F.broadcast(hot), keys, "left")
+    hot_edges = marked.where(F.col("hot_count").isNotNull()).withColumnRenamed("hot_count", "account_count")
+    other = marked.where(F.col("hot_count").isNull()).drop("hot_count").join(counts, keys, "left")
+    return hot_edges.unionByName(other)
+
+
+def edge_summary(edges: DataFrame, cohort: Cohort = None, hot_accounts: int = HOT_KEY_ACCOUNTS) -> DataFrame:
     """Per account: distinct on-platform counts per kind and the two cross-account maxima.
 
     Counts per device or address cover every account on the key (for a cohort
-    only the keys its edges touch are joined).  ``has_cross`` marks accounts
-    with a qualifying device or address edge.  ``edges`` is consumed in the
-    same form by every branch, so its scan and shuffle run once and are reused.
+    only its own edges are linked).  ``has_cross`` marks accounts with a
+    qualifying device or address edge.  ``edges`` is consumed in the same form
+    by every branch, so its scan and shuffle run once and are reused.
     """
     counts = edges.groupBy("kind", "key").agg(
         F.count_if(F.col("on_platform") & (_countable(DEVICE) | _countable(IP))).alias("account_count"))
     mine = edges if cohort is None else apply_cohort(edges, cohort)
-    linked = mine.join(counts, ["kind", "key"], "left")
+    linked = link_counts(mine, counts, hot_accounts)
     n = F.greatest(F.coalesce(F.col("account_count"), F.lit(0)), F.lit(1))
     kind, on = F.col("kind"), F.col("on_platform")
     crossable = (F.col("uid") != "") & ((kind == DEVICE) | ((kind == IP) & (F.col("key") != "")))

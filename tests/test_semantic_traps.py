@@ -112,3 +112,13 @@ def test_declared_schema_is_enforced(spark):
     bad = spark.createDataFrame([("a", 1)], "uid string, login_time int")
     with pytest.raises(SchemaMismatch):
         LogTables.from_frames(spark, login_log=rows(spark, "login_log", [])).with_table("login_log", bad).login
+
+
+def test_hot_key_split_gives_the_same_features(spark, data_dir):
+    from riskweave.operators.graph import edge_summary, key_edges
+    from riskweave.sources.tables import LogTables
+    t = LogTables.from_dir(spark, f"{data_dir}/sf0.01")
+    edges = key_edges(t, AS_OF, 30, attributes=True, roles=True)
+    plain = sorted(tuple(r) for r in edge_summary(edges, hot_accounts=10**9).collect())
+    split = sorted(tuple(r) for r in edge_summary(edges, hot_accounts=5).collect())
+    assert plain == split
