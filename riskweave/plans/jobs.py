@@ -71,34 +71,42 @@ def _score_matrix(tables: LogTables, params: RiskParams) -> DataFrame:
 # ------------------------------------------------------------------ sources and scans
 
 def read_log_tables(spark, root, params: RiskParams = P) -> DataFrame:
+    """Row count of every input table, read through its declared schema (a missing or mistyped column fails)."""
     return count_tables(_tables(spark, root))
 
 
 def activation_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Device activations of the training window, normalised (split IP, fingerprint)."""
     return scans.activation_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def registration_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Registrations of the training window, normalised; null uids dropped."""
     return scans.registration_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def login_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Logins of the training window, normalised; null uids dropped."""
     return scans.login_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def role_creation_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Role creations (action 2) of the training window."""
     return scans.role_creation_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def activity_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Activity events (action 4) of the training window."""
     return scans.activity_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def order_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Orders placed (status 11, not test) of the training window, null amounts as 0."""
     return scans.order_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def success_payment_scan(spark, root, params: RiskParams = P) -> DataFrame:
+    """Successful payments (status 1, not test) of the training window, null amounts as 0."""
     return scans.success_payment_scan(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
@@ -111,70 +119,86 @@ def ip_split(spark, root, params: RiskParams = P) -> DataFrame:
 # ------------------------------------------------------------------ features
 
 def device_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """Device and network diversity per account over registrations and logins."""
     return feats.device_features(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def behaviour_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """Registration-to-login time, login rate, hour entropy, roles, servers and night share per account."""
     return feats.behaviour_features(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def order_payment_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """Features of orders placed per account: daily amount, mean, daily count, time from registration, per activity."""
     return feats.order_payment_features(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def success_payment_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """The order features computed on successful payments."""
     return feats.success_payment_features(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def account_payment_totals(spark, root, params: RiskParams = P) -> DataFrame:
+    """Order and successful-payment totals and counts per account."""
     return feats.account_payment_totals(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def cross_account_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """Most accounts on any one of an account's devices and IPv4 addresses."""
     return graph.cross_account_features(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def feature_matrix(spark, root, params: RiskParams = P) -> DataFrame:
+    """The 25-feature matrix of the training window, missing groups as 0."""
     return feats.feature_matrix(_tables(spark, root), params.as_of, params.train_days, params.platforms)
 
 
 def training_matrix(spark, root, params: RiskParams = P) -> DataFrame:
+    """The training-window matrix without allow-listed accounts, as the model trains on it."""
     return training.training_matrix(_tables(spark, root), params)
 
 
 # ------------------------------------------------------------------ account graph
 
 def uid_device_edges(spark, root, params: RiskParams = P) -> DataFrame:
+    """Distinct account-device pairs of the lookup window, every platform."""
     return graph.uid_device_edges(_tables(spark, root), params.as_of, params.lookup_days)
 
 
 def uid_ip_edges(spark, root, params: RiskParams = P) -> DataFrame:
+    """Distinct account-IPv4 pairs of the lookup window, every platform, empty and null addresses included."""
     return graph.uid_ip_edges(_tables(spark, root), params.as_of, params.lookup_days)
 
 
 def accounts_per_device(spark, root, params: RiskParams = P) -> DataFrame:
+    """Distinct accounts per device fingerprint in the lookup window."""
     return graph.accounts_per_device(_tables(spark, root), params.as_of, params.lookup_days, params.platforms)
 
 
 def accounts_per_ip(spark, root, params: RiskParams = P) -> DataFrame:
+    """Distinct accounts per non-empty IPv4 in the lookup window."""
     return graph.accounts_per_ip(_tables(spark, root), params.as_of, params.lookup_days, params.platforms)
 
 
 def approx_accounts_per_device(spark, root, params: RiskParams = P) -> DataFrame:
+    """HyperLogLog estimate of accounts per device, for windows too large for exact counts."""
     return graph.approx_accounts_per_device(_tables(spark, root), params.as_of, params.lookup_days,
                                             params.platforms)
 
 
 def approx_accounts_per_ip(spark, root, params: RiskParams = P) -> DataFrame:
+    """HyperLogLog estimate of accounts per IPv4 address."""
     return graph.approx_accounts_per_ip(_tables(spark, root), params.as_of, params.lookup_days, params.platforms)
 
 
 def shared_device_ranking(spark, root, params: RiskParams = P) -> DataFrame:
+    """The 100 accounts sharing a device with the most accounts."""
     cross = graph.cross_account_features(_tables(spark, root), params.as_of, params.lookup_days, params.platforms)
     return graph.shared_device_ranking(cross, 100)
 
 
 def busiest_devices(spark, root, params: RiskParams = P) -> DataFrame:
+    """The 50 devices with the most accounts, with their list flags."""
     t = _tables(spark, root)
     counts = graph.accounts_per_device(t, params.as_of, params.lookup_days, params.platforms)
     keys = lists.refresh_lists(t.blocklist).where(F.col("type") == "device")
@@ -182,6 +206,7 @@ def busiest_devices(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def busiest_ips(spark, root, params: RiskParams = P) -> DataFrame:
+    """The 50 IPv4 addresses with the most accounts, with their list flags."""
     t = _tables(spark, root)
     counts = graph.accounts_per_ip(t, params.as_of, params.lookup_days, params.platforms)
     keys = lists.refresh_lists(t.blocklist).where(F.col("type") == "ip")
@@ -191,10 +216,12 @@ def busiest_ips(spark, root, params: RiskParams = P) -> DataFrame:
 # ------------------------------------------------------------------ lists
 
 def refresh_lists(spark, root, params: RiskParams = P) -> DataFrame:
+    """Distinct usable allow/deny keys per entry type and list type, re-read on every run."""
     return lists.refresh_lists(_tables(spark, root).blocklist)
 
 
 def list_entry_keys(spark, root, params: RiskParams = P) -> DataFrame:
+    """Every list row with its lookup key and whether it can be used."""
     return lists.list_entry_keys(_tables(spark, root).blocklist)
 
 
@@ -205,11 +232,13 @@ def _log_accounts(t: LogTables) -> DataFrame:
 
 
 def account_list_flags(spark, root, params: RiskParams = P) -> DataFrame:
+    """Allow and deny flags of every account in the registration and login logs."""
     t = _tables(spark, root)
     return lists.with_flags(_log_accounts(t), "uid", lists.refresh_lists(t.blocklist), "uid")
 
 
 def device_list_flags(spark, root, params: RiskParams = P) -> DataFrame:
+    """Allow and deny flags of every device fingerprint in the logs."""
     t = _tables(spark, root)
     fps = t.registration.select(device_fingerprint().alias("device_fp")).unionByName(
         t.login.select(device_fingerprint().alias("device_fp"))).distinct()
@@ -217,6 +246,7 @@ def device_list_flags(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def ip_list_flags(spark, root, params: RiskParams = P) -> DataFrame:
+    """Allow and deny flags of every IPv4 address in the logs."""
     t = _tables(spark, root)
     ips = t.registration.select(ipv4_of("ip").alias("ipv4")).unionByName(
         t.login.select(ipv4_of("ip").alias("ipv4")))
@@ -225,23 +255,28 @@ def ip_list_flags(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def split_by_lists(spark, root, params: RiskParams = P) -> DataFrame:
+    """Every account as denied, allowed or normal; deny wins."""
     t = _tables(spark, root)
     return lists.split_by_lists(_log_accounts(t), lists.refresh_lists(t.blocklist))
 
 
 def listed_account_responses(spark, root, params: RiskParams = P) -> DataFrame:
+    """Fixed score rows for listed accounts, needing no logs."""
     return lists.listed_account_responses(lists.refresh_lists(_tables(spark, root).blocklist), DEVIATION_TYPE)
 
 
 def sorted_list_keys(spark, root, params: RiskParams = P) -> DataFrame:
+    """Keys of each list in code-point order with their position."""
     return lists.sorted_list_keys(lists.refresh_lists(_tables(spark, root).blocklist))
 
 
 def blocklist_entries(spark, root, params: RiskParams = P) -> DataFrame:
+    """List rows with key, platform and parsed payload, and the total."""
     return lists.blocklist_entries(_tables(spark, root).blocklist)
 
 
 def list_conflicts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Keys on both lists of one type; deny is the outcome."""
     return lists.list_conflicts(lists.refresh_lists(_tables(spark, root).blocklist))
 
 
@@ -259,16 +294,19 @@ def write_list_snapshot(df: DataFrame, root: str, name: str) -> DataFrame:
 # ------------------------------------------------------------------ statistics and model
 
 def population_stats(spark, root, params: RiskParams = P) -> DataFrame:
+    """Mean, exact median and sample std of each feature over the training matrix."""
     matrix = checkpointed(training.training_matrix(_tables(spark, root), params))
     return stats_of(matrix).drop("n")
 
 
 def approx_population_stats(spark, root, params: RiskParams = P) -> DataFrame:
+    """Population statistics with an approximate median, for very large populations."""
     matrix = checkpointed(training.training_matrix(_tables(spark, root), params))
     return stats_of(matrix, exact_median=False).drop("n")
 
 
 def zscore_component(spark, root, params: RiskParams = P) -> DataFrame:
+    """Weighted z-score part of the risk score for every account of the scoring window."""
     t = _tables(spark, root)
     stats = _training_stats(t, params)
     return _score_matrix(t, params).select("uid", rounded(zscore_expr(stats, params.top_n)).alias("zscore_component"))
@@ -280,22 +318,26 @@ def _deviation_rows(spark, root, params):
 
 
 def feature_deviations(spark, root, params: RiskParams = P) -> DataFrame:
+    """Every feature's deviation from the training population, one row per account and feature."""
     from riskweave.operators.explain import feature_deviations_long
     matrix, stats = _deviation_rows(spark, root, params)
     return feature_deviations_long(matrix, stats)
 
 
 def top_deviations(spark, root, params: RiskParams = P) -> DataFrame:
+    """The five most deviating features of each account in the scoring window."""
     matrix, stats = _deviation_rows(spark, root, params)
     return matrix.select("uid", top_devs(stats, params.top_n).alias("top_anomalous_features"))
 
 
 def fraud_type_ranking(spark, root, params: RiskParams = P) -> DataFrame:
+    """Suspected fraud types of each account, ranked by how often its top deviations suggest them."""
     matrix, stats = _deviation_rows(spark, root, params)
     return matrix.select("uid", rank_types(top_devs(stats, params.top_n)).alias("primary_risk_types"))
 
 
 def train_model(spark, root, params: RiskParams = P) -> DataFrame:
+    """Fit the model on the training window and store it as a new version; returns its statistics."""
     return training.train_model(_tables(spark, root), model_store(spark, root, params) + "-train", params)
 
 
@@ -310,6 +352,7 @@ def incremental_train(spark, root, params: RiskParams = P, store: str | None = N
 
 
 def nightly_retrain(spark, root, params: RiskParams = P) -> DataFrame:
+    """The scheduled refit for ``as_of``: one version per run time, nothing written on an empty window."""
     return training.nightly_retrain(_tables(spark, root), model_store(spark, root, params) + "-nightly", params)
 
 
@@ -321,6 +364,7 @@ def fit_isolation_forest(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def contamination_offset(spark, root, params: RiskParams = P) -> DataFrame:
+    """The stored model's training-score threshold below which the contamination share of accounts falls."""
     m = ensure_model(spark, root, params).manifest
     return spark.createDataFrame(
         [(m["version"], float(m["contamination"]), float(m["offset"]), float(m["score_min"]),
@@ -330,11 +374,13 @@ def contamination_offset(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def isolation_scores(spark, root, params: RiskParams = P) -> DataFrame:
+    """Calibrated forest score in [0, 1] for every account of the scoring window."""
     model = ensure_model(spark, root, params)
     return scoring.isolation_scores(_score_matrix(_tables(spark, root), params), model).select("uid", "if_score")
 
 
 def predict_accounts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Forest score, z-score component, blended risk score and label for the scoring window."""
     model = ensure_model(spark, root, params)
     return scoring.predict_accounts(_score_matrix(_tables(spark, root), params), model, params)
 
@@ -383,42 +429,51 @@ def model_store_roundtrip(spark, root, params: RiskParams = P) -> DataFrame:
 # ------------------------------------------------------------------ scoring runs and reports
 
 def score_accounts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Scores, list overrides and explanations for the scoring window plus every listed uid."""
     model = ensure_model(spark, root, params)
     return scoring.score_accounts(_tables(spark, root), model, params)
 
 
 def trace_accounts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Model scores and explanations without list overrides, with both list flags."""
     model = ensure_model(spark, root, params)
     return scoring.trace_accounts(_tables(spark, root), model, params)
 
 
 def risk_summary_text(spark, root, params: RiskParams = P) -> DataFrame:
+    """The readable summary of every traced account."""
     return trace_accounts(spark, root, params).select("uid", "risk_label", "summary")
 
 
 def batch_risk_summary(spark, root, params: RiskParams = P) -> DataFrame:
+    """Account count in total and by label for one scoring run."""
     return scoring.batch_risk_summary(score_accounts(spark, root, params))
 
 
 def device_risk_rollup(spark, root, params: RiskParams = P) -> DataFrame:
+    """Per device seen in the lookup window: its accounts and their current labels, unless listed."""
     model = ensure_model(spark, root, params)
     return scoring.device_risk_rollup(_tables(spark, root), model, params)
 
 
 def ip_risk_rollup(spark, root, params: RiskParams = P) -> DataFrame:
+    """Per IPv4 address seen in the lookup window: its accounts and their current labels, unless listed."""
     model = ensure_model(spark, root, params)
     return scoring.ip_risk_rollup(_tables(spark, root), model, params)
 
 
 def cohort_risk_summary(spark, root, params: RiskParams = P) -> DataFrame:
+    """Label counts of the scoring run by each account's first registration day."""
     return scoring.cohort_risk_summary(_tables(spark, root), score_accounts(spark, root, params))
 
 
 def feature_drift_report(spark, root, params: RiskParams = P) -> DataFrame:
+    """Training-window statistics beside scoring-window statistics, per feature."""
     return scoring.feature_drift_report(_tables(spark, root), params)
 
 
 def daily_risk_backfill(spark, root, params: RiskParams = P, days: int = 3) -> DataFrame:
+    """Daily scores over the last ``days`` days, each day with its own refit."""
     first = params.as_of - timedelta(days=days - 1)
     store = model_store(spark, root, params) + "-backfill"
     return scoring.daily_risk_backfill(_tables(spark, root), store, first, params.as_of, params)
@@ -432,24 +487,28 @@ def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 def streaming_log_ingest(spark, root, params: RiskParams = P) -> DataFrame:
+    """Stream arriving login files into a table partitioned by event date, exactly once."""
     from riskweave.streaming import jobs as stream
     target, ckpt = _stream_dirs(spark, root, "login_ingest")
     return stream.ingest_logins(spark, f"{root}/login_log.parquet", target, ckpt)
 
 
 def streaming_device_account_counts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Running distinct accounts per device over every login streamed in."""
     from riskweave.streaming import jobs as stream
     target, ckpt = _stream_dirs(spark, root, "device_accounts")
     return stream.device_account_counts(spark, f"{root}/login_log.parquet", target, ckpt)
 
 
 def streaming_payment_totals(spark, root, params: RiskParams = P) -> DataFrame:
+    """Running order and payment totals per account over every payment streamed in."""
     from riskweave.streaming import jobs as stream
     target, ckpt = _stream_dirs(spark, root, "payment_totals")
     return stream.payment_totals(spark, f"{root}/payment_log.parquet", target, ckpt)
 
 
 def streaming_list_refresh(spark, root, params: RiskParams = P) -> DataFrame:
+    """Allow/deny keys kept current as list rows stream in."""
     from riskweave.streaming import jobs as stream
     target, ckpt = _stream_dirs(spark, root, "list_keys")
     return stream.list_keys(spark, f"{root}/blocklist.parquet", target, ckpt)
