@@ -35,8 +35,9 @@ RESPONSE_COLUMNS = ["uid", "risk_score", "risk_label", "if_score", "zscore_compo
                     "is_blacklisted", "primary_risk_types", "top_anomalous_features", "summary"]
 
 
-def scoring_matrix(tables: LogTables, params: RiskParams, exclude: DataFrame | None = None) -> DataFrame:
-    return feature_matrix(tables, params.as_of, params.score_days, params.platforms, exclude=exclude)
+def scoring_matrix(tables: LogTables, params: RiskParams, exclude: DataFrame | None = None,
+                   cohort: DataFrame | None = None) -> DataFrame:
+    return feature_matrix(tables, params.as_of, params.score_days, params.platforms, cohort=cohort, exclude=exclude)
 
 
 def scored(matrix: DataFrame, model: StoredModel, params: RiskParams = RiskParams(),
@@ -69,26 +70,31 @@ def _with_summary(df: DataFrame, text: SummaryText) -> DataFrame:
 
 
 def trace_accounts(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
-                   text: SummaryText = SummaryText()) -> DataFrame:
-    """Model score and explanation of every account in the scoring window, lists not applied."""
+                   text: SummaryText = SummaryText(), cohort: DataFrame | None = None) -> DataFrame:
+    """Model score and explanation of every account in the scoring window (or of a cohort), lists not applied."""
     lists = refresh_lists(tables.blocklist)
-    out = scored(scoring_matrix(tables, params), model, params, explain=True)
+    out = scored(scoring_matrix(tables, params, cohort=cohort), model, params, explain=True)
     out = with_flags(out, "uid", lists, "uid")
     return _with_summary(out, text).select(*RESPONSE_COLUMNS)
 
 
 def score_accounts(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
-                   text: SummaryText = SummaryText()) -> DataFrame:
+                   text: SummaryText = SummaryText(), cohort: DataFrame | None = None) -> DataFrame:
     """Scores of the scoring window's accounts plus every uid-list key, lists applied.
 
     Listed accounts are removed from the scans before features are built and
-    get fixed responses (deny wins); the rest are scored and explained.
+    get fixed responses (deny wins); the rest are scored and explained.  With
+    ``cohort`` (a ``uid`` column, as a batch request) only those accounts are
+    scored, listed ones included without logs; cross-account counts still
+    cover every account.
     """
     lists = refresh_lists(tables.blocklist)
     listed = key_flags(lists, "uid").select(F.col("key").alias("uid"))
-    normal = scored(scoring_matrix(tables, params, exclude=listed), model, params, explain=True)
+    normal = scored(scoring_matrix(tables, params, exclude=listed, cohort=cohort), model, params, explain=True)
     normal = normal.withColumns({"is_whitelisted": F.lit(False), "is_blacklisted": F.lit(False)})
     fixed = listed_account_responses(lists, DEVIATION_TYPE)
+    if cohort is not None:
+        fixed = fixed.join(cohort.select("uid").distinct(), "uid", "left_semi")
     cols = [c for c in RESPONSE_COLUMNS if c != "summary"]
     both = normal.select(*cols).unionByName(fixed.select(*cols))
     return _with_summary(both, text).select(*RESPONSE_COLUMNS)

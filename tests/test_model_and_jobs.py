@@ -120,3 +120,11 @@ def test_incremental_window_starts_at_latest_training(spark, tables, scratch_mod
     since = training.training_matrix(tables, p, start=datetime(2025, 4, 25)).count()
     assert second.first()["sample_count"] == since
     assert list_versions(spark, store).count() == 2
+
+
+def test_cohort_scoring_equals_restricted_run(spark, tables, model):
+    full = {r["uid"]: r for r in scoring.score_accounts(tables, model).collect()}
+    some = sorted(full)[::4]
+    cohort = spark.createDataFrame([(u,) for u in some] + [("no-such-account",)], "uid string")
+    got = {r["uid"]: r for r in scoring.score_accounts(tables, model, cohort=cohort).collect()}
+    assert got == {u: full[u] for u in some}
