@@ -109,8 +109,15 @@ def batch_risk_summary(scores: DataFrame) -> DataFrame:
 
 
 def _rollup(pairs: DataFrame, key: str, labels: DataFrame, lists: DataFrame, entry_type: str,
-            out_key: str) -> DataFrame:
-    """Per key: distinct accounts and their label counts; a listed key gets its flag and zeros."""
+            out_key: str, keys: DataFrame | None = None) -> DataFrame:
+    """Per key: distinct accounts and their label counts; a listed key gets its flag and zeros.
+
+    With ``keys`` (a one-column DataFrame of requested keys) the result has one
+    row per requested key, unseen keys with zero counts.
+    """
+    if keys is not None:
+        requested = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+        pairs = pairs.join(requested, key, "left_semi")
     joined = pairs.join(labels, "uid", "left")
     lab = F.col("risk_label")
     counts = joined.groupBy(key).agg(
@@ -118,6 +125,9 @@ def _rollup(pairs: DataFrame, key: str, labels: DataFrame, lists: DataFrame, ent
         F.count_if(lab == "high").cast("bigint").alias("high_risk_count"),
         F.count_if(lab == "medium").cast("bigint").alias("medium_risk_count"),
         F.count_if(lab == "low").cast("bigint").alias("low_risk_count"))
+    if keys is not None:
+        counts = requested.join(counts, key, "left").fillna(
+            0, ["associated_uids", "high_risk_count", "medium_risk_count", "low_risk_count"])
     flagged = with_flags(counts, key, lists, entry_type)
     deny, allow = F.col("is_blacklisted"), F.col("is_whitelisted")
     listed = deny | allow
@@ -135,20 +145,22 @@ def _current_labels(tables: LogTables, model: StoredModel, params: RiskParams) -
 
 
 def device_risk_rollup(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
-                       labels: DataFrame | None = None) -> DataFrame:
+                       labels: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """Accounts and current labels per device; ``keys`` restricts it to requested fingerprints."""
     rows = device_rows(tables, params.as_of, params.lookup_days, params.platforms, columns=["device_fp"])
     pairs = rows.select("device_fp", "uid").distinct()
     labels = labels if labels is not None else _current_labels(tables, model, params)
-    return _rollup(pairs, "device_fp", labels, refresh_lists(tables.blocklist), "device", "device_fp")
+    return _rollup(pairs, "device_fp", labels, refresh_lists(tables.blocklist), "device", "device_fp", keys)
 
 
 def ip_risk_rollup(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
-                   labels: DataFrame | None = None) -> DataFrame:
+                   labels: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """Accounts and current labels per IPv4 address; ``keys`` restricts it to requested addresses."""
     rows = device_rows(tables, params.as_of, params.lookup_days, params.platforms, columns=["ipv4"])
     rows = rows.where(F.col("ipv4").isNotNull() & (F.col("ipv4") != ""))
     pairs = rows.select("ipv4", "uid").distinct()
     labels = labels if labels is not None else _current_labels(tables, model, params)
-    return _rollup(pairs, "ipv4", labels, refresh_lists(tables.blocklist), "ip", "ip")
+    return _rollup(pairs, "ipv4", labels, refresh_lists(tables.blocklist), "ip", "ip", keys)
 
 
 def cohort_risk_summary(tables: LogTables, scores: DataFrame) -> DataFrame:

@@ -128,3 +128,13 @@ def test_cohort_scoring_equals_restricted_run(spark, tables, model):
     cohort = spark.createDataFrame([(u,) for u in some] + [("no-such-account",)], "uid string")
     got = {r["uid"]: r for r in scoring.score_accounts(tables, model, cohort=cohort).collect()}
     assert got == {u: full[u] for u in some}
+
+
+def test_rollup_for_requested_keys(spark, tables, model):
+    full = {r["device_fp"]: r for r in scoring.device_risk_rollup(tables, model).collect()}
+    some = sorted(full)[:5]
+    keys = spark.createDataFrame([(k,) for k in some] + [("unseen-device",)], "device_fp string")
+    got = {r["device_fp"]: r for r in scoring.device_risk_rollup(tables, model, keys=keys).collect()}
+    assert {k: got[k] for k in some} == {k: full[k] for k in some}
+    unseen = got["unseen-device"]
+    assert unseen["associated_uids"] == 0 and unseen["high_risk_count"] == 0
