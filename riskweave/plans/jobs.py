@@ -515,14 +515,13 @@ def streaming_list_refresh(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def streaming_account_scoring(spark, root, params: RiskParams = P) -> DataFrame:
-    """Rescore, per micro-batch of logins, the accounts it touches with the stored model."""
+    """Rescore, per micro-batch of logins, the accounts it touches: stored model, lists, explanations."""
     from riskweave.streaming import jobs as stream
     model = ensure_model(spark, root, params)
     tables = _tables(spark, root)
 
     def score(t: LogTables, cohort: DataFrame) -> DataFrame:
-        matrix = feats.feature_matrix(t, params.as_of, params.score_days, params.platforms, cohort=cohort)
-        return scoring.predict_accounts(matrix, model, params)
+        return scoring.score_accounts(t, model, params, cohort=cohort)
 
     target, ckpt = _stream_dirs(spark, root, "account_scores")
     return stream.rescore_touched_accounts(spark, f"{root}/login_log.parquet", tables, target, ckpt, score)

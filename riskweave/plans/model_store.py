@@ -26,8 +26,8 @@ from riskweave.catalog import FEATURE_NAMES
 from riskweave.operators.scoring import FeatureStats
 from riskweave.session import new_attempt
 
-# Changes whenever the stored layout or the forest's construction changes.
-MODEL_FORMAT = "forest-v2"
+# Changes whenever the stored layout, the forest's construction or a stored job output changes.
+MODEL_FORMAT = "forest-v3"
 
 MANIFEST_SCHEMA = (
     "version string, trained_at timestamp_ntz, created_at timestamp_ntz, window_start timestamp_ntz, "
