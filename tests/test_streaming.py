@@ -39,3 +39,23 @@ def test_list_keys_match_batch(spark, data_dir, scratch):
     got = stream.list_keys(spark, f"{data_dir}/sf0.001/blocklist.parquet", f"{scratch}/k", f"{scratch}/ck3")
     want = refresh_lists(LogTables.from_dir(spark, f"{data_dir}/sf0.001").blocklist)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_rescoring_keeps_the_latest_score_per_account(spark, data_dir, scratch):
+    from riskweave.config import RiskParams
+    from riskweave.plans import scoring, training
+    from riskweave.plans.model_store import load_model
+    folder = _split_files(spark, data_dir, scratch, "login_log", parts=2)
+    t = LogTables.from_dir(spark, f"{data_dir}/sf0.001")
+    p = RiskParams(n_trees=10)
+    training.train_model(t, f"{scratch}/models", p)
+    model = load_model(spark, f"{scratch}/models")
+
+    def score(tables, cohort):
+        return scoring.score_accounts(tables, model, p, cohort=cohort)
+
+    got = stream.rescore_touched_accounts(spark, folder, t, f"{scratch}/scores", f"{scratch}/ck4", score)
+    touched = spark.read.parquet(folder).where(F.col("uid").isNotNull()).select("uid").distinct()
+    want = scoring.score_accounts(t, model, p, cohort=touched)
+    cols = ["uid", "risk_score", "risk_label", "is_whitelisted", "is_blacklisted"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
