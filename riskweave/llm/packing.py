@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -108,6 +109,12 @@ class WordTokenizer:
             yield from (ids[a:b] for a, b in zip(at[:-1], at[1:]))
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that they share the known words."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,
                      piece_tokens: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with ``keep_ids``, ``token_ids``.
@@ -121,7 +128,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids binary" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for rows in batches:
             found = []
             for row, ids in enumerate(tokenizer.ids(rows["text"])):
