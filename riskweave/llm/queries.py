@@ -7,8 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import exact_dedup, mixing, packing, simhash, toxicity
+from riskweave.llm import exact_dedup, language, mixing, packing, pii, secrets, simhash, topk, toxicity, url_filter
 from riskweave.llm.common import text_fold
+from riskweave.llm.spans import as_text, in_order
+from riskweave.llm.url_filter import Rule
+
+URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +51,40 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", (fold == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
                          "t.sentences")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product with every twentieth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", topk.whole_components(F.col("embedding")).alias("v"))
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs, fold = table(spark, folder, "documents"), text_fold("doc_id", 4)
+    model = language.train(docs.where(fold != 2))
+    found = docs.select("doc_id", (fold == 2).alias("held_out"), language.language(F.col("text"), model).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page, by its URL."""
+    return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def _span_report(found: DataFrame, kinds: list[str], counted: list[str]) -> DataFrame:
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, counted), F.sha2(as_text(F.col("base")), 256).alias("base_sha256"),
+                        as_text(in_order(F.concat("base", "added"), kinds)).alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds email and IP addresses, card and phone numbers."""
+    docs = table(spark, folder, "documents")
+    return _span_report(pii.personal_data(docs, pii.train(docs)), pii.KINDS, pii.KINDS)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other random tokens."""
+    docs = table(spark, folder, "documents")
+    return _span_report(secrets.secrets(docs, secrets.thresholds(docs)), secrets.KINDS, ["assign", "access", "hex"])
