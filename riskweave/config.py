@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import hashlib
+from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
 
 DEFAULT_AS_OF = datetime(2025, 5, 1, 0, 0, 0)
@@ -34,5 +35,11 @@ class RiskParams:
     top_n: int = 5
     extra: dict = field(default_factory=dict, compare=False)
 
+    @property
+    def result_key(self) -> str:
+        """Short name for all parameters but ``as_of``, so that stored results of other parameters are not taken."""
+        values = [(f.name, getattr(self, f.name)) for f in fields(self) if f.name not in ("as_of", "extra")]
+        return hashlib.sha1(repr(values).encode()).hexdigest()[:10]
+
     def with_(self, **changes) -> "RiskParams":
         return replace(self, **changes)

@@ -67,27 +67,6 @@ def max_depth_for(psi: int) -> int:
     return max(1, int(math.ceil(math.log2(max(psi, 2)))))
 
 
-def uniform_hash(seed: int, col: str = "uid"):
-    """A uniform value in [0, 1) from ``xxhash64(seed, col)``."""
-    h = F.xxhash64(F.lit(seed), F.col(col))
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-
-
-def sample_pool(matrix: DataFrame, n: int, pool_size: int, seed: int,
-                features: list[str] = FEATURE_NAMES) -> DataFrame:
-    """The ``pool_size`` accounts with the lowest ``uniform_hash`` (all of them when n is smaller)."""
-    cols = ["uid", *features]
-    if n <= pool_size:
-        return matrix.select(*cols)
-    keyed = matrix.select(*cols, uniform_hash(seed).alias("_u"))
-    # Keep about pool_size + 6 sigma rows before the exact top-k, so the top-k merges a bounded set.
-    frac = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 100.0) / n)
-    candidates = keyed.where(F.col("_u") < F.lit(frac))
-    if candidates.count() < pool_size:
-        candidates = keyed
-    return candidates.orderBy("_u", "uid").limit(pool_size).select(*cols)
-
-
 def _grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
     """Nodes of one isolation tree in heap numbering (children of i are 2i+1 and 2i+2).
 
@@ -134,31 +113,34 @@ def _grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return out
 
 
-def fit_trees(pool: DataFrame, n_trees: int, psi: int, seed: int,
+def tree_samples(matrix: DataFrame, n: int, n_trees: int, psi: int, seed: int,
+                 features: list[str] = FEATURE_NAMES) -> DataFrame:
+    """(tree_id, draw, uid, features): for each tree, the accounts it may sample, from all ``n`` of ``matrix``.
+
+    A tree takes the ``psi`` accounts with the lowest hash of (seed, tree, uid).
+    Only hashes below a bound are kept, which leaves each tree a few hundred
+    rows; that fewer than ``psi`` are left has a chance below 1e-10.
+    """
+    bound = min(1.0, (psi + 7.0 * math.sqrt(psi) + 50.0) / max(n, 1))
+    draw = lambda tree: F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, "uid"), 11) / F.lit(float(1 << 53))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.struct(t.alias("tree_id"), draw(t).alias("draw")))
+    taken = matrix.withColumn("t", F.explode(F.filter(draws, lambda d: d["draw"] < bound)))
+    return taken.select("t.tree_id", "t.draw", "uid", *features)
+
+
+def fit_trees(matrix: DataFrame, n: int, n_trees: int, psi: int, seed: int,
               features: list[str] = FEATURE_NAMES) -> DataFrame:
-    """Grow ``n_trees`` trees on samples of the pool; returns the node table."""
-    spark = pool.sparkSession
-    # The pool is bounded by n_trees * max_samples rows (see sample_pool), so it
-    # is gathered once, ordered by uid for a deterministic layout, and broadcast.
-    pdf = pool.toPandas().sort_values("uid", kind="mergesort")
-    X = pdf[features].to_numpy(dtype=float)
-    shared = spark.sparkContext.broadcast(X)
+    """Grow ``n_trees`` trees, each on its own sample of the whole matrix; returns the node table."""
     depth_limit = max_depth_for(psi)
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        data = shared.value
-        for b in batches:
-            out = []
-            for tree in b["id"].tolist():
-                rng = np.random.default_rng([seed, int(tree)])
-                take = rng.choice(data.shape[0], size=psi, replace=False)
-                for row in _grow_tree(data[take], rng, depth_limit):
-                    out.append((int(tree), *row))
-            yield pd.DataFrame(out, columns=[f.name for f in NODE_SCHEMA.fields]).astype(
-                {"tree_id": "int32", "node_id": "int32", "feature": "int32", "size": "int32", "depth": "int32"})
-
-    parts = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
-    return spark.range(0, n_trees, 1, parts).mapInPandas(build, NODE_SCHEMA)
+    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        tree = int(key[0])
+        sample = rows.sort_values(["draw", "uid"], kind="mergesort")[features].head(psi).to_numpy(dtype=float)
+        nodes = _grow_tree(sample, np.random.default_rng([seed, tree]), depth_limit)
+        return pd.DataFrame([(tree, *node) for node in nodes], columns=[f.name for f in NODE_SCHEMA.fields]).astype(
+            {"tree_id": "int32", "node_id": "int32", "feature": "int32", "size": "int32", "depth": "int32"})
+
+    return tree_samples(matrix, n, n_trees, psi, seed, features).groupBy("tree_id").applyInPandas(build, NODE_SCHEMA)
 
 
 @dataclass

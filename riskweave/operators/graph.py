@@ -9,11 +9,11 @@ carries brands, models, roles and servers for the per-account distinct counts).
 Skew: the all-blank device fingerprint and shared NAT addresses are hot keys.
 Distinct accounts per key are counted as a de-duplication on
 ``(uid, kind, key)`` followed by a partially aggregated count per key, which
-spreads a hot key's accounts over all tasks instead of one; the edge-to-count
-join relies on adaptive execution's skew-join splitting of the edge side (the
-count side has one row per key), and the hottest keys are split off and
-broadcast (:func:`link_counts`).  Edges are joined to *counts*, never to
-other edges, so the work stays linear in the edge count.
+spreads a hot key's accounts over all tasks instead of one.  The join of edges
+to counts spreads every key over a fixed number of partitions (adaptive
+execution cannot split it, since the counts come from an aggregate).  Edges are
+joined to *counts*, never to other edges, so the work stays linear in the edge
+count.
 """
 
 from __future__ import annotations
@@ -150,53 +150,39 @@ def uids_by_ip(tables: LogTables, keys: Sequence[str] | DataFrame, as_of: dateti
     return _restrict(rows, keys, "ipv4").select("ipv4", "uid").distinct()
 
 
-HOT_KEY_ACCOUNTS = 10_000
-MAX_HOT_KEYS = 10_000
+# Every key's rows are spread over this many join partitions, hot or not.
+SALTS = 16
 
 
-def link_counts(edges: DataFrame, counts: DataFrame, hot_accounts: int = HOT_KEY_ACCOUNTS,
-                max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Edges with their key's account count, hot keys split off before the shuffle.
+def _on_key(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``df`` joined to ``keys`` (one row per kind and key), with every key spread over :data:`SALTS` partitions."""
+    left = df.withColumn("salt", F.pmod(F.hash("uid"), F.lit(SALTS)))
+    right = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return left.join(right, ["kind", "key", "salt"], how).drop("salt")
 
-    The keys with the most accounts (at least ``hot_accounts``, at most
-    ``max_hot_keys`` of them, so the table has a proven size bound) are
-    broadcast and joined to their edges where the edges are; only the other
-    edges are shuffled by key to meet their counts.  Every edge is joined
-    exactly once either way.
-    """
-    keys = ["kind", "key"]
-    hot = (counts.where(F.col("account_count") >= hot_accounts)
-           .orderBy(F.col("account_count").desc(), "kind", "key").limit(max_hot_keys)
-           .select(*keys, F.col("account_count").alias("hot_count")))
-    # One broadcast left join marks hot edges; the edge side keeps its plan, so
-    # its scan and shuffle are shared with the count branch.
-    marked = edges.join(F.broadcast(hot), keys, "left")
-    hot_edges = marked.where(F.col("hot_count").isNotNull()).withColumnRenamed("hot_count", "account_count")
-    other = marked.where(F.col("hot_count").isNull()).drop("hot_count").join(counts, keys, "left")
-    return hot_edges.unionByName(other)
-
-
-def edge_summary(edges: DataFrame, cohort: Cohort = None, hot_accounts: int = HOT_KEY_ACCOUNTS) -> DataFrame:
+
+def edge_summary(edges: DataFrame, cohort: Cohort = None) -> DataFrame:
     """Per account: distinct on-platform counts per kind and the two cross-account maxima.
 
-    Counts per device or address cover every account on the key (for a cohort
-    only its own edges are linked).  ``has_cross`` marks accounts with a
-    qualifying device or address edge.  ``edges`` is consumed in the same form
-    by every branch, so its scan and shuffle run once and are reused.
+    The distinct counts need no join.  Device and address edges are joined to the
+    keys that more than one account uses; on any other key the account is alone.
+    Counts cover every account on the key; for a cohort, only keys that it
+    touches are counted.  ``has_cross`` marks accounts with a qualifying device
+    or address edge.
     """
-    counts = edges.groupBy("kind", "key").agg(
-        F.count_if(F.col("on_platform") & (_countable(DEVICE) | _countable(IP))).alias("account_count"))
-    mine = edges if cohort is None else apply_cohort(edges, cohort)
-    linked = link_counts(mine, counts, hot_accounts)
-    n = F.greatest(F.coalesce(F.col("account_count"), F.lit(0)), F.lit(1))
     kind, on = F.col("kind"), F.col("on_platform")
     crossable = (F.col("uid") != "") & ((kind == DEVICE) | ((kind == IP) & (F.col("key") != "")))
-    distinct = [F.count_if((kind == k) & on).alias(f"n_{k}") for k in (DEVICE, IP, BRAND, MODEL, ROLE, SERVER)]
-    return linked.groupBy("uid").agg(
-        *distinct,
-        F.max(F.when(crossable & (kind == DEVICE), n)).alias("apd"),
-        F.max(F.when(crossable & (kind == IP), n)).alias("api"),
+    mine = edges if cohort is None else apply_cohort(edges, cohort)
+    own = mine.groupBy("uid").agg(
+        *[F.count_if((kind == k) & on).alias(f"n_{k}") for k in (DEVICE, IP, BRAND, MODEL, ROLE, SERVER)],
         F.max(crossable).alias("has_cross"))
+    crossing = mine.where(crossable).select("uid", "kind", "key")
+    counted = edges if cohort is None else _on_key(edges, crossing.select("kind", "key").distinct(), "left_semi")
+    shared = key_account_counts(counted).where(F.col("account_count") > 1)
+    most = _on_key(crossing, shared, "inner").groupBy("uid").agg(
+        F.max(F.when(kind == DEVICE, F.col("account_count"))).alias("apd"),
+        F.max(F.when(kind == IP, F.col("account_count"))).alias("api"))
+    return own.join(most, "uid", "left")
 
 
 def cross_columns() -> list:

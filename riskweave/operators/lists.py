@@ -28,13 +28,13 @@ _PAYLOAD = T.MapType(T.StringType(), T.StringType())
 def parse_payload(value: str | Column = "value") -> Column:
     """The JSON object as a map of member to text; null for bad JSON or a non-object.
 
-    Numbers keep their JSON text and nested values their compact JSON.  A value
-    with text after the closing brace is not an object and is rejected too.
+    Numbers keep their JSON text and nested values their compact JSON.  The value
+    is read as the only element of an array, so anything around the object makes
+    the JSON invalid; names and texts must be in double quotes.
     """
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(v, _PAYLOAD)
-    whole = F.rtrim(strip_ws(v)).endswith("}")
-    return F.when(whole, parsed)
+    parsed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(_PAYLOAD), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def _member(m: Column, name: str) -> Column:

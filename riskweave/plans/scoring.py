@@ -197,14 +197,15 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
                         params: RiskParams = RiskParams()) -> DataFrame:
     """Risk scores per day: each day's model fits its own 30 days and scores its own 2 days.
 
-    Each finished day is written once to ``<store>/backfill/<day>/<attempt>``;
+    Each finished day is written once to
+    ``<store>/backfill/<parameters>/<day>/<attempt>``;
     a stopped backfill resumes at the first day without a complete attempt.
     """
     from riskweave.plans.model_store import load_model
     from riskweave.plans.training import train_model
 
     spark = tables.spark
-    out_root = f"{store.rstrip('/')}/backfill"
+    out_root = f"{store.rstrip('/')}/backfill/{params.result_key}"
     parts = []
     day = first_day
     while day <= last_day:
@@ -212,7 +213,7 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
         base = f"{out_root}/{day:%Y-%m-%d}"
         done = latest_complete(spark, base)
         if done is None:
-            version = f"backfill-{day:%Y%m%d_%H%M%S}"
+            version = f"backfill-{day:%Y%m%d_%H%M%S}-{params.result_key}"
             try:
                 model = load_model(spark, store, version)
             except LookupError:

@@ -1,7 +1,7 @@
 """Training jobs: training matrix, fit, store; incremental and nightly refits.
 
 The training matrix is checkpointed to the session's checkpoint folder before
-fitting, because the fit reads it several times (statistics passes, the pool
+fitting, because the fit reads it several times (statistics passes, the trees' samples
 draw, calibration); a checkpoint also survives lost executors, unlike a cache.
 """
 
@@ -17,7 +17,7 @@ from riskweave.session import checkpointed
 from riskweave.catalog import FEATURE_NAMES
 from riskweave.config import RiskParams
 from riskweave.operators.features import feature_matrix
-from riskweave.operators.forest import NODE_SCHEMA, anomaly_scores, fit_trees, sample_pool
+from riskweave.operators.forest import NODE_SCHEMA, anomaly_scores, fit_trees
 from riskweave.operators.lists import refresh_lists
 from riskweave.operators.stats import population_stats
 from riskweave.plans.model_store import has_version, list_versions, load_model, save_model
@@ -48,8 +48,7 @@ def fit(matrix: DataFrame, params: RiskParams = RiskParams()):
     stats = population_stats(matrix)
     n = int(stats.first()["n"])
     psi = min(params.max_samples, n)
-    pool = sample_pool(matrix, n, params.n_trees * psi, params.seed)
-    nodes = fit_trees(pool, params.n_trees, psi, params.seed).toPandas()
+    nodes = fit_trees(matrix, n, params.n_trees, psi, params.seed).toPandas()
     scores = anomaly_scores(matrix, nodes, psi)
     cal = scores.agg(F.min("s").alias("smin"), F.max("s").alias("smax"),
                      F.percentile_approx(-F.col("s"), params.contamination, 10_000).alias("offset")).first()
@@ -103,11 +102,11 @@ def nightly_retrain(tables: LogTables, store: str, params: RiskParams = RiskPara
     """Rolling refit on the 30 days before ``as_of``, one version per run time.
 
     An empty window returns no rows and writes nothing.  The version name is
-    derived from ``as_of``: a rerun after a stop rewrites the incomplete
+    derived from ``as_of`` and the other parameters: a rerun after a stop rewrites the incomplete
     version, and a rerun after success returns the stored statistics.
     """
     spark = tables.spark
-    version = f"nightly-{params.as_of:%Y%m%d_%H%M%S}"
+    version = f"nightly-{params.as_of:%Y%m%d_%H%M%S}-{params.result_key}"
     if has_version(spark, store, version):
         model = load_model(spark, store, version)
         s = model.stats

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators.forest import (
-    ForestArrays, anomaly_scores, average_path_length, fit_trees, max_depth_for, sample_pool,
+    ForestArrays, anomaly_scores, average_path_length, fit_trees, max_depth_for, tree_samples,
 )
 
 
@@ -42,8 +42,8 @@ def _data(spark, n=400, planted=0, seed=7):
 def test_same_forest_on_any_partitioning(spark):
     df = _data(spark)
     feats = ["a", "b", "c"]
-    one = fit_trees(sample_pool(df.coalesce(1), 400, 20 * 64, 3, feats), 20, 64, 3, feats).toPandas()
-    many = fit_trees(sample_pool(df.repartition(7), 400, 20 * 64, 3, feats), 20, 64, 3, feats).toPandas()
+    one = fit_trees(df.coalesce(1), 400, 20, 64, 3, feats).toPandas()
+    many = fit_trees(df.repartition(7), 400, 20, 64, 3, feats).toPandas()
     key = ["tree_id", "node_id"]
     pd.testing.assert_frame_equal(one.sort_values(key).reset_index(drop=True),
                                   many.sort_values(key).reset_index(drop=True))
@@ -53,14 +53,17 @@ def test_same_forest_on_any_partitioning(spark):
 def test_planted_outliers_rank_first(spark):
     feats = ["a", "b", "c"]
     train = _data(spark, n=500)
-    nodes = fit_trees(sample_pool(train, 500, 100 * 256, 42, feats), 100, 256, 42, feats).toPandas()
+    nodes = fit_trees(train, 500, 100, 256, 42, feats).toPandas()
     test = _data(spark, n=500, planted=5, seed=11)
     s = anomaly_scores(test, nodes, 256, feats).orderBy(F.col("s").desc()).limit(5).collect()
     assert {r["uid"] for r in s} == {f"u{i}" for i in range(5)}
 
 
-def test_pool_is_bounded_and_stable(spark):
-    df = _data(spark, n=3000)
-    a = {r["uid"] for r in sample_pool(df, 3000, 500, 1, ["a"]).collect()}
-    b = {r["uid"] for r in sample_pool(df.repartition(5), 3000, 500, 1, ["a"]).collect()}
-    assert len(a) == 500 and a == b
+def test_every_tree_samples_the_whole_matrix(spark):
+    df = spark.range(20_000).selectExpr("cast(id AS string) AS uid", "cast(id AS double) AS a")
+    drawn = tree_samples(df, 20_000, 50, 64, 1, ["a"]).toPandas()
+    sizes = drawn.groupby("tree_id").size()
+    assert len(sizes) == 50 and sizes.min() >= 64 and sizes.max() < 300
+    assert drawn["uid"].nunique() > 0.9 * 20_000 * (1 - (1 - sizes.mean() / 20_000) ** 50)
+    halves = drawn.groupby("tree_id")["a"].mean()
+    assert ((halves > 7_000) & (halves < 13_000)).all()

@@ -70,6 +70,12 @@ def test_entry_keys_mark_unusable_rows(table):
     assert by_value[('{"uid": "400"} trailing', "uid", "blacklist")] == (None, False)
 
 
+@pytest.mark.parametrize("value", ["{'uid':'1'}", '{"uid":"2"}}', '{"uid":"3"} {"x":1}', '{"uid":"4"},{"uid":"5"}', "", "null", '["a"]'])
+def test_invalid_json_is_unusable(spark, value):
+    row = spark.createDataFrame([(value, "uid", "blacklist", "")], "value string, type string, list_type string, platform string")
+    assert lists.list_entry_keys(row).first()["usable"] is False
+
+
 def test_deny_wins(spark, table):
     uids = spark.createDataFrame([("100",), ("200",), ("300",), ("999",)], "uid string")
     status = {r["uid"]: r["status"] for r in lists.split_by_lists(uids, lists.refresh_lists(table)).collect()}

@@ -89,6 +89,17 @@ def test_nightly_is_idempotent(spark, tables, scratch_module):
     assert list_versions(spark, store).count() == 1
 
 
+def test_stored_results_belong_to_their_parameters(spark, tables, scratch_module):
+    store = f"{scratch_module}/platforms"
+    day = RiskParams().as_of
+    for platforms in (None, ("ios_cn",)):
+        p = RiskParams(n_trees=5, platforms=platforms)
+        stats = training.nightly_retrain(tables, store, p).first()
+        assert stats["sample_count"] == training.training_matrix(tables, p).count()
+        scores = scoring.daily_risk_backfill(tables, store, day, day, p)
+        assert scores.count() == scoring.scoring_matrix(tables, p).count()
+
+
 def test_nightly_skips_empty_window(spark, tables, scratch_module):
     store = f"{scratch_module}/empty"
     out = training.nightly_retrain(tables, store, RiskParams(as_of=datetime(2020, 1, 1)))

@@ -114,11 +114,24 @@ def test_declared_schema_is_enforced(spark):
         LogTables.from_frames(spark, login_log=rows(spark, "login_log", [])).with_table("login_log", bad).login
 
 
-def test_hot_key_split_gives_the_same_features(spark, data_dir):
+def test_cross_account_maxima_match_plain_counts(spark, data_dir):
     from riskweave.operators.graph import edge_summary, key_edges
     from riskweave.sources.tables import LogTables
     t = LogTables.from_dir(spark, f"{data_dir}/sf0.01")
     edges = key_edges(t, AS_OF, 30, attributes=True, roles=True)
-    plain = sorted(tuple(r) for r in edge_summary(edges, hot_accounts=10**9).collect())
-    split = sorted(tuple(r) for r in edge_summary(edges, hot_accounts=5).collect())
-    assert plain == split
+    rows = edges.collect()
+    users = {}
+    for r in rows:
+        users.setdefault((r["kind"], r["key"]), set()).add(r["uid"])
+    want = {}
+    for r in rows:
+        if r["uid"] and r["kind"] in ("device", "ip") and (r["kind"], r["key"]) != ("ip", ""):
+            most = want.setdefault(r["uid"], {"device": 1, "ip": 1})
+            most[r["kind"]] = max(most[r["kind"]], len(users[r["kind"], r["key"]]))
+    summary = edge_summary(edges)
+    got = {r["uid"]: {"device": r["apd"] or 1, "ip": r["api"] or 1} for r in summary.where("has_cross").collect()}
+    assert got == want
+    cohort = sorted(want)[::50]
+    part = {r["uid"]: {"device": r["apd"] or 1, "ip": r["api"] or 1}
+            for r in edge_summary(edges, cohort).where("has_cross").collect()}
+    assert part == {u: want[u] for u in cohort}
