@@ -330,6 +330,15 @@ def top_deviations(spark, root, params: RiskParams = P) -> DataFrame:
     return matrix.select("uid", top_devs(stats, params.top_n).alias("top_anomalous_features"))
 
 
+def score_explanations_long(spark, root, params: RiskParams = P) -> DataFrame:
+    """The top deviations of every scored account that is on no uid list, one row per account and rank."""
+    matrix, stats = _deviation_rows(spark, root, params)
+    listed = lists.refresh_lists(_tables(spark, root).blocklist).where("type = 'uid'").select(F.col("key").alias("uid"))
+    ranked = matrix.join(listed, "uid", "left_anti").select("uid", F.posexplode(top_devs(stats, params.top_n)).alias("at", "d"))
+    return ranked.select("uid", (F.col("at") + 1).alias("rank"), "d.*").withColumn(
+        "suspected_fraud_types", F.array_join("suspected_fraud_types", ","))
+
+
 def fraud_type_ranking(spark, root, params: RiskParams = P) -> DataFrame:
     """Suspected fraud types of each account, ranked by how often its top deviations suggest them."""
     matrix, stats = _deviation_rows(spark, root, params)

@@ -95,9 +95,8 @@ def score_accounts(tables: LogTables, model: StoredModel, params: RiskParams = R
     fixed = listed_account_responses(lists, DEVIATION_TYPE)
     if cohort is not None:
         fixed = fixed.join(cohort.select("uid").distinct(), "uid", "left_semi")
-    cols = [c for c in RESPONSE_COLUMNS if c != "summary"]
-    both = normal.select(*cols).unionByName(fixed.select(*cols))
-    return _with_summary(both, text).select(*RESPONSE_COLUMNS)
+    fixed = fixed.withColumn("summary", F.lit(""))  # the list decides, so there is nothing to explain
+    return _with_summary(normal, text).select(*RESPONSE_COLUMNS).unionByName(fixed.select(*RESPONSE_COLUMNS))
 
 
 def batch_risk_summary(scores: DataFrame) -> DataFrame:
