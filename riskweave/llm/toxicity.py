@@ -84,7 +84,7 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
 
 
 def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_class: int = 4000, max_bytes: int = 20_000, seed: int = 42) -> ToxicityModel:
+          per_class: int = 2500, max_bytes: int = 20_000, seed: int = 42) -> ToxicityModel:
     """Fit on a bounded sample: about ``per_class`` labelled rows of each label, with texts of up to ``max_bytes``.
 
     Rows of ``labels`` without an id or a label are not used.
