@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.sources.scans import (
@@ -124,17 +124,21 @@ def accounts_per_ip(tables: LogTables, as_of: datetime | None, days: float | Non
 
 
 def approx_accounts_per_device(tables: LogTables, as_of: datetime | None, days: float | None = 30,
-                               platforms: Platforms = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per device: one shuffle of fixed-size sketches, no distinct pass."""
+                               platforms: Platforms = None, log2_cells: int = 14) -> DataFrame:
+    """HyperLogLog estimate per device, within about 1%: no distinct pass, and sketches that are small for few accounts."""
     rows = device_rows(tables, as_of, days, platforms, columns=["device_fp"])
-    return rows.groupBy("device_fp").agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("account_count"))
+    return rows.groupBy("device_fp").agg(_about_distinct("uid", log2_cells).alias("account_count"))
 
 
 def approx_accounts_per_ip(tables: LogTables, as_of: datetime | None, days: float | None = 30,
-                           platforms: Platforms = None, rsd: float = 0.01) -> DataFrame:
+                           platforms: Platforms = None, log2_cells: int = 14) -> DataFrame:
     rows = device_rows(tables, as_of, days, platforms, columns=["ipv4"])
     rows = rows.where(F.col("ipv4").isNotNull() & (F.col("ipv4") != ""))
-    return rows.groupBy("ipv4").agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("account_count"))
+    return rows.groupBy("ipv4").agg(_about_distinct("uid", log2_cells).alias("account_count"))
+
+
+def _about_distinct(col: str, log2_cells: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.encode(col, "UTF-8"), log2_cells))
 
 
 def uids_by_device(tables: LogTables, keys: Sequence[str] | DataFrame, as_of: datetime | None,

@@ -88,6 +88,18 @@ def with_flags(df: DataFrame, col: str, lists: DataFrame, entry_type: str) -> Da
     })
 
 
+def denied_rows(df: DataFrame, lists: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Rows of ``df`` that hit a deny key, with a flag ``<type>_denied`` for each of ``columns`` (column to entry type)."""
+    denied = lists.where(F.col("list_type") == DENY)
+    for column, entry_type in columns.items():
+        keys = denied.where(F.col("type") == entry_type).select(
+            F.col("key").alias(column), F.lit(True).alias(f"{entry_type}_denied"))
+        df = df.join(keys, column, "left").withColumn(
+            f"{entry_type}_denied", F.coalesce(f"{entry_type}_denied", F.lit(False)))
+    flags = [f"{t}_denied" for t in columns.values()]
+    return df.where(" OR ".join(flags)).select(*(c for c in df.columns if c not in columns and c not in flags), *columns, *flags)
+
+
 def split_by_lists(uids: DataFrame, lists: DataFrame) -> DataFrame:
     """``status`` per uid: denied (deny wins), allowed, or normal."""
     flagged = with_flags(uids.select("uid"), "uid", lists, "uid")

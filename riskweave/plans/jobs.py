@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from riskweave.catalog import FEATURE_NAMES
 from riskweave.config import RiskParams
-from riskweave.functions.columns import device_fingerprint, ipv4_of, ipv6_of
+from riskweave.functions.columns import device_fingerprint, ipv4_of, ipv6_of, lookup_fingerprint
 from riskweave.operators import features as feats
-from riskweave.operators import graph, lists
+from riskweave.operators import graph, lists, rings
 from riskweave.operators.explain import DEVIATION_TYPE, fraud_type_ranking as rank_types, top_deviations as top_devs
 from riskweave.operators.scoring import FeatureStats, rounded
 from riskweave.operators.scoring import zscore_component as zscore_expr
 from riskweave.operators.stats import population_stats as stats_of
-from riskweave.plans import scoring, training
+from riskweave.plans import reports, scoring, training
 from riskweave.plans.model_store import (
     MODEL_FORMAT, FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
 )
@@ -527,27 +527,55 @@ def streaming_account_scoring(spark, root, params: RiskParams = P) -> DataFrame:
     """Rescore, per micro-batch of logins, the accounts it touches: stored model, lists, explanations."""
     from riskweave.streaming import jobs as stream
     model = ensure_model(spark, root, params)
-    tables = _tables(spark, root)
 
-    def score(t: LogTables, cohort: DataFrame) -> DataFrame:
-        return scoring.score_accounts(t, model, params, cohort=cohort)
+    def score(cohort: DataFrame) -> DataFrame:
+        return scoring.score_accounts(_tables(spark, root), model, params, cohort=cohort)
 
     target, ckpt = _stream_dirs(spark, root, "account_scores")
-    return stream.rescore_touched_accounts(spark, f"{root}/login_log.parquet", tables, target, ckpt, score)
+    return stream.rescore_touched_accounts(spark, f"{root}/login_log.parquet", target, ckpt, score)
+
+
+def streaming_denied_logins(spark, root, params: RiskParams = P) -> DataFrame:
+    """Logins of denied accounts, devices or addresses as they stream in, by the lists of that moment."""
+    from riskweave.streaming import jobs as stream
+    target, ckpt = _stream_dirs(spark, root, "denied_logins")
+    return stream.denied_logins(spark, f"{root}/login_log.parquet", lambda: _tables(spark, root).blocklist, target, ckpt)
 
 
 # ------------------------------------------------------------------ added reports
 
+def account_rings(spark, root, params: RiskParams = P) -> DataFrame:
+    """Rings of accounts linked through shared hardware, and how many of their members are denied."""
+    return rings.account_rings(_tables(spark, root), params.as_of, params.train_days)
+
+
+def registration_bursts(spark, root, params: RiskParams = P) -> DataFrame:
+    """Per IPv4 address, the most accounts registered within any 24 hours, and when."""
+    return rings.registration_bursts(_tables(spark, root), params.as_of, params.train_days, params.platforms)
+
+
+def list_backtest(spark, root, params: RiskParams = P) -> DataFrame:
+    """Whether denied accounts score higher than others, with the lists not applied to the scores."""
+    keys = lists.refresh_lists(_tables(spark, root).blocklist)
+    return reports.list_backtest(trace_accounts(spark, root, params), keys)
+
+
+def retrain_score_shift(spark, root, params: RiskParams = P) -> DataFrame:
+    """Scores of the same accounts by yesterday's model and today's."""
+    old = ensure_model(spark, root, params.with_(as_of=params.as_of - timedelta(days=1)))
+    return reports.score_shift(_score_matrix(_tables(spark, root), params), old, ensure_model(spark, root, params), params)
+
+
+def activation_risk_screen(spark, root, params: RiskParams = P) -> DataFrame:
+    """List flags, linked accounts and their labels for every device and address that activated the game."""
+    t, model = _tables(spark, root), ensure_model(spark, root, params)
+    devices = t.activation.select(lookup_fingerprint().alias("device_fp")).distinct()
+    addresses = t.activation.select(ipv4_of("ip").alias("ipv4")).where("ipv4 <> ''").distinct()
+    return scoring.risk_screen(t, model, devices, addresses, params)
+
+
 def account_key_edges(spark, root, params: RiskParams = P) -> DataFrame:
     """The de-duplicated (uid, kind, key, on_platform) table behind distinct counts and the account graph."""
     return graph.key_edges(_tables(spark, root), params.as_of, params.train_days, params.platforms,
                            attributes=True, roles=True)
 
-
-def model_versions(spark, root, params: RiskParams = P) -> DataFrame:
-    """Stored model versions of this dataset's store with their manifests, newest first."""
-    from riskweave.plans.model_store import list_versions
-    ensure_model(spark, root, params)
-    return list_versions(spark, model_store(spark, root, params)).select(
-        "version", "trained_at", "window_start", "sample_count", "contamination", "offset", "score_min",
-        "score_max", "psi", "n_trees", "seed")

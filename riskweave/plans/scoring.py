@@ -139,27 +139,55 @@ def _rollup(pairs: DataFrame, key: str, labels: DataFrame, lists: DataFrame, ent
           for c in ["associated_uids", "high_risk_count", "medium_risk_count", "low_risk_count"]])
 
 
-def _current_labels(tables: LogTables, model: StoredModel, params: RiskParams) -> DataFrame:
-    return scored(scoring_matrix(tables, params), model, params).select("uid", "risk_label")
+def _current_labels(tables: LogTables, model: StoredModel, params: RiskParams, cohort: DataFrame | None = None) -> DataFrame:
+    return scored(scoring_matrix(tables, params, cohort=cohort), model, params).select("uid", "risk_label")
+
+
+def _key_accounts(tables: LogTables, params: RiskParams, key: str) -> DataFrame:
+    """Distinct accounts of every device (``device_fp``) or address (``ipv4``) in the lookup window."""
+    rows = device_rows(tables, params.as_of, params.lookup_days, params.platforms, columns=[key])
+    return rows.where(F.col(key) != "").select(key, "uid").distinct()
+
+
+def _accounts_to_score(pairs: DataFrame, key: str, keys: DataFrame, lists: DataFrame, entry_type: str) -> DataFrame:
+    """Accounts on those requested keys that no list decides."""
+    listed = key_flags(lists, entry_type).select(F.col("key").alias(key))
+    asked = keys.select(F.col(keys.columns[0]).alias(key)).join(listed, key, "left_anti")
+    return pairs.join(asked, key, "left_semi").select("uid").distinct()
+
+
+def _risk_rollup(tables: LogTables, model: StoredModel, params: RiskParams, key: str, entry_type: str, out_key: str,
+                 labels: DataFrame | None, keys: DataFrame | None) -> DataFrame:
+    pairs, lists = _key_accounts(tables, params, key), refresh_lists(tables.blocklist)
+    if labels is None:
+        cohort = None if keys is None else checkpointed(_accounts_to_score(pairs, key, keys, lists, entry_type))
+        labels = _current_labels(tables, model, params, cohort)
+    return _rollup(pairs, key, labels, lists, entry_type, out_key, keys)
 
 
 def device_risk_rollup(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
                        labels: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Accounts and current labels per device; ``keys`` restricts it to requested fingerprints."""
-    rows = device_rows(tables, params.as_of, params.lookup_days, params.platforms, columns=["device_fp"])
-    pairs = rows.select("device_fp", "uid").distinct()
-    labels = labels if labels is not None else _current_labels(tables, model, params)
-    return _rollup(pairs, "device_fp", labels, refresh_lists(tables.blocklist), "device", "device_fp", keys)
+    """Accounts and current labels per device; with ``keys``, of requested fingerprints, scoring only their accounts."""
+    return _risk_rollup(tables, model, params, "device_fp", "device", "device_fp", labels, keys)
 
 
 def ip_risk_rollup(tables: LogTables, model: StoredModel, params: RiskParams = RiskParams(),
                    labels: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Accounts and current labels per IPv4 address; ``keys`` restricts it to requested addresses."""
-    rows = device_rows(tables, params.as_of, params.lookup_days, params.platforms, columns=["ipv4"])
-    rows = rows.where(F.col("ipv4").isNotNull() & (F.col("ipv4") != ""))
-    pairs = rows.select("ipv4", "uid").distinct()
-    labels = labels if labels is not None else _current_labels(tables, model, params)
-    return _rollup(pairs, "ipv4", labels, refresh_lists(tables.blocklist), "ip", "ip", keys)
+    """Accounts and current labels per IPv4 address; with ``keys``, of requested addresses, scoring only their accounts."""
+    return _risk_rollup(tables, model, params, "ipv4", "ip", "ip", labels, keys)
+
+
+def risk_screen(tables: LogTables, model: StoredModel, devices: DataFrame, addresses: DataFrame,
+                params: RiskParams = RiskParams()) -> DataFrame:
+    """One row per requested device and address, as the two roll-ups have it; each account is scored once."""
+    lists = refresh_lists(tables.blocklist)
+    asked = {"device": ("device_fp", checkpointed(devices)), "ip": ("ipv4", checkpointed(addresses))}
+    to_score = [_accounts_to_score(_key_accounts(tables, params, key), key, keys, lists, kind)
+                for kind, (key, keys) in asked.items()]
+    labels = checkpointed(_current_labels(tables, model, params, checkpointed(to_score[0].union(to_score[1]).distinct())))
+    found = [_risk_rollup(tables, model, params, key, kind, "key", labels, keys).select(F.lit(kind).alias("key_type"), "*")
+             for kind, (key, keys) in asked.items()]
+    return found[0].union(found[1])
 
 
 def cohort_risk_summary(tables: LogTables, scores: DataFrame) -> DataFrame:

@@ -79,18 +79,18 @@ class LogTables:
 
     @classmethod
     def from_jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
-                  partitions: dict[str, tuple[str, int, int, int]] | None = None,
+                  partitions: dict[str, tuple[str, int | str, int | str, int]] | None = None,
                   fetch_size: int = 50_000) -> "LogTables":
-        """Tables read over JDBC, in parallel where ``partitions`` names a numeric column.
+        """Tables read over JDBC, in parallel where ``partitions`` names a numeric, date or time column.
 
         ``partitions`` maps a table to ``(column, lower, upper, num_partitions)``,
         so each task reads one range of that column; ``fetch_size`` rows are
-        fetched per round trip.
+        fetched per round trip.  Times are read without a zone, as declared.
         """
         frames = {}
         for name in ALL_TABLES:
             reader = spark.read.format("jdbc").option("url", url).option("dbtable", name).option(
-                "fetchsize", str(fetch_size))
+                "fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true")
             for k, v in properties.items():
                 reader = reader.option(k, v)
             if partitions and name in partitions:

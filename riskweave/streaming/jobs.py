@@ -9,6 +9,9 @@ with a processing-time trigger.
 Running results that must be exact over all time (distinct accounts per
 device, per-account totals) are kept in Spark's state store; for large state
 set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+A micro-batch writes only the keys that it changed, to
+``<target>/batch-<n>/<attempt>``; now and then the newest row of every key is
+merged into ``<target>/merged-<n>``, so that readers open few folders.
 """
 
 from __future__ import annotations
@@ -19,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweave.functions.columns import device_fingerprint
+from riskweave.functions.columns import device_fingerprint, ipv4_of
 from riskweave.operators import lists
-from riskweave.session import child_folders, complete_attempts, latest_complete, write_once
+from riskweave.session import checkpointed, child_folders, latest_complete, write_once
 from riskweave.sources.scans import ORDER_PLACED, PAYMENT_SUCCESS
 from riskweave.sources.schemas import TABLE_SCHEMAS
-from riskweave.sources.tables import LogTables
+
+MERGE_EVERY = 50  # micro-batches
 
 
 def _source_pattern(spark: SparkSession, path: str) -> str:
@@ -61,38 +65,63 @@ def ingest_logins(spark: SparkSession, source: str, target: str, checkpoint: str
     return spark.read.schema(schema).parquet(target)
 
 
-def _complete_to_table(agg: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Run a complete-mode aggregate; each micro-batch's full result is written once.
+def _finished(spark: SparkSession, target: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """Number and newest complete attempt of every folder ``<prefix><n>`` with ``n`` above ``after``.
+
+    A repeated micro-batch leaves several attempts; only the newest counts.
+    """
+    numbered = ((int(f.rsplit("-", 1)[1]), f) for f in child_folders(spark, target, prefix))
+    found = {n: latest_complete(spark, f) for n, f in numbered if n > after}
+    return {n: f for n, f in found.items() if f is not None}
+
+
+def newest_rows(spark: SparkSession, target: str, key: str, before: int | None = None) -> DataFrame | None:
+    """The newest row of every key, with its ``batch``; None if no micro-batch has finished.
 
-    Results go to ``<target>/epoch-<n>/<attempt>``; a replayed micro-batch
-    writes a new attempt with the same rows, and readers take the newest epoch.
+    ``before`` leaves out what was merged at that micro-batch or later.
     """
-    spark = agg.sparkSession
+    merges = [f for f in reversed(child_folders(spark, target, "merged-"))
+              if before is None or int(f.rsplit("-", 1)[1]) < before]
+    last, paths = next(((int(f.rsplit("-", 1)[1]), [done]) for f in merges if (done := latest_complete(spark, f))), (-1, []))
+    paths += _finished(spark, target, "batch-", last).values()
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths)
+    others = [c for c in rows.columns if c not in (key, "batch")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*others), "batch").alias("s"), F.max("batch").alias("batch"))
+    return newest.select(key, *(F.col("s")[c].alias(c) for c in others), "batch")
+
+
+def _keep_newest(stream: DataFrame, key: str, target: str, checkpoint: str, mode: str = "append",
+                 result: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame | None:
+    """Write ``result`` of every micro-batch, one row per changed key; return the newest row of every key."""
+    spark = stream.sparkSession
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        write_once(batch, f"{target}/epoch-{epoch:012d}")
+    def handle(batch: DataFrame, n: int) -> None:
+        write_once(result(batch).withColumn("batch", F.lit(n).cast("bigint")), f"{target}/batch-{n:012d}")
+        if n % MERGE_EVERY == MERGE_EVERY - 1:
+            write_once(newest_rows(spark, target, key, before=n), f"{target}/merged-{n:012d}")
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    _run(stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
-    for epoch in reversed(child_folders(spark, target, "epoch-")):
-        done = latest_complete(spark, epoch)
-        if done is not None:
-            return spark.read.schema(agg.schema).parquet(done)
-    return spark.createDataFrame([], agg.schema)
+    newest = newest_rows(spark, target, key)
+    return None if newest is None else newest.drop("batch")
 
 
-def device_account_counts(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def device_account_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          max_files: int | None = None) -> DataFrame:
     """Distinct accounts per device fingerprint over every login ever seen."""
-    logins = read_stream(spark, source, "login_log").where(F.col("uid").isNotNull())
+    logins = read_stream(spark, source, "login_log", max_files).where(F.col("uid").isNotNull())
     pairs = logins.select(device_fingerprint().alias("device_fp"), "uid").dropDuplicates(["device_fp", "uid"])
     counts = pairs.groupBy("device_fp").agg(F.count(F.lit(1)).alias("account_count"))
-    return _complete_to_table(counts, target, checkpoint)
+    found = _keep_newest(counts, "device_fp", target, checkpoint, "update")
+    return spark.createDataFrame([], counts.schema) if found is None else found
 
 
-def payment_totals(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def payment_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
+                   max_files: int | None = None) -> DataFrame:
     """Running order and successful-payment totals per account."""
-    pays = read_stream(spark, source, "payment_log").where(
+    pays = read_stream(spark, source, "payment_log", max_files).where(
         F.col("uid").isNotNull() & (F.col("test_order") == 0)
         & F.col("order_status_id").isin(ORDER_PLACED, PAYMENT_SUCCESS))
     money = F.coalesce(F.col("pay_money").cast("double"), F.lit(0.0))
@@ -101,7 +130,9 @@ def payment_totals(spark: SparkSession, source: str, target: str, checkpoint: st
         hit = F.col("order_status_id") == status
         cols += [F.coalesce(F.sum(F.when(hit, money)), F.lit(0.0)).alias(p + "total_payment"),
                  F.count_if(hit).cast("bigint").alias(p + "payment_count")]
-    return _complete_to_table(pays.groupBy("uid").agg(*cols), target, checkpoint)
+    totals = pays.groupBy("uid").agg(*cols)
+    found = _keep_newest(totals, "uid", target, checkpoint, "update")
+    return spark.createDataFrame([], totals.schema) if found is None else found
 
 
 def list_keys(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
@@ -115,34 +146,38 @@ def list_keys(spark: SparkSession, source: str, target: str, checkpoint: str) ->
     return spark.read.schema("type string, list_type string, key string").parquet(target)
 
 
-def rescore_touched_accounts(spark: SparkSession, source: str, tables: LogTables, target: str,
-                             checkpoint: str, score: Callable[[LogTables, DataFrame], DataFrame]) -> DataFrame:
-    """Rescore the accounts each micro-batch of logins touches; keep the latest score per account.
+def denied_logins(spark: SparkSession, source: str, read_blocklist: Callable[[], DataFrame], target: str,
+                  checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Logins whose account, device or address is denied, repeated rows included.
 
-    ``score(tables, cohort)`` returns scores for a cohort (a ``uid`` DataFrame).
-    Each micro-batch's scores are written once to ``<target>/batch-<id>/<attempt>``
-    with the batch id as a column; the latest score per account is the one
-    from the highest batch id (a replayed batch repeats the same rows).
+    ``read_blocklist`` is called for every micro-batch, so a changed list applies
+    to the logins that arrive after it.
     """
-    logins = read_stream(spark, source, "login_log").where(F.col("uid").isNotNull())
+    logins = read_stream(spark, source, "login_log", max_files).select(
+        "uid", "login_time", device_fingerprint().alias("device_fp"), ipv4_of("ip").alias("ipv4"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        touched = batch.select("uid").distinct()
-        scores = score(tables, touched).withColumn("batch", F.lit(epoch).cast("bigint"))
-        write_once(scores, f"{target}/batch-{epoch:012d}")
+    def handle(batch: DataFrame, n: int) -> None:
+        denied = lists.denied_rows(batch, lists.refresh_lists(read_blocklist()),
+                                   {"uid": "uid", "device_fp": "device", "ipv4": "ip"})
+        write_once(denied, f"{target}/batch-{n:012d}")
 
-    q = (logins.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
-    return latest_scores(spark, target)
+    _run(logins.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    schema = T.StructType([*logins.schema.fields, *(T.StructField(f"{k}_denied", T.BooleanType()) for k in ("uid", "device", "ip"))])
+    paths = _finished(spark, target, "batch-").values()
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def latest_scores(spark: SparkSession, target: str) -> DataFrame:
-    """The newest score per account over every completed micro-batch."""
-    paths = [a for b in child_folders(spark, target, "batch-") for a in complete_attempts(spark, b)]
-    if not paths:
+def rescore_touched_accounts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                             score: Callable[[DataFrame], DataFrame], max_files: int | None = None) -> DataFrame:
+    """Rescore the accounts each micro-batch of logins touches; keep the latest score per account.
+
+    ``score(cohort)`` returns scores for a cohort (a ``uid`` DataFrame).  It is
+    called for every micro-batch and should open the tables itself, so that it
+    sees the log and list files that arrived since the last one.
+    """
+    logins = read_stream(spark, source, "login_log", max_files).where(F.col("uid").isNotNull())
+    found = _keep_newest(logins, "uid", target, checkpoint,
+                         result=lambda batch: score(checkpointed(batch.select("uid").distinct())))
+    if found is None:
         raise LookupError(f"no scored micro-batch under {target}")
-    df = spark.read.parquet(*paths)
-    cols = [c for c in df.columns if c not in ("uid", "batch")]
-    latest = df.groupBy("uid").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("s"))
-    return latest.select("uid", *[F.col("s")[c].alias(c) for c in cols])
+    return found

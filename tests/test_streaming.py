@@ -1,9 +1,15 @@
-"""Streaming jobs: results equal the batch answer and restarts do not double count."""
+"""Streaming jobs: results equal the batch answer, restarts do not double count, and changed tables are seen."""
+
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from riskweave.functions.columns import device_fingerprint
+from riskweave.config import RiskParams
+from riskweave.functions.columns import device_fingerprint, ipv4_of
+from riskweave.operators.features import account_payment_totals
 from riskweave.operators.lists import refresh_lists
+from riskweave.plans import scoring, training
+from riskweave.plans.model_store import load_model
 from riskweave.sources.tables import LogTables
 from riskweave.streaming import jobs as stream
 
@@ -16,15 +22,29 @@ def _split_files(spark, data_dir, scratch, table, parts=3):
     return folder
 
 
-def test_device_counts_survive_restart(spark, data_dir, scratch):
+def test_device_counts_survive_restart(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "MERGE_EVERY", 2)
     folder = _split_files(spark, data_dir, scratch, "login_log")
-    out = stream.device_account_counts(spark, folder, f"{scratch}/counts", f"{scratch}/ck")
-    again = stream.device_account_counts(spark, folder, f"{scratch}/counts", f"{scratch}/ck")
+    run = lambda: stream.device_account_counts(spark, folder, f"{scratch}/counts", f"{scratch}/ck", max_files=1)
+    out = {r["device_fp"]: r["account_count"] for r in run().collect()}
+    spark.read.parquet(f"{data_dir}/sf0.001/login_log.parquet").limit(50).withColumn(
+        "uid", F.concat(F.lit("new"), "uid")).write.mode("append").parquet(folder)
+    again = {r["device_fp"]: r["account_count"] for r in run().collect()}
     logins = spark.read.parquet(folder).where(F.col("uid").isNotNull())
-    batch = logins.select(device_fingerprint().alias("device_fp"), "uid").distinct().groupBy("device_fp").count()
-    want = {r["device_fp"]: r["count"] for r in batch.collect()}
-    assert {r["device_fp"]: r["account_count"] for r in again.collect()} == want
-    assert {r["device_fp"]: r["account_count"] for r in out.collect()} == want
+    pairs = logins.select(device_fingerprint().alias("device_fp"), "uid").distinct()
+    count = lambda df: {r["device_fp"]: r["count"] for r in df.groupBy("device_fp").count().collect()}
+    assert again == count(pairs)
+    assert out == count(pairs.where("uid NOT LIKE 'new%'"))
+
+
+def test_payment_totals_match_batch_after_restart(spark, data_dir, scratch):
+    folder = _split_files(spark, data_dir, scratch, "payment_log")
+    for _ in range(2):
+        got = stream.payment_totals(spark, folder, f"{scratch}/totals", f"{scratch}/ck", max_files=1)
+    want = account_payment_totals(LogTables.from_dir(spark, f"{data_dir}/sf0.001"), None, None)
+    rounded = lambda df: sorted((r["uid"], round(r["total_payment"], 2), r["payment_count"], round(r["success_total_payment"], 2),
+                                 r["success_payment_count"]) for r in df.collect())
+    assert rounded(got) == rounded(want)
 
 
 def test_ingest_exactly_once(spark, data_dir, scratch):
@@ -41,20 +61,36 @@ def test_list_keys_match_batch(spark, data_dir, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_denied_logins_follow_the_lists(spark, data_dir, scratch):
+    folder = _split_files(spark, data_dir, scratch, "login_log", parts=2)
+    listed = spark.read.parquet(f"{data_dir}/sf0.001/blocklist.parquet")
+    current = [listed]
+    run = lambda: stream.denied_logins(spark, folder, lambda: current[0], f"{scratch}/denied", f"{scratch}/ck", max_files=1)
+    got = Counter(map(tuple, run().collect()))
+
+    keys = {kind: {r["key"] for r in refresh_lists(listed).where(f"type = '{kind}' AND list_type = 'blacklist'").collect()}
+            for kind in ("uid", "device", "ip")}
+    logins = spark.read.parquet(folder).select("uid", "login_time", device_fingerprint().alias("d"), ipv4_of("ip").alias("i"))
+    flagged = [(*r, r["uid"] in keys["uid"], r["d"] in keys["device"], r["i"] in keys["ip"]) for r in logins.collect()]
+    assert got and got == Counter(r for r in flagged if any(r[4:]))
+
+    current[0] = listed.limit(0)  # with an empty list, later logins are not flagged and earlier ones stay
+    logs = spark.read.parquet(f"{data_dir}/sf0.001/login_log.parquet")
+    logs.write.mode("append").parquet(folder)
+    assert Counter(map(tuple, run().collect())) == got
+
+
 def test_rescoring_keeps_the_latest_score_per_account(spark, data_dir, scratch):
-    from riskweave.config import RiskParams
-    from riskweave.plans import scoring, training
-    from riskweave.plans.model_store import load_model
     folder = _split_files(spark, data_dir, scratch, "login_log", parts=2)
     t = LogTables.from_dir(spark, f"{data_dir}/sf0.001")
     p = RiskParams(n_trees=10)
     training.train_model(t, f"{scratch}/models", p)
     model = load_model(spark, f"{scratch}/models")
 
-    def score(tables, cohort):
-        return scoring.score_accounts(tables, model, p, cohort=cohort)
+    def score(cohort):
+        return scoring.score_accounts(t, model, p, cohort=cohort)
 
-    got = stream.rescore_touched_accounts(spark, folder, t, f"{scratch}/scores", f"{scratch}/ck4", score)
+    got = stream.rescore_touched_accounts(spark, folder, f"{scratch}/scores", f"{scratch}/ck4", score)
     touched = spark.read.parquet(folder).where(F.col("uid").isNotNull()).select("uid").distinct()
     want = scoring.score_accounts(t, model, p, cohort=touched)
     cols = ["uid", "risk_score", "risk_label", "is_whitelisted", "is_blacklisted"]
