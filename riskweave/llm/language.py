@@ -8,7 +8,6 @@ the similarities to them.  Texts are scored in batches by matrix products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from riskweave.llm.common import class_sample
 
 CELLS = 1 << 13  # n-grams are told apart by a hash of this range
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -51,7 +49,7 @@ class LanguageModel:
             values = presence(part) @ self.weights
             best = values.argmax(axis=1) if self.languages else np.zeros(len(part), int)
             for i, (text, b) in enumerate(zip(part, best)):
-                known = bool(self.languages) and LETTER.search(text) is not None
+                known = bool(self.languages) and any(map(str.isalpha, text))
                 names.append(self.languages[b] if known else UNKNOWN)
                 scores[first + i] = np.clip(values[i, b], 0, 1) if known else 0
         return names, scores

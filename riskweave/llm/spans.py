@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "\x01"  # set around matches; in texts it counts as another character that no pattern matches
+BLOCK = 128  # even, so that every block starts between two matches
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
@@ -14,7 +22,6 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     Positions are in characters from 0, the end exclusive.
     """
     marked = F.regexp_replace(F.translate(text, MARK, "\x02"), F.lit(f"({pattern})"), F.lit(f"{MARK}$1{MARK}"))
-    parts = F.split(marked, MARK)  # what lies between matches, and matches, in turn
     empty = F.array().cast("array<struct<start: int, end: int, kind: string, found: string>>")
 
     def step(seen: Column, part: Column) -> Column:
@@ -23,8 +30,22 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
         return F.struct(end.alias("at"), (~seen["inside"]).alias("inside"),
                         F.when(seen["inside"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("spans"))
-    return F.when(F.contains(marked, F.lit(MARK)), F.aggregate(parts, start, step, lambda s: s["spans"])).otherwise(empty)
+    def in_blocks(parts: Column) -> Column:
+        """Spans of each block of parts, and the block's length; what a step has gathered is copied by the next."""
+        first = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("spans"))
+        return F.transform(first, lambda i: F.aggregate(F.slice(parts, i, BLOCK), start, step))
+
+    def joined(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(F.transform(blocks, lambda b: b["at"]), start, lambda seen, size: F.struct(
+            (seen["at"] + size).alias("at"), F.concat(seen["starts"], F.array(seen["at"])).alias("starts")), lambda s: s["starts"])
+        return F.flatten(F.zip_with(blocks, starts, lambda b, at: F.transform(b["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["kind"].alias("kind"), s["found"].alias("found")))))
+
+    # Split at the marks, what lies between matches and the matches themselves take turns.
+    return _with(marked, lambda m: F.when(F.contains(m, F.lit(MARK)), _with(
+        F.split(m, MARK), lambda parts: _with(in_blocks(parts), joined))).otherwise(empty))
 
 
 def in_order(spans: Column, kinds: list[str]) -> Column:

@@ -11,7 +11,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     text = lambda k: " ".join("".join(rng.choice(parts[k] + ["an", "er"]) for _ in range(3)) for _ in range(rng.choice([4, 30, 300])))
     rows = [(i, text(k), k) for i in range(600) for k in [rng.choice("aaabc") * 2]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    odd = [(1000, None, "aa"), (1001, "123 !?", None), (1002, "", "bb"), (None, "the the", "aa"), (1003, "thing " * 50_000, None)]
+    odd = [(1000, None, "aa"), (1001, "123 !? ²½", None), (1002, "", "bb"), (None, "the the", "aa"), (1003, "thing " * 50_000, None)]
     model = language.train(docs.where("doc_id < 400").union(spark.createDataFrame(odd, docs.schema)))
     assert model.languages == ["aa", "bb", "cc"]
     test = docs.where("doc_id >= 400").union(spark.createDataFrame(odd, docs.schema))

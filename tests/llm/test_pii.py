@@ -10,18 +10,20 @@ from tests.llm.reference_spans import personal
 # Made up for the test: none of these belongs to anybody.
 TEXTS = [
     None, "", "none here", "a@b.c@d.e f@g", "mail x.y+z@mail-1.example.com, é😀 q@w.e.r.", "a@b@c.d", "._%@x.y._@z.w",
-    "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 0001.02.3.255 1..2.3.4 99999999999999999999999999.1.1.1",
+    "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 0001.02.3.255 1..2.3.4 10.0.0.1 0.0.0.0 00.000.0.256 99999999999999999999999999.1.1.1",
     "4111 1111 1111 1111 and 4111-1111-1111-1112, 41111111111111111111111111, 4111  1111 1111 1111",
     "+1 (632) 555-4827, +1.2, +49 30 1234567 8 9 1234 5678, ++1234567890-, +1 23456789)",
     "\x01 a@b.c \x01\x02 1.1.1.1", "x" * 200_000 + "@y.z", "7" * 50_000, "1 " * 30_000, "+1" + " " * 50_000 + "2",
+    "x@" + "b." * 100_000 + "c", "x [at] b" + " [dot] b" * 50_000,
 ]
+MANY = "10.0.0.1 a@b.c é " * 10_000
 
 
 def test_strict_spans(make_docs):
     rng = random.Random(7)
-    mixed = ["".join(rng.choice(["a", "@", ".", "1", "23", " ", "-", "+", "(", "255", "4111111111111111", "é", "\n"])
+    mixed = ["".join(rng.choice(["a", "@", ".", "0", "1", "23", " ", "-", "+", "(", "255", "4111111111111111", "é", "\n"])
                      for _ in range(60)) for _ in range(300)]
-    texts = TEXTS + mixed
+    texts = [*TEXTS, MANY, *mixed]
     got = make_docs(texts).select("doc_id", as_text(pii.base_spans(F.coalesce("text", F.lit("")))).alias("s")).collect()
     assert {r["doc_id"]: r["s"] for r in got} == {i: personal(t) for i, t in enumerate(texts)}
 
