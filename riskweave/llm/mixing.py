@@ -71,9 +71,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         F.when(F.col("rate") > 0, poisson_steps(F.col("rate") / parts)).otherwise(F.array(F.lit(1.0))).alias("__steps")))
 
     # Steps below the hashed number are counted, once for each part of the mean.
-    draw = lambda part: F.size(F.filter("__steps", lambda step: step <= hash_unit(seed, part, id_col, text_col)))
+    draw = lambda part: F.size(F.filter("__steps", lambda step: step <= hash_unit(seed, part, "__drawn")))
     times = F.aggregate(F.sequence(F.lit(1), F.col("__parts")), F.lit(0), lambda n, part: n + draw(part))
-    copies = (docs.join(counted_side(rates, 50_000), F.col(source_col).eqNullSafe(F.col("__source")))
+    drawn = docs.withColumn("__drawn", F.xxhash64(id_col, text_col))  # texts are read once, not for every step
+    copies = (drawn.join(counted_side(rates, 50_000), F.col(source_col).eqNullSafe(F.col("__source")))
               .withColumn("__times", times).where("__times > 0")
               .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__times") - 1))))
     place = F.xxhash64(F.lit(seed + 1), id_col, "__copy", F.octet_length(text_col))
