@@ -135,7 +135,7 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         by_rule = F.when(F.col("rule") == r.name, F.lit(r.verdict)).otherwise(by_rule)
     rows = rows.withColumn("by_rule", by_rule)
     sample = class_sample(rows.where("by_rule IS NOT NULL").select("by_rule", "__url"), "by_rule", "__url", per_class, seed)
-    known = sample.distinct().toPandas().sample(frac=1, random_state=seed) if not sample.isEmpty() else None
+    known = sample.distinct().toPandas().sort_values("__url").sample(frac=1, random_state=seed) if not sample.isEmpty() else None
     model = None if known is None else fit(known["__url"].tolist(), (known["by_rule"] == "block").tolist())
 
     @F.pandas_udf("double")
