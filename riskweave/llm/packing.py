@@ -45,9 +45,10 @@ class WordTokenizer:
     """Token ids by a tokenizer that ignores case and never joins text across white space.
 
     A batch of texts is split into words, and only its distinct words are looked
-    up or encoded.  Words of plain letters, with or without a full stop or comma
+    up or encoded.  Words of ASCII letters, with or without a full stop or comma
     behind, are encoded many at a time: the marks that the vocabulary sets at
-    word ends tell where each one's ids end.
+    word ends tell where each one's ids end.  Other letters can count as several
+    words once they are normalised, so words with them are encoded one by one.
     """
 
     def __init__(self, path: str) -> None:
@@ -69,7 +70,7 @@ class WordTokenizer:
         plain, runs, other, found = [], [], [], {}
         for w in words:
             letters = w.rstrip(".,")
-            if self.has_ends and letters.isalpha():
+            if self.has_ends and letters.isascii() and letters.isalpha():
                 plain.append(w)
                 runs.append(1 + (len(letters) < len(w)))
             else:

@@ -18,7 +18,8 @@ def tokenizer_path():
 
 def test_sequences_give_back_every_document(make_docs, tokenizer_path):
     rng = random.Random(3)
-    odd = [None, "", "Don't  STOP now\x1cor\x85never", "a<|endoftext|>b", "J̌É ΣΑΣ 12,5%", "x" * 9000, "\n\t"]
+    odd = [None, "", "Don't  STOP now\x1cor\x85never", "a<|endoftext|>b", "J̌É ΣΑΣ 12,5%", "x" * 9000, "\n\t",
+           "from İstanbul to the \u0958 coast, then home again."]
     texts = odd + [" ".join(rng.choice(["the", "Model's", "zqx", "ünder", "42"]) for _ in range(rng.choice([5, 300, 6000])))
                    for _ in range(60)] + ["same text"] * 20
     docs = make_docs(texts)
