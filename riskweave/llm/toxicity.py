@@ -3,7 +3,9 @@
 Only documents are labelled, but it takes one sentence to make a document
 toxic.  Every sentence gets a logistic score, a document's score is the noisy-or
 of its sentences, and both are trained together from the document labels.  The
-sentence scores then show where the offending text is.
+sentence scores then show where the offending text is.  Harmless sentences add
+no more to a long document than to one of :data:`FULL_SENTENCES`, or length alone
+would make it toxic; suspicious ones always count in full.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import class_sample
+from riskweave.llm.common import class_sample, hash_unit
+from riskweave.session import checkpointed
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 200_000
+FULL_SENTENCES = 100
+HARMLESS = -3.0  # sentences with a lower logit (a chance of about 5%) are harmless
 
 
 def word_features(word: str) -> set[str]:
@@ -66,6 +71,7 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
             column += found
             owner.append(d)
     owner, row, column = (np.array(x, np.int64) for x in (owner, row, column))
+    share = np.minimum(1.0, FULL_SENTENCES / np.bincount(owner, minlength=len(y)))[owner]
     w = np.zeros(len(index) + 1)
     w[-1] = -5.0
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -73,9 +79,10 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
     balance = np.where(y, 0.2 / y.sum(), 0.8 / (~y).sum())
     for step in range(1, steps + 1):
         z = w[-1] + np.bincount(row, w[column], len(owner))
-        total = np.bincount(owner, np.logaddexp(0, z), len(y))  # -log of the chance that no sentence is toxic
+        part = np.where(z < HARMLESS, share, 1.0)
+        total = np.bincount(owner, part * np.logaddexp(0, z), len(y))  # -log of the chance that no sentence is toxic
         pull = np.where(y, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0) * balance
-        slope = pull[owner] / (1 + np.exp(-z))
+        slope = pull[owner] * part / (1 + np.exp(-z))
         grad = np.append(np.bincount(column, slope[row], len(index)), slope.sum())
         grad[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
@@ -84,17 +91,20 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
 
 
 def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_class: int = 2500, max_bytes: int = 20_000, seed: int = 42) -> ToxicityModel:
-    """Fit on a bounded sample: about ``per_class`` labelled rows of each label, with texts of up to ``max_bytes``.
+          per_class: int = 2500, max_bytes: int = 10_000_000, seed: int = 42) -> ToxicityModel:
+    """Fit on a bounded sample: about ``per_class`` labelled rows of each label, or fewer if their texts exceed ``max_bytes``.
 
-    Rows of ``labels`` without an id or a label are not used.
+    Texts of every length have the same chance to be in it.  Rows of ``labels`` without an id or a label are not used.
     """
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("toxic")).where(
         "__id IS NOT NULL AND toxic IN (0, 1)")
     picked = F.broadcast(class_sample(known, "toxic", "__id", per_class, seed))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = (docs.where(F.octet_length(text) <= max_bytes).select(F.col(id_col).alias("__id"), text.alias("text"))
-            .join(picked, "__id").toPandas().sort_values(["__id", "text"]))
+    found = checkpointed(docs.select(F.col(id_col).alias("__id"), text.alias("text")).join(picked, "__id"))
+    rate = F.lit(1.0)
+    for r in found.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("bytes")).collect():
+        rate = F.when(F.col("toxic") == r["toxic"], F.lit(max_bytes / max(r["bytes"], 1))).otherwise(rate)
+    rows = found.where(hash_unit(seed + 1, "__id") < rate).toPandas().sort_values(["__id", "text"])
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
 
 
@@ -113,23 +123,23 @@ def toxicity(text: Column, model: ToxicityModel, report_above: float = 0.5) -> C
         return w
 
     def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        total, found = 0.0, []
+        suspicious, harmless, count, found = 0.0, 0.0, 0, []
         low = (text or "").lower()
         if len(low) != len(text or ""):  # a few letters get longer in lower case, which would shift positions
             low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
         for m in SENTENCE.finditer(low):
-            z = 0.0
+            z, count = 0.0, count + 1
             for word in set(WORD.findall(m[0])):
                 w = known.get(word)
                 z += weight(word) if w is None else w
-            if z == 0.0:
-                total += plain
-                continue
-            here = float(np.logaddexp(0, z + bias))
-            total += here
-            if 1 - np.exp(-here) >= report_above:
+            here = float(np.logaddexp(0, z + bias)) if z else plain
+            if z + bias < HARMLESS:
+                harmless += here
+            else:
+                suspicious += here
+            if z and 1 - np.exp(-here) >= report_above:
                 found.append((m.start(), m.end(), float(1 - np.exp(-here))))
-        return float(-np.expm1(-total)), found
+        return float(-np.expm1(-suspicious - harmless * min(1.0, FULL_SENTENCES / max(count, 1)))), found
 
     @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def of(texts: pd.Series) -> pd.DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from riskweave.llm import toxicity
 
 
-def corpus(n, seed):
+def corpus(n, seed, fewest=1, most=40):
     """Made-up prose; a toxic text has one or two sentences with a word of the kind "vrunk..."."""
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice(["ba", "li", "to", "re", "mu"]) for _ in range(rng.randint(1, 4)))
     rows = []
     for i in range(n):
-        sentences = [" ".join(word() for _ in range(8)) for _ in range(rng.randint(1, 40))]
+        sentences = [" ".join(word() for _ in range(8)) for _ in range(rng.randint(fewest, most))]
         toxic = int(rng.random() < 0.2)
         for _ in range(toxic * rng.randint(1, 2)):
             sentences[rng.randrange(len(sentences))] += " vrunk" + word()
@@ -31,6 +31,25 @@ def test_held_out_documents_and_offending_sentences(spark):
         assert all("vrunk" in r["text"][s["start"]:s["end"]] for s in r["t"]["sentences"])
 
 
+def test_length_alone_makes_no_text_toxic(make_docs):
+    rows = corpus(1500, 5)
+    model = toxicity.fit([r[1] for r in rows], [r[2] for r in rows])
+    clean = [s for _, text, toxic in corpus(1500, 7) if not toxic for s in text.split(". ")][:20_000]
+    assert len(clean) == 20_000
+    docs = make_docs([". ".join(clean), ". ".join(clean[:9000] + ["bali vrunkto remu"] + clean[9000:])])
+    scores = [r[0] for r in docs.orderBy("doc_id").select(toxicity.toxicity(F.col("text"), model)["score"]).collect()]
+    assert scores[0] < 0.5 <= scores[1]
+
+
+def test_long_documents_are_learnt_from(spark):
+    rows = corpus(100, 8, 700, 800)
+    assert min(len(r[1]) for r in rows) > 20_000
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    assert any(f.startswith("vrun") for f in toxicity.train(docs, labels).weights)
+    assert toxicity.train(docs, labels, max_bytes=1_500_000).weights
+
+
 def test_odd_texts_and_missing_labels(spark, make_docs):
     docs = make_docs([None, "", "İstanbul. Vrunk! " * 3000, "x" * 300_000])
     empty = spark.createDataFrame([], "doc_id long, toxic int")
