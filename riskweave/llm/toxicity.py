@@ -11,6 +11,7 @@ would make it toxic; suspicious ones always count in full.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -51,26 +52,29 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
     y = np.array(toxic, bool)
     if not y.any() or y.all():
         return ToxicityModel({}, 10.0 if y.any() else -20.0)
-    sentences = [[set(WORD.findall(s)) for s in SENTENCE.findall(t.lower())] or [set()] for t in texts]
-    seen, features = (Counter(), Counter()), {}
-    for label, doc in zip(y, sentences):
-        words = set().union(*doc)
-        features |= {w: word_features(w) for w in words if w not in features}
-        seen[int(label)].update(set().union(*map(features.__getitem__, words)))
+    numbers, words, sizes, owner = {}, array("i"), array("i"), array("i")
+    features, seen = [], (Counter(), Counter())
+    for d, text in enumerate(texts):
+        first = len(words)
+        for sentence in SENTENCE.findall(text.lower()) or [""]:
+            found = dict.fromkeys(WORD.findall(sentence))
+            for w in found:
+                if w not in numbers:
+                    numbers[w] = len(numbers)
+                    features.append(word_features(w))
+            words.extend(map(numbers.__getitem__, found))
+            sizes.append(len(found))
+            owner.append(d)
+        seen[int(y[d])].update(set().union(*(features[w] for w in set(words[first:]))))
     shares = {f: (seen[1][f] + 0.5) / (y.sum() + 1) / ((seen[0][f] + 0.5) / ((~y).sum() + 1))
               for f in seen[0] | seen[1] if seen[0][f] + seen[1][f] >= min_documents}
     gain = lambda f: -abs(np.log(shares[f])) * np.sqrt(seen[0][f] + seen[1][f])
     index = {f: i for i, f in enumerate(sorted(shares, key=lambda f: (gain(f), f))[:max_features])}
-    hits = {w: [index[f] for f in found if f in index] for w, found in features.items()}
-
-    owner, row, column = [], [], []
-    for d, doc in enumerate(sentences):
-        for s in doc:
-            found = [i for w in s for i in hits[w]]
-            row += [len(owner)] * len(found)
-            column += found
-            owner.append(d)
-    owner, row, column = (np.array(x, np.int64) for x in (owner, row, column))
+    # Sentences refer to words and words to features, which takes far less room than sentences with features.
+    pairs = [(w, index[f]) for w, found in enumerate(features) for f in sorted(found) if f in index]
+    holder, feature = np.array(pairs, np.int64).reshape(-1, 2).T
+    words, owner = np.array(words, np.int64), np.array(owner, np.int64)
+    row = np.repeat(np.arange(len(owner)), sizes)
     share = np.minimum(1.0, FULL_SENTENCES / np.bincount(owner, minlength=len(y)))[owner]
     w = np.zeros(len(index) + 1)
     w[-1] = -5.0
@@ -78,12 +82,12 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
     # Long clean documents have many chances of a false alarm, so those weigh more than misses.
     balance = np.where(y, 0.2 / y.sum(), 0.8 / (~y).sum())
     for step in range(1, steps + 1):
-        z = w[-1] + np.bincount(row, w[column], len(owner))
+        z = w[-1] + np.bincount(row, np.bincount(holder, w[feature], len(features))[words], len(owner))
         part = np.where(z < HARMLESS, share, 1.0)
         total = np.bincount(owner, part * np.logaddexp(0, z), len(y))  # -log of the chance that no sentence is toxic
         pull = np.where(y, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0) * balance
         slope = pull[owner] * part / (1 + np.exp(-z))
-        grad = np.append(np.bincount(column, slope[row], len(index)), slope.sum())
+        grad = np.append(np.bincount(feature, np.bincount(words, slope[row], len(features))[holder], len(index)), slope.sum())
         grad[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -91,7 +95,7 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
 
 
 def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_class: int = 2500, max_bytes: int = 10_000_000, seed: int = 42) -> ToxicityModel:
+          per_class: int = 4000, max_bytes: int = 16_000_000, seed: int = 42) -> ToxicityModel:
     """Fit on a bounded sample: about ``per_class`` labelled rows of each label, or fewer if their texts exceed ``max_bytes``.
 
     Texts of every length have the same chance to be in it.  Rows of ``labels`` without an id or a label are not used.
