@@ -2,9 +2,11 @@
 
 Strict patterns with checks (Luhn sums, address parts, digit counts) always
 count.  High-recall generators also propose spans that only resemble personal
-data.  Gradient-boosted trees learn, from format and context but not from those
-checks, which candidates look like the strict matches; a calibrated threshold
-then selects further spans.  Everything on the way is DataFrame code, and the
+data.  Gradient-boosted trees learn, from format and context, to tell strict
+matches from candidates that are plainly something else; the other candidates
+may be personal data in a loose form, so they have no label.  The trees do not see
+the marks that set strict forms apart.  A calibrated threshold then selects
+further spans.  Everything on the way is DataFrame code, and the
 trees become one SQL expression.
 """
 
@@ -39,6 +41,8 @@ PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT = {"email": "mail|contact|write", "ip": r"\bip\b|address|host|server", "card": "card|visa|credit|pay",
            "phone": "phone|call|tel|mobile|fax"}
 
+OTHER = r"\b(?:order|invoice|item|serial|isbn|issn|version|page|date|total|price)\b"
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -64,9 +68,23 @@ def base_spans(text: Column) -> Column:
                                for k, check in checks.items())), KINDS)
 
 
+def _unmarked(found: Column) -> Column:
+    """A candidate without its plus sign, and with the usual marks for a spelt-out "at" or "dot"."""
+    at = F.regexp_replace(F.regexp_replace(found, r"^\+", ""), r"\x20?(?:@|[(\[]at[)\]])\x20?", "@")
+    return F.regexp_replace(at, r"\x20?(?:\.|[(\[]dot[)\]])\x20?", ".")
+
+
+def misshapen(span: Column) -> Column:
+    """Whether a candidate has the format of no kind of personal data."""
+    digits = _digits(span["found"])
+    n = F.char_length(digits)
+    number = ~n.between(9, 15) & ~F.when(n.between(12, 19), luhn(digits)).otherwise(False)
+    return F.when(span["kind"] == "number", number).otherwise(~_unmarked(span["found"]).rlike(r"\.[A-Za-z]{2,}$"))
+
+
 def features(text: Column, span: Column) -> dict[str, Column]:
     """Format and context of a candidate, as numbers."""
-    found = span["found"]
+    found = _unmarked(span["found"])
     count = lambda chars: F.char_length(found) - F.char_length(F.regexp_replace(found, f"[{chars}]", ""))
     before = F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] - 23), F.least(F.lit(24), span["start"])))
     after = F.substring(text, span["end"] + 1, 1)
@@ -74,13 +92,13 @@ def features(text: Column, span: Column) -> dict[str, Column]:
     return {"length": F.char_length(found).cast("double"), "digits": count("0-9").cast("double"),
             "letters": count("A-Za-z").cast("double"), "dots": count(".").cast("double"),
             "dashes": count("-").cast("double"), "spaces": count(" ").cast("double"), "slashes": count("/:").cast("double"),
-            "brackets": count("()").cast("double"), "plus": flag(found.startswith("+")), "at": flag(found.contains("@")),
-            "joined": flag(before.rlike(r"[a-z0-9_.-]$")), "goes_on": flag(after.rlike("[A-Za-z0-9_]")),
-            **{f"says_{k}": flag(before.rlike(words)) for k, words in CONTEXT.items()}}
+            "brackets": count("()").cast("double"), "joined": flag(before.rlike(r"[a-z0-9_.-]$")), "goes_on": flag(after.rlike("[A-Za-z0-9_]")),
+            **{f"says_{k}": flag(before.rlike(words)) for k, words in CONTEXT.items()},
+            "says_other": flag(before.rlike(OTHER))}
 
 
-FEATURES = ["length", "digits", "letters", "dots", "dashes", "spaces", "slashes", "brackets", "plus", "at", "joined",
-            "goes_on", *(f"says_{k}" for k in CONTEXT)]
+FEATURES = ["length", "digits", "letters", "dots", "dashes", "spaces", "slashes", "brackets", "joined", "goes_on",
+            *(f"says_{k}" for k in CONTEXT), "says_other"]
 
 
 def candidates(text: Column) -> Column:
@@ -114,17 +132,22 @@ def _nodes(node) -> tuple | float:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, max_candidates: int = 20_000, trees: int = 8,
           depth: int = 3, precision: float = 0.99, seed: int = 42) -> CandidateModel:
-    """Fit on a bounded sample of about ``max_candidates`` candidates; those that overlap a strict match are positive.
+    """Fit on a bounded sample of about ``max_candidates`` candidates.
 
+    Those that overlap a strict match are positive; of the others, only those
+    with a wrong format or a plainly other context are negative, and the rest is left out.
     The threshold is the lowest one that reaches ``precision`` on a fifth kept
     apart; without one, or without candidates of both kinds, nothing is selected.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.where(text.rlike("[0-9@]|[(\\[]at[)\\]]")).select(F.col(id_col).alias("id"), text.alias("text"))
     found = rows.select("id", "text", base_spans(F.col("text")).alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
-    label = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (F.col("c.start") < b["end"])).cast("double")
+    strict = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (F.col("c.start") < b["end"]))
+    values = features(F.col("text"), F.col("c"))
+    elsewhere = (values["says_other"] == 1) & (sum(values[f"says_{k}"] for k in CONTEXT) == 0)
+    label = F.when(strict, 1.0).when(misshapen(F.col("c")) | elsewhere, 0.0)
     table = checkpointed(found.select(hash_unit(seed, "id", "c.start", "c.found").alias("u"), label.alias("label"),
-                                      *(v.alias(n) for n, v in features(F.col("text"), F.col("c")).items())))
+                                      *(v.alias(n) for n, v in values.items())).where("label IS NOT NULL"))
     n = table.count()
     sample = checkpointed(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         table.where(F.col("u") < max_candidates / max(n, 1))).withColumn("kept", F.pmod(F.hash("u"), F.lit(5)) == 0))

@@ -48,6 +48,19 @@ def test_trees_add_spans_and_leave_strict_ones(make_docs, trained):
     assert rows[0]["added"] or rows[1]["added"]
 
 
+def test_loose_forms_in_the_training_texts_are_not_learnt_as_harmless(make_docs):
+    """Made-up texts, most of them with personal data in a loose form."""
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    forms = [lambda: f"call ({digits(3)}) {digits(3)}-{digits(4)} now", lambda: f"write joe{digits(2)} [at] mail.example.com",
+             lambda: f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} now", lambda: f"write to joe{digits(2)}@mail.example.com",
+             lambda: f"order {digits(11)} left", lambda: f"at {digits(2)}/{digits(2)}/{digits(4)}"]
+    model = pii.train(make_docs([rng.choice(forms[:2] + forms)() for _ in range(800)]))
+    texts = ["call (632) 555-4827 now", "write joe [at] mail.example.com", "order 48210394821 left", "at 12/10/2024"]
+    rows = {r["doc_id"]: r["added"] for r in pii.personal_data(make_docs(texts), model).collect()}
+    assert [bool(rows[i]) for i in range(4)] == [True, True, False, False]
+
+
 def test_untrained_model_adds_nothing(make_docs):
     model = pii.train(make_docs([]))
     assert model == pii.CandidateModel()
