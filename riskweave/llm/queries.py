@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import exact_dedup, language, mixing, packing, pii, secrets, simhash, topk, toxicity, url_filter
+from riskweave.llm import (
+    exact_dedup, language, mixing, packing, pii, prefix_forest, secrets, simhash, token_alignment, topk, toxicity, url_filter,
+)
 from riskweave.llm.common import text_fold
 from riskweave.llm.spans import as_text, in_order
 from riskweave.llm.url_filter import Rule
@@ -59,6 +61,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 embeddings most similar to every twentieth one, found by an index."""
+    return prefix_forest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two tokenizers align in every document."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align(table(spark, folder, "documents"), *paths)[0]
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs, fold = table(spark, folder, "documents"), text_fold("doc_id", 4)
