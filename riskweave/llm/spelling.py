@@ -1,10 +1,10 @@
 """Spelling variants: words one edit apart, grouped under the form that is far more frequent.
 
-A sorted word list is walked once for many words at a time.  Each holds the last
-rows of its edit matrix, of which only the three cells around the diagonal can
-stay within one edit.  The next word of the list goes on from the rows of the
-prefix that it shares with the one before, and as soon as no word is within one
-edit of a prefix, everything that begins with it is skipped.
+A word is held against a sorted list.  Of the edit matrix only the three cells
+around the diagonal can stay within one edit.  Words that share a prefix share its
+rows, so these are computed once for each prefix, letter by letter and for many
+words at a time; how much neighbours in the list have in common says where a
+prefix ends.  Everything that begins with a prefix more than one edit away is skipped.
 
 Words one edit apart share their first half or their last half.  So the list is
 cut by first halves, and a second list of reversed words by last halves: no word
@@ -33,51 +33,50 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), CAPITALS, CAPITALS.lower()), F.lit(WORD), F.lit(0))
 
 
-def one_edit_pairs(listed: list[str], asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (in ``asked``, in ``listed``) of words exactly one insertion, deletion or replacement apart.
+def one_edit_pairs(words: list[str], first: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(asked, listed) rows of words exactly one insertion, deletion or replacement apart.
 
-    ``listed`` is sorted and without repeats.
+    ``words`` holds many lists, one behind another, each sorted and without
+    repeats; ``first`` is the row at which a word's list begins.  Words of one
+    list are held against each other, for the rows in ``asked``.
     """
-    width = max(map(len, asked), default=0) + 4
-    letters = np.zeros((len(asked), width), np.uint32)  # two blanks stand before each word, so that the band never leaves it
-    for row, w in zip(letters, asked):
-        row[2:2 + len(w)] = np.frombuffer(w.encode("utf-32-le", "surrogatepass"), np.uint32)
-    size = np.array([len(w) for w in asked], np.int64)
-    # rows[d]: who is within one edit of the first d letters, and the edits to its first d - 1, d and d + 1 letters.
-    start = np.tile(np.array([FAR, 0, 1], np.int8), (len(asked), 1))
-    rows, found, before, skipped = [(np.arange(len(asked)), start)], [], "", None
-    for at, word in enumerate(listed):
-        shared = 0
-        for a, b in zip(before, word):
-            if a != b:
-                break
-            shared += 1
-        before = word
-        if skipped is not None and shared >= skipped:
-            continue
-        skipped = None
-        del rows[shared + 1:]
-        for d in range(len(rows) - 1, len(word)):
-            who, edits = rows[-1]
-            code = ord(word[d])
-            near = letters[who, d + 1:d + 4] if d + 4 <= width else np.zeros((len(who), 3), np.uint32)
-            new = np.minimum(edits + (near != code), FAR)  # replaced or equal
-            new[:, :2] = np.minimum(new[:, :2], edits[:, 1:] + 1)  # a letter more in the listed word
-            new[:, 1] = np.minimum(new[:, 1], new[:, 0] + 1)  # a letter more in the asked word
-            new[:, 2] = np.minimum(new[:, 2], new[:, 1] + 1)
-            new[np.arange(d, d + 3) > size[who, None]] = FAR
-            stays = (new < FAR).any(axis=1)
-            rows.append((who[stays], new[stays]))
-            if not stays.any():
-                skipped = d + 1
-                break
-        else:
-            who, edits = rows[-1]
-            off = size[who] - len(word) + 1
-            inside = (off >= 0) & (off <= 2)
-            hit = who[inside][edits[inside, off[inside]] == 1]
-            found.append((hit, np.full(len(hit), at)))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64))
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.append(np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32), 0).astype(np.int64) + 1
+    start = np.cumsum(size) - size
+
+    def letter(row: np.ndarray, at: int) -> np.ndarray:
+        """The letter at a place of each word; 0 before and behind it."""
+        return np.where((at >= 0) & (at < size[row]), letters[np.minimum(start[row] + max(at, 0), len(letters) - 1)], 0)
+
+    shared = np.where(first == np.arange(len(words)), -1, 0)  # letters in common with the word before
+    same, depth = np.flatnonzero(shared == 0), 0
+    while same.size:
+        here = letter(same, depth)
+        same, depth = same[(here == letter(same - 1, depth)) & (here > 0)], depth + 1
+        shared[same] += 1
+
+    # A prefix is known by the first word that has it.  edits: from the first depth - 1, depth and depth + 1 letters of the asked word.
+    who, prefix, edits, depth, found = asked, first[asked], np.tile(np.array([FAR, 0, 1], np.int8), (len(asked), 1)), 0, []
+    while who.size:
+        place = size[who] - depth + 1
+        whole = np.flatnonzero((size[prefix] == depth) & (place >= 0) & (place <= 2))
+        whole = whole[edits[whole, place[whole]] == 1]
+        found.append((who[whole], prefix[whole]))
+        ends = np.append(np.flatnonzero(shared < depth), len(words))
+        longer = np.flatnonzero((shared <= depth) & (size > depth))  # prefixes with one more letter
+        low = np.searchsorted(longer, prefix)
+        n = np.searchsorted(longer, ends[np.searchsorted(ends, prefix, "right")]) - low
+        of = np.repeat(np.arange(len(who)), n)
+        prefix = longer[np.arange(len(of)) + np.repeat(low - np.cumsum(n) + n, n)]
+        who, before, code = who[of], edits[of], letter(prefix, depth)
+        edits = np.stack([before[:, j] + (letter(who, depth - 1 + j) != code) for j in range(3)], 1)  # equal or replaced
+        edits[:, :2] = np.minimum(edits[:, :2], before[:, 1:] + 1)  # one letter more in the listed word
+        for j in (1, 2):  # one letter more in the asked word
+            edits[:, j] = np.minimum(edits[:, j], edits[:, j - 1] + 1)
+        edits[np.arange(depth, depth + 3) > size[who, None]] = FAR
+        near = np.flatnonzero((edits < FAR).any(axis=1))  # all that begins with the other prefixes is skipped
+        who, prefix, edits, depth = who[near], prefix[near], edits[near], depth + 1
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (asked, asked)
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -88,47 +87,53 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     half = F.floor((F.col("longer") - 1) / 2).cast("int")
     sides = longer.select("longer", half.alias("half"), F.explode(F.array(
         F.struct(F.lit(False).alias("reversed"), F.col("word").alias("w")), F.struct(F.lit(True).alias("reversed"), F.reverse("word").alias("w")))).alias("s"))
-    keyed = checkpointed(sides.select("longer", "s.reversed", F.expr("left(s.w, half)").alias("beginning"), "s.w"))
+    keyed = checkpointed(sides.select("longer", "s.reversed", F.expr("left(s.w, half)").alias("beginning"),
+                                      F.expr("substring(s.w, half + 1)").alias("rest")))
     group = ["longer", "reversed", "beginning"]
     crowded = keyed.groupBy(*group).count().where(F.col("count") > TILE).select(*group, F.ceil(F.col("count") / TILE).alias("turns"))
     # In a long list every word stands in all turns but asks in one.
     turned = keyed.join(crowded, group, "left").withColumn("turns", F.coalesce("turns", F.lit(1).cast("long"))).select(
-        *group, "w", F.pmod(F.xxhash64("w"), "turns").alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
-    sort = [*group, "turn", "w"]
+        *group, "rest", F.pmod(F.xxhash64("rest"), "turns").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
+    lists = [*group, "turn"]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # the last list so far may go on in the next batch
         for rows in batches:
             rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            if not len(rows):
-                continue
-            new = (rows[sort[:-1]] != rows[sort[:-1]].shift()).any(axis=1).to_numpy()
-            at = np.flatnonzero(new)
-            held = rows.iloc[at[-1]:]
-            yield pairs(rows, at)
+            if len(rows):
+                new = np.flatnonzero((rows[lists] != rows[lists].shift()).any(axis=1))
+                held = rows.iloc[new[-1]:]
+                yield from pairs(rows.iloc[:new[-1]], new[:-1])
         if held is not None:
-            yield pairs(held, np.array([0, len(held)]))
-
-    def pairs(rows: pd.DataFrame, at: np.ndarray) -> pd.DataFrame:
-        found, names, asks = ([], []), rows["w"].tolist(), (rows["own"] == rows["turn"]).to_numpy()
-        longest, backwards = rows["longer"].to_numpy(), rows["reversed"].to_numpy()
-        for a, b in zip(at[:-1], at[1:]):
-            if b - a < 2:
-                continue
-            listed, most, half = names[a:b], int(longest[a]), (int(longest[a]) - 1) // 2
-            asked = [w for w, own in zip(listed, asks[a:b]) if own]
-            for i, j in zip(*one_edit_pairs(listed, asked)):
-                u, v = asked[i], listed[j]
-                if max(len(u), len(v)) == most:
-                    if backwards[a]:
-                        u, v = u[::-1], v[::-1]
-                        if u[:half] == v[:half]:  # the list of first halves has this pair
-                            continue
-                    found[0].append(u)
-                    found[1].append(v)
-        return pd.DataFrame({"word": found[0], "near": found[1]}, dtype=object)
-
-    return turned.repartition(*sort[:-1]).sortWithinPartitions(*sort).mapInPandas(walk, "word string, near string")
+            yield from pairs(held, np.zeros(1, np.int64))
+
+    def pairs(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Pairs of all the lists in ``rows`` that begin at ``starts``."""
+        sizes = np.diff(np.append(starts, len(rows)))
+        first, many = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        rest, beginning, backwards = (rows[c].to_numpy() for c in ("rest", "beginning", "reversed"))
+        letters = rows["longer"].to_numpy() - (rows["longer"].to_numpy() - 1) // 2  # of the longer word's rest
+        asked = np.flatnonzero((rows["own"] == rows["turn"]).to_numpy() & (many > 1))
+        work = np.cumsum(np.minimum(many[asked], 2048)) // 1_000_000
+        for some in np.split(asked, np.flatnonzero(np.diff(work)) + 1) if len(asked) else []:
+            # Only the lists of these words are needed.
+            a, b = first[some[0]], first[some[-1]] + many[some[-1]]
+            i, j = (x + a for x in one_edit_pairs(rest[a:b].tolist(), first[a:b] - a, some - a))
+            found = []
+            for i, j in zip(i.tolist(), j.tolist()):
+                u, v = rest[i], rest[j]
+                if max(len(u), len(v)) != letters[i]:
+                    continue
+                u, v = beginning[i] + u, beginning[i] + v
+                if backwards[i]:
+                    u, v, half = u[::-1], v[::-1], len(beginning[i])
+                    if u[:half] == v[:half]:  # the list of first halves has this pair
+                        continue
+                found.append((u, v))
+            yield pd.DataFrame(found, columns=["word", "near"], dtype=object)
+
+    return turned.repartition(*lists).sortWithinPartitions(*lists, "rest").mapInPandas(walk, "word string, near string")
 
 
 def variants(running: DataFrame, word_col: str = "word", *, least_letters: int = 7, least_count: int = 2, factor: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from riskweave.llm import spelling
@@ -21,9 +22,11 @@ def some_words(n, letters="abé", least=3, most=9, seed=1):
 
 
 def test_walk_against_all_pairs():
-    listed, asked = sorted(set(some_words(300))), some_words(80, seed=2) + ["", "a", "ab"]
-    got = sorted(zip(*(x.tolist() for x in spelling.one_edit_pairs(listed, asked))))
-    assert got == [(i, j) for i, u in enumerate(asked) for j, v in enumerate(listed) if one_edit(u, v)]
+    lists = [sorted(set(some_words(300, least=0))), ["ab"], sorted(set(some_words(80, "ab", 1, 20, 2)))]
+    words, first = sum(lists, []), np.repeat([0, len(lists[0]), len(lists[0]) + 1], [len(x) for x in lists])
+    asked = np.arange(0, len(words), 2)
+    got = sorted(zip(*(x.tolist() for x in spelling.one_edit_pairs(words, first, asked))))
+    assert got == [(i, j) for i in asked.tolist() for j, v in enumerate(words) if first[i] == first[j] and one_edit(words[i], v)]
 
 
 def plain_variants(words):
