@@ -67,7 +67,7 @@ class Aligner:
 
     def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """For " " + ``text``: ids of A and B, and where their tokens end; None if either does not give back its bytes."""
-        a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int64)
+        a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
         b = np.array(self.b.encode(text), np.int64)
         whole = (" " + text).encode()
         for ids, table in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -77,9 +77,13 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words, many in one text."""
-        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
-        texts = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
-        texts += [[w] for w in words if not PLAIN_WORD.fullmatch(w)]
+        plain, texts = [], []
+        for w in words:
+            if w.isalnum() or PLAIN_WORD.fullmatch(w):
+                plain.append(w)
+            else:
+                texts.append([w])
+        texts += [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
         while texts:
             some = texts.pop()
             found = self.align(" ".join(some))
@@ -98,7 +102,7 @@ class Aligner:
                 shown.append((np.searchsorted(groups, end), self.shown[first + ids + n * np.isin(end, groups, assume_unique=True)]))
             order = np.argsort(np.concatenate([g for g, _ in shown]), kind="stable")
             tokens = np.concatenate([t for _, t in shown])[order].tolist()
-            word_end = np.cumsum([1 + len(w.encode()) for w in some])
+            word_end = np.cumsum([1 + (len(w) if w.isascii() else len(w.encode())) for w in some])
             at = np.stack([np.searchsorted(x, word_end, "right") for x in (a_end, b_end, ends, groups)], 1)
             data, before = links.tobytes(), (0, 0, 0, 0)
             for w, now in zip(some, at.tolist()):
