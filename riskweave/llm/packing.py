@@ -11,7 +11,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 
 from riskweave.session import checkpointed
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000  # words that a task remembers, some 40 MB
 BATCH_TEXTS = 3000
+BATCH_BYTES = 8_000_000
 GROUP_PIECES = 16_384  # pieces that are packed together; at most one sequence in thousands stays half empty
 
 
@@ -87,8 +87,12 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
-        for first in range(0, len(texts), BATCH_TEXTS):
-            yield from self._ids(texts[first:first + BATCH_TEXTS])
+        sizes, first = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()), 0
+        while first < len(texts):
+            before = sizes[first - 1] if first else 0
+            last = min(first + BATCH_TEXTS, max(first + 1, int(np.searchsorted(sizes, before + BATCH_BYTES))))
+            yield from self._ids(texts[first:last])
+            first = last
 
     def _ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
@@ -110,12 +114,6 @@ class WordTokenizer:
             yield from (ids[a:b] for a, b in zip(at[:-1], at[1:]))
 
 
-@cache
-def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, so that they share the known words."""
-    return WordTokenizer(path)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,
                      piece_tokens: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with ``keep_ids``, ``token_ids``.
@@ -129,7 +127,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids binary" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)  # it goes with the task, and so do the words it knows
         for rows in batches:
             found = []
             for row, ids in enumerate(tokenizer.ids(rows["text"])):
