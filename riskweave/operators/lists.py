@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.functions.columns import FALLBACK_FIELDS, ID_FIELDS, strip_ws
+from riskweave.session import checkpointed
 
 ENTRY_TYPES = ("uid", "device", "ip")
 LIST_TYPES = ("whitelist", "blacklist")
@@ -29,12 +30,15 @@ def parse_payload(value: str | Column = "value") -> Column:
     """The JSON object as a map of member to text; null for bad JSON or a non-object.
 
     Numbers keep their JSON text and nested values their compact JSON.  The value
-    is read as the only element of an array, so anything around the object makes
-    the JSON invalid; names and texts must be in double quotes.
+    is read as the only element of an array and also as the only member of an
+    object: text around it can close one of them early, but not both, so it makes
+    the JSON invalid.  Names and texts must be in double quotes.
     """
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(_PAYLOAD), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(_PAYLOAD), strict)
+    member = F.from_json(F.concat(F.lit('{"value":'), v, F.lit("}")), _PAYLOAD, strict)
+    return F.when((F.size(element) == 1) & (F.size(member) == 1), F.get(element, F.lit(0)))
 
 
 def _member(m: Column, name: str) -> Column:
@@ -109,9 +113,20 @@ def split_by_lists(uids: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def sorted_list_keys(lists: DataFrame) -> DataFrame:
-    """Keys of each (type, list_type) ascending by code point, numbered from 1."""
-    w = Window.partitionBy("type", "list_type").orderBy("key")
-    return lists.select("type", "list_type", F.row_number().over(w).cast("int").alias("position"), "key")
+    """Keys of each (type, list_type) ascending by code point, numbered from 1.
+
+    Keys are sorted by ranges.  A key's position is its place in its range and
+    the number of keys of its list in the ranges before, so no task sees a whole list.
+    """
+    order = ["type", "list_type", "key"]
+    ranged = checkpointed(lists.select(*order).repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    of_list = ["type", "list_type"]
+    before = Window.partitionBy(*of_list).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (ranged.groupBy(*of_list, "range").count()  # a row for each list and range
+             .withColumn("ahead", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"))
+    place = F.row_number().over(Window.partitionBy(*of_list, "range").orderBy("key"))
+    return ranged.withColumn("place", place).join(ahead, [*of_list, "range"]).select(
+        *of_list, (F.col("ahead") + F.col("place")).cast("int").alias("position"), "key")
 
 
 def list_conflicts(lists: DataFrame) -> DataFrame:
@@ -182,10 +197,6 @@ def remove_list_entries(blocklist: DataFrame, entry_type: str, list_type: str,
     return kept.select("value", "type", "list_type", "platform"), misses
 
 
-LISTED_SCHEMA_FIELDS = ["uid", "risk_score", "risk_label", "if_score", "zscore_component",
-                        "is_whitelisted", "is_blacklisted", "primary_risk_types", "top_anomalous_features"]
-
-
 def listed_account_responses(lists: DataFrame, deviation_type: T.DataType) -> DataFrame:
     """Fixed score rows for listed accounts: denied are 1/high, allowed-only 0/low."""
     flags = key_flags(lists, "uid").withColumnRenamed("key", "uid")

@@ -70,7 +70,7 @@ def test_entry_keys_mark_unusable_rows(table):
     assert by_value[('{"uid": "400"} trailing', "uid", "blacklist")] == (None, False)
 
 
-@pytest.mark.parametrize("value", ["{'uid':'1'}", '{"uid":"2"}}', '{"uid":"3"} {"x":1}', '{"uid":"4"},{"uid":"5"}', "", "null", '["a"]'])
+@pytest.mark.parametrize("value", ["{'uid':'1'}", '{"uid":"a"}]', '{"uid":"a"}] junk', '{"uid":"a"}} junk', '{"uid":"a"},"x":"b"', '{"uid":"2"}}', '{"uid":"3"} {"x":1}', '{"uid":"4"},{"uid":"5"}', "", "null", '["a"]'])
 def test_invalid_json_is_unusable(spark, value):
     row = spark.createDataFrame([(value, "uid", "blacklist", "")], "value string, type string, list_type string, platform string")
     assert lists.list_entry_keys(row).first()["usable"] is False
