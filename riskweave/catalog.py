@@ -1,18 +1,10 @@
-"""Feature catalogue and fraud-type taxonomy.
-
-The order of ``FEATURES`` is the column order of the feature matrix and also
-breaks ties when deviations are ranked.  Weights scale each feature's z-score in
-the risk score; fraud types say which kinds of abuse a deviation suggests.
-"""
+"""The 25 features of the risk model and the kinds of fraud they point to."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from typing import NamedTuple
 
-# Fraud-type codes and their meaning.
+# Codes of the nine kinds of fraud.
 FRAUD_TYPES: dict[str, str] = {
     "MULTI": "multi-boxing: one person running many accounts at once",
     "FARM": "farming studio: organised accounts harvesting in-game value",
@@ -26,65 +18,46 @@ FRAUD_TYPES: dict[str, str] = {
 }
 
 
-@dataclass(frozen=True)
-class FeatureDef:
+class Feature(NamedTuple):
+    """A column of the feature matrix.
+
+    ``weight`` scales its deviation in the risk score; a deviation suggests
+    ``fraud_types``, the likeliest first.
+    """
+
     name: str
-    description: str
     fraud_types: tuple[str, ...]
-    category: str
-    weight: float = 1.0
+    weight: float
+    description: str
 
 
-# The 25 model features: name, description, fraud types, category, z-score weight.
-FEATURES: tuple[FeatureDef, ...] = (
-    FeatureDef("distinct_device_count", "distinct devices used", ("TRADE",), "device"),
-    FeatureDef("distinct_ip_count_daily", "distinct IP addresses per day", ("TRADE", "BOOST"), "device", 0.3),
-    FeatureDef("is_simulator_ratio", "share of sessions on an emulator", ("SCRIPT", "FARM"), "device"),
-    FeatureDef("device_brand_count", "distinct device brands", ("TRADE",), "device"),
-    FeatureDef("device_model_count", "distinct device models", ("TRADE",), "device"),
-    FeatureDef("register_to_first_login_seconds", "seconds from registration to first login", ("BULK", "BOT"), "behavior"),
-    FeatureDef("login_frequency_daily", "logins per day", ("SCRIPT", "BOT"), "behavior", 0.3),
-    FeatureDef("login_hour_entropy", "entropy of login hours (low suggests a bot)", ("SCRIPT", "BOT"), "behavior"),
-    FeatureDef("role_count", "roles created", ("MULTI", "FARM"), "behavior"),
-    FeatureDef("server_count", "servers with a role", ("MULTI", "FARM"), "behavior"),
-    FeatureDef("night_activity_ratio", "share of logins between 0:00 and 6:00", ("SCRIPT", "BOT"), "behavior"),
-    FeatureDef("total_payment_daily", "amount ordered per day", ("LAUNDER", "STOLEN"), "payment_order", 0.1),
-    FeatureDef("avg_payment", "mean amount per order", ("STOLEN",), "payment_order", 0.1),
-    FeatureDef("payment_frequency", "orders per day", ("STOLEN", "LAUNDER"), "payment_order", 0.3),
-    FeatureDef("first_payment_time_since_register", "seconds from registration to first order", ("STOLEN", "LAUNDER"), "payment_order", 0.1),
-    FeatureDef("payment_per_activity", "amount ordered per activity event", ("STOLEN",), "payment_order"),
-    FeatureDef("payment_count_per_activity", "orders per activity event", ("STOLEN",), "payment_order"),
-    FeatureDef("success_total_payment_daily", "amount paid per day", ("LAUNDER", "STOLEN"), "payment_success", 0.3),
-    FeatureDef("success_avg_payment", "mean amount per successful payment", ("STOLEN",), "payment_success"),
-    FeatureDef("success_payment_frequency", "successful payments per day", ("STOLEN", "LAUNDER"), "payment_success", 0.3),
-    FeatureDef("success_first_payment_time_since_register", "seconds from registration to first successful payment", ("STOLEN", "LAUNDER"), "payment_success", 0.1),
-    FeatureDef("success_payment_per_activity", "amount paid per activity event", ("STOLEN",), "payment_success"),
-    FeatureDef("success_payment_count_per_activity", "successful payments per activity event", ("STOLEN",), "payment_success"),
-    FeatureDef("accounts_per_device", "accounts sharing one of its devices", ("MULTI", "BULK", "FARM"), "cross_account"),
-    FeatureDef("accounts_per_ip", "accounts sharing one of its IPv4 addresses", ("MULTI", "BULK", "FARM"), "cross_account"),
+# In column order, which also decides between equal deviations.
+FEATURES: tuple[Feature, ...] = (
+    Feature("distinct_device_count", ("TRADE",), 1.0, "how many devices the account registered or logged in from"),
+    Feature("distinct_ip_count_daily", ("TRADE", "BOOST"), 0.3, "different IPv4 addresses for each day between first and last use"),
+    Feature("is_simulator_ratio", ("SCRIPT", "FARM"), 1.0, "part of registrations and logins that came from an emulator"),
+    Feature("device_brand_count", ("TRADE",), 1.0, "how many makes of device were used"),
+    Feature("device_model_count", ("TRADE",), 1.0, "how many models of device were used"),
+    Feature("register_to_first_login_seconds", ("BULK", "BOT"), 1.0, "seconds the account lay idle before its first login"),
+    Feature("login_frequency_daily", ("SCRIPT", "BOT"), 0.3, "average number of logins a day"),
+    Feature("login_hour_entropy", ("SCRIPT", "BOT"), 1.0, "how widely logins spread over the hours of the day"),
+    Feature("role_count", ("MULTI", "FARM"), 1.0, "how many characters the account created"),
+    Feature("server_count", ("MULTI", "FARM"), 1.0, "on how many servers it created characters"),
+    Feature("night_activity_ratio", ("SCRIPT", "BOT"), 1.0, "part of logins between midnight and six"),
+    Feature("total_payment_daily", ("LAUNDER", "STOLEN"), 0.1, "money in orders placed, for each day"),
+    Feature("avg_payment", ("STOLEN",), 0.1, "money in a typical order"),
+    Feature("payment_frequency", ("STOLEN", "LAUNDER"), 0.3, "orders placed a day"),
+    Feature("first_payment_time_since_register", ("STOLEN", "LAUNDER"), 0.1, "seconds until a new account placed its first order"),
+    Feature("payment_per_activity", ("STOLEN",), 1.0, "money ordered for each in-game action"),
+    Feature("payment_count_per_activity", ("STOLEN",), 1.0, "orders placed for each in-game action"),
+    Feature("success_total_payment_daily", ("LAUNDER", "STOLEN"), 0.3, "money really paid, for each day"),
+    Feature("success_avg_payment", ("STOLEN",), 1.0, "money in a typical completed payment"),
+    Feature("success_payment_frequency", ("STOLEN", "LAUNDER"), 0.3, "completed payments a day"),
+    Feature("success_first_payment_time_since_register", ("STOLEN", "LAUNDER"), 0.1, "seconds until a new account completed its first payment"),
+    Feature("success_payment_per_activity", ("STOLEN",), 1.0, "money paid for each in-game action"),
+    Feature("success_payment_count_per_activity", ("STOLEN",), 1.0, "completed payments for each in-game action"),
+    Feature("accounts_per_device", ("MULTI", "BULK", "FARM"), 1.0, "accounts on the most shared of its devices"),
+    Feature("accounts_per_ip", ("MULTI", "BULK", "FARM"), 1.0, "accounts on the most shared of its IPv4 addresses"),
 )
 
-FEATURE_NAMES: list[str] = [f.name for f in FEATURES]
-FEATURE_WEIGHTS: list[float] = [f.weight for f in FEATURES]
-FEATURE_BY_NAME: dict[str, FeatureDef] = {f.name: f for f in FEATURES}
-
-CATALOGUE_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType(), False),
-    T.StructField("ordinal", T.IntegerType(), False),
-    T.StructField("description", T.StringType(), False),
-    T.StructField("category", T.StringType(), False),
-    T.StructField("weight", T.DoubleType(), False),
-    T.StructField("suspected_fraud_types", T.ArrayType(T.StringType(), False), False),
-])
-
-
-def feature_catalogue(spark: SparkSession) -> DataFrame:
-    """The catalogue as a 25-row dimension table."""
-    rows = [(f.name, i + 1, f.description, f.category, float(f.weight), list(f.fraud_types))
-            for i, f in enumerate(FEATURES)]
-    return spark.createDataFrame(rows, CATALOGUE_SCHEMA)
-
-
-def fraud_type_table(spark: SparkSession) -> DataFrame:
-    """The fraud taxonomy as a small dimension table."""
-    return spark.createDataFrame(list(FRAUD_TYPES.items()), "code string, description string")
+FEATURE_NAMES = [f.name for f in FEATURES]

@@ -79,9 +79,12 @@ def unified_rows(rl: DataFrame | None = None, roles: DataFrame | None = None,
     return out
 
 
-def account_aggregates(rows: DataFrame) -> DataFrame:
+def account_aggregates(rows: DataFrame, slot: str | None = None) -> DataFrame:
     """Counts, sums, first and last times and the login-hour histogram per account.
 
+    With ``slot`` (SQL text over the time ``t``) there is a row for each account
+    and slot, and :func:`merged_aggregates` adds any slots up again.
+
     One partially aggregated shuffle by uid over :func:`unified_rows`; only
     fixed-width buffers, so the stage stays in generated code and a hot
     account costs one partial row per task.  Distinct counts come from
@@ -91,7 +94,7 @@ def account_aggregates(rows: DataFrame) -> DataFrame:
     login = f"src = {SRC_LOGIN}"
     aggs = [
         f"count_if({rl}) AS n_rl",
-        "avg(is_simulator) AS sim_ratio",
+        "sum(is_simulator) AS sim_sum", "count(is_simulator) AS sim_n",
         f"min(IF({rl}, t, NULL)) AS rl_first", f"max(IF({rl}, t, NULL)) AS rl_last",
         f"min(IF(src = {SRC_REG}, t, NULL)) AS reg_first",
         f"count_if({login}) AS n_login",
@@ -105,7 +108,14 @@ def account_aggregates(rows: DataFrame) -> DataFrame:
         aggs += [f"count_if({hit}) AS {p}n", f"sum(IF({hit}, money, NULL)) AS {p}total",
                  f"min(IF({hit}, t, NULL)) AS {p}first", f"max(IF({hit}, t, NULL)) AS {p}last"]
     aggs.append(f"count_if(src = {SRC_ACT}) AS n_activity")
-    return rows.groupBy("uid").agg(*[F.expr(a) for a in aggs])
+    by = ["uid"] + ([F.expr(slot).alias("slot")] if slot else [])
+    return rows.groupBy(*by).agg(*[F.expr(a) for a in aggs])
+
+
+def merged_aggregates(parts: DataFrame) -> DataFrame:
+    """One row per account from its rows of several slots: the earliest first times, the latest last ones, and sums."""
+    how = lambda name: F.min if name.endswith("_first") else F.max if name.endswith("_last") else F.sum
+    return parts.groupBy("uid").agg(*(how(c)(c).alias(c) for c in parts.columns if c not in ("uid", "slot")))
 
 
 # ---------------------------------------------------------------- feature expressions
@@ -132,7 +142,7 @@ def device_feature_columns() -> dict[str, str]:
         "distinct_device_count": "CAST(n_device AS DOUBLE)",
         "distinct_ip_count": "CAST(n_ip AS DOUBLE)",
         "distinct_ip_count_daily": f"n_ip / {_days('rl_first', 'rl_last')}",
-        "is_simulator_ratio": "coalesce(CAST(sim_ratio AS DOUBLE), 0D)",
+        "is_simulator_ratio": "coalesce(sim_sum / nullif(sim_n, 0), 0D)",
         "device_brand_count": "CAST(n_brand AS DOUBLE)",
         "device_model_count": "CAST(n_model AS DOUBLE)",
     }
@@ -248,20 +258,30 @@ def feature_matrix(tables: LogTables, as_of: datetime | None, days: float | None
     ``exclude`` (a ``uid`` column) drops accounts before any aggregation, again
     without changing other accounts' cross-account counts.
     """
-    rows = unified_rows(
-        rl=_rl(tables, as_of, days, platforms, cohort, start),
-        roles=role_creation_scan(tables, as_of, days, platforms, cohort, start),
-        payments=payment_scan(tables, as_of, days, platforms, cohort, (ORDER_PLACED, PAYMENT_SUCCESS), start),
-        activity=activity_scan(tables, as_of, days, platforms, cohort, start))
+    rows = all_rows(tables, as_of, days, platforms, cohort, start)
     if exclude is not None:
         rows = rows.join(exclude.select("uid"), "uid", "left_anti")
-    agg = account_aggregates(rows).where(
-        (F.col("n_rl") + F.col("n_role_rows") + F.col("o_n") + F.col("s_n")) > 0)
     if edges is None:
         edges = key_edges(tables, as_of, days, platforms, start, attributes=True, roles=True)
     summary = edge_summary(edges, cohort)
     if exclude is not None:
         summary = summary.join(exclude.select("uid"), "uid", "left_anti")
+    return assembled(account_aggregates(rows), summary)
+
+
+def all_rows(tables: LogTables, as_of: datetime | None, days: float | None = 30, platforms: Platforms = None,
+             cohort: Cohort = None, start: datetime | None = None) -> DataFrame:
+    """The rows of all logs that features are built from, in one shape."""
+    return unified_rows(
+        rl=_rl(tables, as_of, days, platforms, cohort, start),
+        roles=role_creation_scan(tables, as_of, days, platforms, cohort, start),
+        payments=payment_scan(tables, as_of, days, platforms, cohort, (ORDER_PLACED, PAYMENT_SUCCESS), start),
+        activity=activity_scan(tables, as_of, days, platforms, cohort, start))
+
+
+def assembled(aggregates: DataFrame, summary: DataFrame) -> DataFrame:
+    """The feature matrix from :func:`account_aggregates` and :func:`riskweave.operators.graph.edge_summary`."""
+    agg = aggregates.where((F.col("n_rl") + F.col("n_role_rows") + F.col("o_n") + F.col("s_n")) > 0)
     joined = agg.join(summary, "uid", "full").where(
         F.col("n_rl").isNotNull() | F.coalesce(F.col("has_cross"), F.lit(False)))
     has = "coalesce(has_cross, false)"

@@ -2,15 +2,11 @@
 
 Fitting:
 
-* Each tree needs ``psi = min(max_samples, n)`` accounts.  A pool of at most
-  ``n_trees * psi`` accounts is drawn by the lowest ``xxhash64(seed, uid)``
-  values: a filter keeps a little more than that many (pushed into the
-  matrix scan), then a top-k keeps exactly that many.  The pool's size is
-  bounded by the forest's settings, never by the population, which is what
-  lets it be shipped to the tree builders as a broadcast.
-* Trees are grown by ``mapInPandas`` over ``spark.range(n_trees)``; every
-  random draw comes from a generator seeded by ``(seed, tree_id)``, so the
-  forest does not depend on partitioning or task order.
+* Each tree samples ``psi = min(max_samples, n)`` accounts of the whole matrix.
+  One hash of an account says in how many trees' samples it is, which is none
+  for nearly all accounts of a large matrix; only the others are hashed further.
+* Every random draw comes from a generator seeded by ``(seed, tree_id)`` or a
+  hash of the account, so the forest does not depend on partitioning or task order.
 * The node table (tree, node, feature, threshold, path length at leaves) has
   at most ``n_trees * (2 ** (depth + 1) - 1)`` rows.
 
@@ -117,15 +113,19 @@ def tree_samples(matrix: DataFrame, n: int, n_trees: int, psi: int, seed: int,
                  features: list[str] = FEATURE_NAMES) -> DataFrame:
     """(tree_id, draw, uid, features): for each tree, the accounts it may sample, from all ``n`` of ``matrix``.
 
-    A tree takes the ``psi`` accounts with the lowest hash of (seed, tree, uid).
-    Only hashes below a bound are kept, which leaves each tree a few hundred
-    rows; that fewer than ``psi`` are left has a chance below 1e-10.
+    An account is in each tree's sample with the same small chance, so its number
+    of trees is binomial and is found by inverting that distribution at a hash
+    of the account.  Which trees they are, further hashes say.  A tree takes the
+    ``psi`` accounts with the lowest draws; that it has fewer has a chance below 1e-10.
     """
-    bound = min(1.0, (psi + 7.0 * math.sqrt(psi) + 50.0) / max(n, 1))
-    draw = lambda tree: F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, "uid"), 11) / F.lit(float(1 << 53))
-    draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.struct(t.alias("tree_id"), draw(t).alias("draw")))
-    taken = matrix.withColumn("t", F.explode(F.filter(draws, lambda d: d["draw"] < bound)))
-    return taken.select("t.tree_id", "t.draw", "uid", *features)
+    chance = min(1.0, (psi + 7.0 * math.sqrt(psi) + 50.0) / max(n, 1))
+    upto = np.cumsum([math.comb(n_trees, k) * chance ** k * (1 - chance) ** (n_trees - k) for k in range(n_trees)])
+    unit = lambda *of: F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of, "uid"), 11) / F.lit(float(1 << 53))
+    drawn = matrix.withColumn("u", unit()).where(F.col("u") >= F.lit(float(upto[0])))
+    times = F.size(F.filter(F.array(*(F.lit(float(p)) for p in upto)), lambda p: p <= F.col("u")))
+    trees = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.struct(unit(t).alias("order"), t.alias("tree_id")))
+    taken = drawn.withColumn("t", F.explode(F.slice(F.array_sort(trees), 1, times)))
+    return taken.select("t.tree_id", unit(F.lit("draw"), "t.tree_id").alias("draw"), "uid", *features)
 
 
 def fit_trees(matrix: DataFrame, n: int, n_trees: int, psi: int, seed: int,

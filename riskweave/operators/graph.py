@@ -9,9 +9,9 @@ carries brands, models, roles and servers for the per-account distinct counts).
 Skew: the all-blank device fingerprint and shared NAT addresses are hot keys.
 Distinct accounts per key are counted as a de-duplication on
 ``(uid, kind, key)`` followed by a partially aggregated count per key, which
-spreads a hot key's accounts over all tasks instead of one.  The join of edges
-to counts spreads every key over a fixed number of partitions (adaptive
-execution cannot split it, since the counts come from an aggregate).  Edges are
+spreads a hot key's accounts over all tasks instead of one.  When edges are joined
+to counts, the counts of the largest keys are broadcast, since adaptive
+execution cannot split that join (the counts come from an aggregate).  Edges are
 joined to *counts*, never to other edges, so the work stays linear in the edge
 count.
 """
@@ -39,8 +39,8 @@ SERVER = "server"
 
 def key_edges(tables: LogTables, as_of: datetime | None, days: float | None = 30,
               platforms: Platforms = None, start: datetime | None = None,
-              attributes: bool = False, roles: bool = False) -> DataFrame:
-    """Distinct ``(uid, kind, key)`` edges, with ``on_platform``.
+              attributes: bool = False, roles: bool = False, slot: str | None = None) -> DataFrame:
+    """Distinct ``(uid, kind, key)`` edges, with ``on_platform``; with ``slot`` (SQL text over ``action_time``) for each slot.
 
     Device and IPv4 edges come from registrations and logins on every platform;
     ``on_platform`` is true when at least one row of the edge passes the
@@ -55,21 +55,23 @@ def key_edges(tables: LogTables, as_of: datetime | None, days: float | None = 30
     rows = device_rows(tables, as_of, days, None, None, start, columns=cols, keep_platform=bool(platforms))
     on = F.coalesce(platform_filter(platforms), F.lit(False)) if platforms else F.lit(True)
     rows = rows.withColumn("on_platform", on)
+    by = ["uid"] + (["slot"] if slot else [])
+    slotted = lambda df: df.withColumn("slot", F.expr(slot)) if slot else df
     kinds = [(DEVICE, F.col("device_fp")), (IP, F.col("ipv4"))]
     if attributes:
         kinds += [(BRAND, F.when(F.col("on_platform"), F.col("device_brand"))),
                   (MODEL, F.when(F.col("on_platform"), F.col("device_model")))]
-    stacked = rows.select("uid", "on_platform", F.explode(F.array(
+    stacked = slotted(rows).select(*by, "on_platform", F.explode(F.array(
         *[F.struct(F.lit(k).alias("kind"), v.alias("key")) for k, v in kinds])).alias("e"))
-    stacked = stacked.select("uid", "on_platform", "e.kind", "e.key")
+    stacked = stacked.select(*by, "on_platform", "e.kind", "e.key")
     if roles:
         role_rows = role_creation_scan(tables, as_of, days, platforms, None, start)
-        stacked = stacked.unionByName(role_rows.select("uid", F.lit(True).alias("on_platform"), F.explode(F.array(
+        stacked = stacked.unionByName(slotted(role_rows).select(*by, F.lit(True).alias("on_platform"), F.explode(F.array(
             F.struct(F.lit(ROLE).alias("kind"), F.col("role_id").alias("key")),
             F.struct(F.lit(SERVER).alias("kind"), F.col("server_id").alias("key")))).alias("e"))
-            .select("uid", "on_platform", "e.kind", "e.key"))
+            .select(*by, "on_platform", "e.kind", "e.key"))
     stacked = stacked.where(F.col("key").isNotNull())
-    return stacked.groupBy("uid", "kind", "key").agg(F.max("on_platform").alias("on_platform"))
+    return stacked.groupBy(*by, "kind", "key").agg(F.max("on_platform").alias("on_platform"))
 
 
 def _countable(kind: str):
@@ -154,10 +156,29 @@ def uids_by_ip(tables: LogTables, keys: Sequence[str] | DataFrame, as_of: dateti
     return _restrict(rows, keys, "ipv4").select("ipv4", "uid").distinct()
 
 
-# Every key's rows are spread over this many join partitions, hot or not.
+# So many keys at most are joined where their edges lie.  Any other key has less than this fraction of all edges.
+LARGEST_KEYS = 10_000
+# A cohort's keys are spread over this many join partitions each.
 SALTS = 16
 
 
+def _with_counts(edges: DataFrame, counts: DataFrame) -> DataFrame:
+    """``edges`` of the keys in ``counts``, with ``account_count``.
+
+    The keys with the most accounts are broadcast, so their edges are not
+    shuffled; the others meet their count by one shuffle, without copies.
+    """
+    largest = counts.orderBy(F.desc("account_count"), "kind", "key").limit(LARGEST_KEYS).withColumnRenamed("account_count", "largest")
+    found = edges.join(F.broadcast(largest), ["kind", "key"], "left")
+    # Edges that have their count already go anywhere: no key is called by an account under this kind.
+    done = F.col("largest").isNotNull()
+    rest = found.select("uid", "largest", F.col("kind").alias("of"), F.when(done, "").otherwise(F.col("kind")).alias("kind"),
+                        F.when(done, F.col("uid")).otherwise(F.col("key")).alias("key"))
+    joined = rest.join(counts, ["kind", "key"], "left").select(
+        "uid", F.col("of").alias("kind"), F.coalesce("largest", "account_count").alias("account_count"))
+    return joined.where("account_count IS NOT NULL")
+
+
 def _on_key(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """``df`` joined to ``keys`` (one row per kind and key), with every key spread over :data:`SALTS` partitions."""
     left = df.withColumn("salt", F.pmod(F.hash("uid"), F.lit(SALTS)))
@@ -183,7 +204,7 @@ def edge_summary(edges: DataFrame, cohort: Cohort = None) -> DataFrame:
     crossing = mine.where(crossable).select("uid", "kind", "key")
     counted = edges if cohort is None else _on_key(edges, crossing.select("kind", "key").distinct(), "left_semi")
     shared = key_account_counts(counted).where(F.col("account_count") > 1)
-    most = _on_key(crossing, shared, "inner").groupBy("uid").agg(
+    most = _with_counts(crossing, shared).groupBy("uid").agg(
         F.max(F.when(kind == DEVICE, F.col("account_count"))).alias("apd"),
         F.max(F.when(kind == IP, F.col("account_count"))).alias("api"))
     return own.join(most, "uid", "left")

@@ -75,6 +75,14 @@ def refresh_lists(blocklist: DataFrame) -> DataFrame:
     return keys.select("type", "list_type", "key").distinct()
 
 
+def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys of both lists tables with ``change``: added, removed or kept."""
+    ident = ["type", "list_type", "key"]
+    sides = before.select(*ident, F.lit(1).alias("old"), F.lit(0).alias("new")).union(after.select(*ident, F.lit(0), F.lit(1)))
+    held = sides.groupBy(*ident).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return held.select(*ident, F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed").otherwise("kept").alias("change"))
+
+
 def key_flags(lists: DataFrame, entry_type: str) -> DataFrame:
     """One row per key of ``entry_type`` with ``is_whitelisted`` and ``is_blacklisted``."""
     return (lists.where(F.col("type") == entry_type).groupBy("key").agg(

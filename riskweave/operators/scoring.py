@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.catalog import FEATURE_NAMES, FEATURE_WEIGHTS
+from riskweave.catalog import FEATURE_NAMES, FEATURES
 from riskweave.config import RiskParams
 from riskweave.functions.columns import double_sql
 
@@ -44,7 +44,7 @@ class FeatureStats:
 def weighted_deviations_sql(stats: FeatureStats) -> str:
     """SQL text of the array of ``w * |x - mean| / std`` per feature."""
     parts = [f"abs((CAST(`{n}` AS DOUBLE) - {double_sql(m)}) / {double_sql(s)}) * {double_sql(w)}"
-             for n, m, s, w in zip(stats.names, stats.means, stats.stds, FEATURE_WEIGHTS)]
+             for n, m, s, w in zip(stats.names, stats.means, stats.stds, (f.weight for f in FEATURES))]
     return "array(" + ", ".join(parts) + ")"
 
 

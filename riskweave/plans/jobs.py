@@ -25,6 +25,7 @@ from riskweave.operators.scoring import FeatureStats, rounded
 from riskweave.operators.scoring import zscore_component as zscore_expr
 from riskweave.operators.stats import population_stats as stats_of
 from riskweave.plans import reports, scoring, training
+from riskweave.plans.sightings import add_sightings, sightings
 from riskweave.plans.model_store import (
     MODEL_FORMAT, FeatureMismatch, ModelNotFound, StoredModel, has_version, load_model, save_model,
 )
@@ -50,13 +51,19 @@ def model_store(spark: SparkSession, root: str, params: RiskParams = P) -> str:
     return work_dir(spark, f"riskweave/models/{_digest(root, RiskParams())}")
 
 
-def ensure_model(spark: SparkSession, root: str, params: RiskParams = P) -> StoredModel:
-    """The model fitted at ``params.as_of`` on this dataset, fitting and storing it once."""
-    store = model_store(spark, root, params)
-    version = f"asof-{params.as_of:%Y%m%d_%H%M%S}-{_digest(root, params)}"
-    if not has_version(spark, store, version):
-        training.train_model(_tables(spark, root), store, params, version=version)
-    return load_model(spark, store, version)
+def _version(root: str, params: RiskParams) -> str:
+    return f"asof-{params.as_of:%Y%m%d_%H%M%S}-{_digest(root, params)}"
+
+
+def stored_model(spark: SparkSession, root: str, params: RiskParams = P) -> StoredModel:
+    """The model that :func:`train_model` stored for ``params``; raises :class:`ModelNotFound` without one."""
+    return load_model(spark, model_store(spark, root, params), _version(root, params))
+
+
+def train_if_missing(spark: SparkSession, root: str, params: RiskParams = P) -> None:
+    """Run :func:`train_model` unless its model is stored already."""
+    if not has_version(spark, model_store(spark, root, params), _version(root, params)):
+        train_model(spark, root, params)
 
 
 def _training_stats(tables: LogTables, params: RiskParams) -> FeatureStats:
@@ -346,8 +353,8 @@ def fraud_type_ranking(spark, root, params: RiskParams = P) -> DataFrame:
 
 
 def train_model(spark, root, params: RiskParams = P) -> DataFrame:
-    """Fit the model on the training window and store it as a new version; returns its statistics."""
-    return training.train_model(_tables(spark, root), model_store(spark, root, params) + "-train", params)
+    """Fit the model on the training window and store it for the scoring jobs; returns its statistics."""
+    return training.train_model(_tables(spark, root), model_store(spark, root, params), params, version=_version(root, params))
 
 
 def incremental_train(spark, root, params: RiskParams = P, store: str | None = None) -> DataFrame:
@@ -367,14 +374,14 @@ def nightly_retrain(spark, root, params: RiskParams = P) -> DataFrame:
 
 def fit_isolation_forest(spark, root, params: RiskParams = P) -> DataFrame:
     """The fitted forest's node table, one row per node."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return spark.createDataFrame(model.nodes).select(
         "tree_id", "node_id", "feature", "threshold", "size", "depth", "path_length")
 
 
 def contamination_offset(spark, root, params: RiskParams = P) -> DataFrame:
     """The stored model's training-score threshold below which the contamination share of accounts falls."""
-    m = ensure_model(spark, root, params).manifest
+    m = stored_model(spark, root, params).manifest
     return spark.createDataFrame(
         [(m["version"], float(m["contamination"]), float(m["offset"]), float(m["score_min"]),
           float(m["score_max"]), int(m["sample_count"]))],
@@ -384,19 +391,19 @@ def contamination_offset(spark, root, params: RiskParams = P) -> DataFrame:
 
 def isolation_scores(spark, root, params: RiskParams = P) -> DataFrame:
     """Calibrated forest score in [0, 1] for every account of the scoring window."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.isolation_scores(_score_matrix(_tables(spark, root), params), model).select("uid", "if_score")
 
 
 def predict_accounts(spark, root, params: RiskParams = P) -> DataFrame:
     """Forest score, z-score component, blended risk score and label for the scoring window."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.predict_accounts(_score_matrix(_tables(spark, root), params), model, params)
 
 
 def model_store_roundtrip(spark, root, params: RiskParams = P) -> DataFrame:
     """Save the fitted model as a new version, load it back and check what must hold."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     store = model_store(spark, root, params) + "-roundtrip"
     version = f"roundtrip-{params.as_of:%Y%m%d_%H%M%S}"
     s = model.stats
@@ -439,13 +446,13 @@ def model_store_roundtrip(spark, root, params: RiskParams = P) -> DataFrame:
 
 def score_accounts(spark, root, params: RiskParams = P) -> DataFrame:
     """Scores, list overrides and explanations for the scoring window plus every listed uid."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.score_accounts(_tables(spark, root), model, params)
 
 
 def trace_accounts(spark, root, params: RiskParams = P) -> DataFrame:
     """Model scores and explanations without list overrides, with both list flags."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.trace_accounts(_tables(spark, root), model, params)
 
 
@@ -461,13 +468,13 @@ def batch_risk_summary(spark, root, params: RiskParams = P) -> DataFrame:
 
 def device_risk_rollup(spark, root, params: RiskParams = P) -> DataFrame:
     """Per device seen in the lookup window: its accounts and their current labels, unless listed."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.device_risk_rollup(_tables(spark, root), model, params)
 
 
 def ip_risk_rollup(spark, root, params: RiskParams = P) -> DataFrame:
     """Per IPv4 address seen in the lookup window: its accounts and their current labels, unless listed."""
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
     return scoring.ip_risk_rollup(_tables(spark, root), model, params)
 
 
@@ -526,7 +533,7 @@ def streaming_list_refresh(spark, root, params: RiskParams = P) -> DataFrame:
 def streaming_account_scoring(spark, root, params: RiskParams = P) -> DataFrame:
     """Rescore, per micro-batch of logins, the accounts it touches: stored model, lists, explanations."""
     from riskweave.streaming import jobs as stream
-    model = ensure_model(spark, root, params)
+    model = stored_model(spark, root, params)
 
     def score(cohort: DataFrame) -> DataFrame:
         return scoring.score_accounts(_tables(spark, root), model, params, cohort=cohort)
@@ -544,6 +551,13 @@ def streaming_denied_logins(spark, root, params: RiskParams = P) -> DataFrame:
 
 # ------------------------------------------------------------------ added reports
 
+def account_sightings(spark, root, params: RiskParams = P) -> DataFrame:
+    """Which accounts used each device and address before ``as_of``, from the stored record of all logs."""
+    store = new_attempt(work_dir(spark, f"riskweave/sightings/{_digest(root, params)}"))
+    add_sightings(_tables(spark, root), store, params.as_of)
+    return sightings(spark, store)
+
+
 def account_rings(spark, root, params: RiskParams = P) -> DataFrame:
     """Rings of accounts linked through shared hardware, and how many of their members are denied."""
     return rings.account_rings(_tables(spark, root), params.as_of, params.train_days)
@@ -562,13 +576,13 @@ def list_backtest(spark, root, params: RiskParams = P) -> DataFrame:
 
 def retrain_score_shift(spark, root, params: RiskParams = P) -> DataFrame:
     """Scores of the same accounts by yesterday's model and today's."""
-    old = ensure_model(spark, root, params.with_(as_of=params.as_of - timedelta(days=1)))
-    return reports.score_shift(_score_matrix(_tables(spark, root), params), old, ensure_model(spark, root, params), params)
+    old = stored_model(spark, root, params.with_(as_of=params.as_of - timedelta(days=1)))
+    return reports.score_shift(_score_matrix(_tables(spark, root), params), old, stored_model(spark, root, params), params)
 
 
 def activation_risk_screen(spark, root, params: RiskParams = P) -> DataFrame:
     """List flags, linked accounts and their labels for every device and address that activated the game."""
-    t, model = _tables(spark, root), ensure_model(spark, root, params)
+    t, model = _tables(spark, root), stored_model(spark, root, params)
     devices = t.activation.select(lookup_fingerprint().alias("device_fp")).distinct()
     addresses = t.activation.select(ipv4_of("ip").alias("ipv4")).where("ipv4 <> ''").distinct()
     return scoring.risk_screen(t, model, devices, addresses, params)

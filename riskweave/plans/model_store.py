@@ -27,7 +27,7 @@ from riskweave.operators.scoring import FeatureStats
 from riskweave.session import new_attempt
 
 # Changes whenever the stored layout, the forest's construction or a stored job output changes.
-MODEL_FORMAT = "forest-v3"
+MODEL_FORMAT = "forest-v4"
 
 MANIFEST_SCHEMA = (
     "version string, trained_at timestamp_ntz, created_at timestamp_ntz, window_start timestamp_ntz, "

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskweave.sources.list_versions import published
 from riskweave.sources.schemas import ALL_TABLES, TABLE_SCHEMAS
 
 
@@ -64,7 +65,9 @@ class LogTables:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str) -> "LogTables":
-        return cls(spark, root.rstrip("/"))
+        """One Parquet dataset per table under ``root``; published lists replace the list table there."""
+        lists = published(spark)
+        return cls(spark, root.rstrip("/"), {} if lists is None else {"blocklist": lists})
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "LogTables":
