@@ -112,10 +112,10 @@ def account_aggregates(rows: DataFrame, slot: str | None = None) -> DataFrame:
     return rows.groupBy(*by).agg(*[F.expr(a) for a in aggs])
 
 
-def merged_aggregates(parts: DataFrame) -> DataFrame:
-    """One row per account from its rows of several slots: the earliest first times, the latest last ones, and sums."""
+def merged_aggregates(parts: DataFrame, *by: str) -> DataFrame:
+    """One row per account (and ``by``) from several: the earliest first times, the latest last ones, and sums."""
     how = lambda name: F.min if name.endswith("_first") else F.max if name.endswith("_last") else F.sum
-    return parts.groupBy("uid").agg(*(how(c)(c).alias(c) for c in parts.columns if c not in ("uid", "slot")))
+    return parts.groupBy("uid", *by).agg(*(how(c)(c).alias(c) for c in parts.columns if c not in ("uid", "slot")))
 
 
 # ---------------------------------------------------------------- feature expressions

@@ -491,7 +491,7 @@ def feature_drift_report(spark, root, params: RiskParams = P) -> DataFrame:
 def daily_risk_backfill(spark, root, params: RiskParams = P, days: int = 3) -> DataFrame:
     """Daily scores over the last ``days`` days, each day with its own refit."""
     first = params.as_of - timedelta(days=days - 1)
-    store = model_store(spark, root, params) + "-backfill"
+    store = work_dir(spark, f"riskweave/backfill/{_digest(root, params)}")
     return scoring.daily_risk_backfill(_tables(spark, root), store, first, params.as_of, params)
 
 
@@ -558,6 +558,36 @@ def account_sightings(spark, root, params: RiskParams = P) -> DataFrame:
     return sightings(spark, store)
 
 
+def risk_onset(spark, root, params: RiskParams = P, days: int = 30) -> DataFrame:
+    """Since when each account has looked risky to today's model, and when it looked worst."""
+    store = new_attempt(work_dir(spark, f"riskweave/onset/{_digest(root, params)}"))
+    return scoring.risk_onset(_tables(spark, root), stored_model(spark, root, params), store, params, days)
+
+
+def fraud_exposure(spark, root, params: RiskParams = P) -> DataFrame:
+    """Suspected accounts of each kind of fraud, how many are flagged, and what they paid."""
+    totals = feats.account_payment_totals(_tables(spark, root), params.as_of, params.train_days, params.platforms)
+    return reports.fraud_exposure(trace_accounts(spark, root, params), totals)
+
+
+def account_handovers(spark, root, params: RiskParams = P) -> DataFrame:
+    """Moments after which an account is never used on its earlier devices again."""
+    return reports.account_handovers(_tables(spark, root), params.as_of, params.train_days)
+
+
+def list_entry_usage(spark, root, params: RiskParams = P) -> DataFrame:
+    """For every list entry, the accounts, paying accounts and logins it matched lately."""
+    return reports.list_entry_usage(_tables(spark, root), params.as_of, params.train_days)
+
+
+def live_account_features(spark, root, params: RiskParams = P) -> DataFrame:
+    """The 2-day features of every account, kept current as the five logs stream in."""
+    from riskweave.streaming import jobs as stream
+    target, ckpt = _stream_dirs(spark, root, f"live_features/{params.result_key}")
+    sources = {name: f"{root}/{name}.parquet" for name in stream.FEATURE_LOGS}
+    return stream.live_features(spark, sources, target, ckpt, params.as_of, params.score_days, params.platforms)
+
+
 def account_rings(spark, root, params: RiskParams = P) -> DataFrame:
     """Rings of accounts linked through shared hardware, and how many of their members are denied."""
     return rings.account_rings(_tables(spark, root), params.as_of, params.train_days)

@@ -26,6 +26,7 @@ from riskweave.operators.lists import key_flags, listed_account_responses, refre
 from riskweave.operators.scoring import score_columns, zscore_component
 from riskweave.operators.stats import population_stats
 from riskweave.plans.model_store import StoredModel
+from riskweave.plans.partials import DailyAggregates
 from riskweave.plans.training import training_matrix
 from riskweave.sources.scans import device_rows
 from riskweave.sources.tables import LogTables
@@ -224,6 +225,8 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
                         params: RiskParams = RiskParams()) -> DataFrame:
     """Risk scores per day: each day's model fits its own 30 days and scores its own 2 days.
 
+    Days begin at midnight.  The logs are aggregated once per day, and both
+    matrices of each scored day are added up from those aggregates.
     Each finished day is written once to
     ``<store>/backfill/<parameters>/<day>/<attempt>``;
     a stopped backfill resumes at the first day without a complete attempt.
@@ -233,6 +236,7 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
 
     spark = tables.spark
     out_root = f"{store.rstrip('/')}/backfill/{params.result_key}"
+    daily = DailyAggregates(tables, f"{store.rstrip('/')}/daily/{params.result_key}", params.platforms)
     parts = []
     day = first_day
     while day <= last_day:
@@ -244,11 +248,31 @@ def daily_risk_backfill(tables: LogTables, store: str, first_day: datetime, last
             try:
                 model = load_model(spark, store, version)
             except LookupError:
-                train_model(tables, store, p, version=version)
+                train_model(tables, store, p, version=version, features=daily.matrix(day, p.train_days))
                 model = load_model(spark, store, version)
-            day_scores = scored(scoring_matrix(tables, p), model, p).select(*PREDICTION_COLUMNS)
+            day_scores = scored(daily.matrix(day, p.score_days), model, p).select(*PREDICTION_COLUMNS)
             done = write_once(day_scores.withColumn("day", F.lit(day.date())), base)
         parts.append(done)
         day += timedelta(days=1)
     schema = "uid string, if_score double, zscore_component double, risk_score double, risk_label string, day date"
     return spark.read.schema(schema).parquet(*parts).select("day", *PREDICTION_COLUMNS)
+
+
+def risk_onset(tables: LogTables, model: StoredModel, store: str, params: RiskParams = RiskParams(), days: int = 30) -> DataFrame:
+    """Since when each account has looked risky to ``model``, over the ``days`` daily scorings up to ``as_of``.
+
+    One row per account that was scored: how often, its worst z-score component
+    and when it first had it, its highest risk score, and how often and since
+    when it was labelled medium or high.  List entries play no part.
+    """
+    daily = DailyAggregates(tables, f"{store.rstrip('/')}/daily/{params.result_key}", params.platforms)
+    times = [params.as_of - timedelta(days=n) for n in range(days)]
+    daily.add(times[-1] - timedelta(days=params.score_days), params.as_of)
+    scores = [write_once(predict_accounts(daily.matrix(t, params.score_days), model, params).withColumn(
+        "t", F.lit(t).cast("timestamp_ntz")), f"{store.rstrip('/')}/onset/{t:%Y%m%d}") for t in times]
+    flagged = F.col("risk_label") != "low"
+    return tables.spark.read.parquet(*scores).groupBy("uid").agg(
+        F.count("*").alias("times_scored"), F.max("zscore_component").alias("peak_zscore"),
+        F.min(F.struct((-F.col("zscore_component")).alias("z"), "t"))["t"].alias("peak_time"),
+        F.max("risk_score").alias("max_risk_score"), F.count_if(flagged).alias("times_flagged"),
+        F.min(F.when(flagged, F.col("t"))).alias("flagged_since"))

@@ -73,12 +73,14 @@ def new_version(params: RiskParams, tag: str = "fit") -> str:
 
 
 def train_model(tables: LogTables, store: str, params: RiskParams = RiskParams(),
-                start: datetime | None = None, version: str | None = None) -> DataFrame:
+                start: datetime | None = None, version: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Fit on the training window, store a new version, return its statistics.
 
+    ``features`` is the window's feature matrix, if it is known already.
     Fewer than two training rows raise before anything is written.
     """
-    matrix = checkpointed(training_matrix(tables, params, start))
+    matrix = training_matrix(tables, params, start) if features is None else features.join(allow_listed_uids(tables), "uid", "left_anti")
+    matrix = checkpointed(matrix)
     stats, nodes, manifest = fit(matrix, params)
     version = version or new_version(params)
     window_start = start or (params.as_of - timedelta(days=params.train_days))

@@ -17,6 +17,8 @@ merged into ``<target>/merged-<n>``, so that readers open few folders.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,12 @@ from pyspark.sql import types as T
 
 from riskweave.functions.columns import device_fingerprint, ipv4_of
 from riskweave.operators import lists
+from riskweave.operators.features import merged_aggregates
+from riskweave.plans.partials import partial_aggregates, slot_number, window_matrix
 from riskweave.session import checkpointed, child_folders, latest_complete, write_once
-from riskweave.sources.scans import ORDER_PLACED, PAYMENT_SUCCESS
+from riskweave.sources.scans import ORDER_PLACED, PAYMENT_SUCCESS, Platforms
 from riskweave.sources.schemas import TABLE_SCHEMAS
+from riskweave.sources.tables import LogTables
 
 MERGE_EVERY = 50  # micro-batches
 
@@ -146,6 +151,65 @@ def list_keys(spark: SparkSession, source: str, target: str, checkpoint: str) ->
     return spark.read.schema("type string, list_type string, key string").parquet(target)
 
 
+def current_keys(changes: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Allow and deny keys after a stream of changes: type, list_type, key and ``last_change``.
+
+    ``changes`` has ``type``, ``list_type``, ``key``, the number ``change`` and
+    ``removes``.  For each key of each list the change with the highest number
+    counts, whatever order they arrive in.
+    """
+    state = changes.groupBy(F.struct("type", "list_type", "key").alias("entry")).agg(
+        F.max("change").alias("last_change"), F.max_by("removes", "change").alias("removes"))
+    found = _keep_newest(state, "entry", target, checkpoint, "update")
+    found = changes.sparkSession.createDataFrame([], state.schema) if found is None else found
+    return found.where("NOT removes").select("entry.*", "last_change")
+
+
+# Logs that features are built from.
+FEATURE_LOGS = ("registration_log", "login_log", "role_creation_log", "ingame_event_log", "payment_log")
+
+
+def live_features(spark: SparkSession, sources: dict[str, str], target: str, checkpoint: str, as_of: datetime, days: int = 2,
+                  platforms: Platforms = None, max_files: int | None = None) -> DataFrame:
+    """The feature matrix of ``[as_of - days, as_of)``, kept current as the logs in ``sources`` arrive.
+
+    Every micro-batch is aggregated by account and hour and written once; the
+    matrix adds up the hours of its window, so it needs no look at the logs.  Rows
+    may come late and in any order.  ``as_of`` is a full hour and only moves
+    forward: hours before its window are dropped.
+    """
+    oldest = slot_number(as_of - timedelta(days=days), "HOUR")
+    parts: dict[str, list[DataFrame]] = {"aggregates": [], "edges": []}
+    merge = {"aggregates": lambda df: merged_aggregates(df, "slot"),
+             "edges": lambda df: df.groupBy("uid", "slot", "kind", "key").agg(F.max("on_platform").alias("on_platform"))}
+
+    def stored(folder: str, before: int | None = None) -> DataFrame | None:
+        """What the last merge and the micro-batches after it hold."""
+        merges = [(n, path) for n, path in _finished(spark, folder, "merged-").items() if before is None or n < before]
+        last, paths = (merges[-1][0], [merges[-1][1]]) if merges else (-1, [])
+        paths += _finished(spark, folder, "batch-", last).values()
+        return spark.read.parquet(*paths).where(F.col("slot") >= oldest) if paths else None
+
+    for log in FEATURE_LOGS:
+        def handle(batch: DataFrame, n: int, log: str = log) -> None:
+            found = partial_aggregates(LogTables.from_frames(spark, **{log: batch}), "HOUR", platforms=platforms)
+            for part, rows in zip(parts, found):
+                folder = f"{target}/{log}/{part}"
+                write_once(rows.where(F.col("slot") >= oldest), f"{folder}/batch-{n:012d}")
+                if n % MERGE_EVERY == MERGE_EVERY - 1:
+                    write_once(merge[part](stored(folder, before=n)), f"{folder}/merged-{n:012d}")
+
+        _run(read_stream(spark, sources[log], log, max_files).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{checkpoint}/{log}").trigger(availableNow=True).start())
+        for part, found in parts.items():
+            rows = stored(f"{target}/{log}/{part}")
+            found.extend([] if rows is None else [rows])
+    if not parts["edges"]:
+        for part, rows in zip(parts, partial_aggregates(LogTables.from_frames(spark), "HOUR")):
+            parts[part].append(rows)
+    return window_matrix(*(reduce(DataFrame.unionByName, found) for found in parts.values()), "HOUR", as_of, days)
+
+
 def denied_logins(spark: SparkSession, source: str, read_blocklist: Callable[[], DataFrame], target: str,
                   checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Logins whose account, device or address is denied, repeated rows included.

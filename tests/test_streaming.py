@@ -1,12 +1,14 @@
 """Streaming jobs: results equal the batch answer, restarts do not double count, and changed tables are seen."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskweave.config import RiskParams
 from riskweave.functions.columns import device_fingerprint, ipv4_of
-from riskweave.operators.features import account_payment_totals
+from riskweave.operators.features import account_payment_totals, feature_matrix
 from riskweave.operators.lists import refresh_lists
 from riskweave.plans import scoring, training
 from riskweave.plans.model_store import load_model
@@ -95,3 +97,38 @@ def test_rescoring_keeps_the_latest_score_per_account(spark, data_dir, scratch):
     want = scoring.score_accounts(t, model, p, cohort=touched)
     cols = ["uid", "risk_score", "risk_label", "is_whitelisted", "is_blacklisted"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_live_features_equal_the_batch_answer(spark, data_dir, scratch, monkeypatch):
+    """Files in several micro-batches, a restart with late rows, merges, and a clock that moves on."""
+    monkeypatch.setattr(stream, "MERGE_EVERY", 2)
+    as_of = datetime(2025, 5, 1)
+    sources = {log: _split_files(spark, data_dir, scratch, log, 3 if log == "login_log" else 1) for log in stream.FEATURE_LOGS}
+    rounded = lambda df: {r[0]: np.round(np.array(r[1:], float), 6).tolist() for r in df.collect()}
+
+    def live(at):
+        return rounded(stream.live_features(spark, sources, f"{scratch}/live", f"{scratch}/ck", at, max_files=1))
+
+    def batch(at):
+        frames = {log: spark.read.parquet(path) for log, path in sources.items()}
+        return rounded(feature_matrix(LogTables.from_frames(spark, **frames), at, 2))
+
+    assert live(as_of - timedelta(hours=12)) == batch(as_of - timedelta(hours=12))
+    late = spark.read.parquet(sources["login_log"]).where("login_time >= TIMESTAMP_NTZ'2025-04-29 12:00:00'").limit(40)
+    late.withColumn("uid", F.lit("late")).write.mode("append").parquet(sources["login_log"])
+    found = live(as_of)
+    assert "late" in found and found == batch(as_of)
+
+
+def test_list_changes_in_any_order(spark, scratch):
+    """Made-up changes: a removal before its addition, an addition after a removal, and repeats."""
+    schema = "type string, list_type string, key string, change int, removes boolean"
+    entry = lambda key, change, removes=False, which="blacklist": ("uid", which, key, change, removes)
+    batches = [[entry("a", 2, True), entry("b", 1)], [entry("a", 1), entry("b", 2, True), entry("c", 1), entry("c", 1, which="whitelist")],
+               [entry("b", 3), entry("c", 5, True), entry("a", 2, True)]]
+    want = [{("blacklist", "b", 1)}, {("blacklist", "c", 1), ("whitelist", "c", 1)}, {("blacklist", "b", 3), ("whitelist", "c", 1)}]
+    for rows, now in zip(batches, want):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/changes")
+        changes = spark.readStream.schema(schema).parquet(f"{scratch}/changes")
+        got = stream.current_keys(changes, f"{scratch}/keys", f"{scratch}/ck").collect()
+        assert {tuple(r)[1:] for r in got} == now
