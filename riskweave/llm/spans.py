@@ -21,7 +21,7 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
 
     Positions are in characters from 0, the end exclusive.
     """
-    marked = F.regexp_replace(F.translate(text, MARK, "\x02"), F.lit(f"({pattern})"), F.lit(f"{MARK}$1{MARK}"))
+    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\x02")), F.lit(f"({pattern})"), F.lit(f"{MARK}$1{MARK}"))
     empty = F.array().cast("array<struct<start: int, end: int, kind: string, found: string>>")
 
     def step(seen: Column, part: Column) -> Column:
