@@ -3,9 +3,9 @@
 Only documents are labelled, but it takes one sentence to make a document
 toxic.  Every sentence gets a logistic score, a document's score is the noisy-or
 of its sentences, and both are trained together from the document labels.  The
-sentence scores then show where the offending text is.  Harmless sentences add
-no more to a long document than to one of :data:`FULL_SENTENCES`, or length alone
-would make it toxic; suspicious ones always count in full.
+sentence scores then show where the offending text is.  A sentence's logit falls
+with the logarithm of the number of sentences around it, by a learnt amount, or
+length alone would make a document toxic.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,6 @@ from riskweave.session import checkpointed
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 200_000
-FULL_SENTENCES = 100
-HARMLESS = -3.0  # sentences with a lower logit (a chance of about 5%) are harmless
 
 
 def word_features(word: str) -> set[str]:
@@ -37,10 +36,11 @@ def word_features(word: str) -> set[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature weights and the bias of a sentence's logit."""
+    """Feature weights and the bias of a sentence's logit, which loses ``damping`` times the log of the text's sentences."""
 
     weights: dict[str, float]
     bias: float
+    damping: float = 1.0
 
 
 def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_documents: int = 5, steps: int = 300,
@@ -75,23 +75,23 @@ def fit(texts: list[str], toxic: list[int], *, max_features: int = 4096, min_doc
     holder, feature = np.array(pairs, np.int64).reshape(-1, 2).T
     words, owner = np.array(words, np.int64), np.array(owner, np.int64)
     row = np.repeat(np.arange(len(owner)), sizes)
-    share = np.minimum(1.0, FULL_SENTENCES / np.bincount(owner, minlength=len(y)))[owner]
-    w = np.zeros(len(index) + 1)
-    w[-1] = -5.0
+    length = np.log(np.bincount(owner, minlength=len(y)))[owner]
+    w = np.zeros(len(index) + 2)  # the last two are the bias and the damping
+    w[-2] = -5.0
     first, second = np.zeros_like(w), np.zeros_like(w)
     # Long clean documents have many chances of a false alarm, so those weigh more than misses.
     balance = np.where(y, 0.2 / y.sum(), 0.8 / (~y).sum())
     for step in range(1, steps + 1):
-        z = w[-1] + np.bincount(row, np.bincount(holder, w[feature], len(features))[words], len(owner))
-        part = np.where(z < HARMLESS, share, 1.0)
-        total = np.bincount(owner, part * np.logaddexp(0, z), len(y))  # -log of the chance that no sentence is toxic
+        z = w[-2] - w[-1] * length + np.bincount(row, np.bincount(holder, w[feature], len(features))[words], len(owner))
+        total = np.bincount(owner, np.logaddexp(0, z), len(y))  # -log of the chance that no sentence is toxic
         pull = np.where(y, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0) * balance
-        slope = pull[owner] * part / (1 + np.exp(-z))
-        grad = np.append(np.bincount(feature, np.bincount(words, slope[row], len(features))[holder], len(index)), slope.sum())
-        grad[:-1] += decay * w[:-1]
+        slope = pull[owner] / (1 + np.exp(-z))
+        grad = np.append(np.bincount(feature, np.bincount(words, slope[row], len(features))[holder], len(index)),
+                         [slope.sum(), -slope @ length])
+        grad[:-2] += decay * w[:-2]
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return ToxicityModel({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-3}, float(w[-1]))
+    return ToxicityModel({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-3}, float(w[-2]), float(w[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -112,13 +112,9 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
 
 
-def toxicity(text: Column, model: ToxicityModel, report_above: float = 0.5) -> Column:
-    """Struct of ``score`` (0 to 1) and ``sentences``: start, end and score of each offending sentence.
-
-    A null text counts as empty; a text without a sentence scores 0.  Positions are in characters.
-    """
-    bias, weights, known = model.bias, model.weights, {}
-    plain = float(np.logaddexp(0, bias))
+def scorer(model: ToxicityModel, report_above: float = 0.5) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
+    """A function that gives a text's score, and start, end and score of each offending sentence."""
+    weights, known = model.weights, {}
 
     def weight(word: str) -> float:
         if len(known) >= CACHED_WORDS:
@@ -127,23 +123,34 @@ def toxicity(text: Column, model: ToxicityModel, report_above: float = 0.5) -> C
         return w
 
     def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        suspicious, harmless, count, found = 0.0, 0.0, 0, []
+        sums, places = array("d"), array("q")
         low = (text or "").lower()
         if len(low) != len(text or ""):  # a few letters get longer in lower case, which would shift positions
             low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
         for m in SENTENCE.finditer(low):
-            z, count = 0.0, count + 1
+            z = 0.0
             for word in set(WORD.findall(m[0])):
                 w = known.get(word)
                 z += weight(word) if w is None else w
-            here = float(np.logaddexp(0, z + bias)) if z else plain
-            if z + bias < HARMLESS:
-                harmless += here
-            else:
-                suspicious += here
-            if z and 1 - np.exp(-here) >= report_above:
-                found.append((m.start(), m.end(), float(1 - np.exp(-here))))
-        return float(-np.expm1(-suspicious - harmless * min(1.0, FULL_SENTENCES / max(count, 1)))), found
+            sums.append(z)
+            places.extend(m.span())
+        if not sums:
+            return 0.0, []
+        z = np.array(sums)
+        here = np.logaddexp(0, z + model.bias - model.damping * np.log(len(z)))
+        chance = -np.expm1(-here)
+        offending = np.flatnonzero((chance >= report_above) & (z != 0))
+        return float(-np.expm1(-here.sum())), [(places[2 * i], places[2 * i + 1], float(chance[i])) for i in offending]
+
+    return score
+
+
+def toxicity(text: Column, model: ToxicityModel, report_above: float = 0.5) -> Column:
+    """Struct of ``score`` (0 to 1) and ``sentences``: start, end and score of each offending sentence.
+
+    A null text counts as empty; a text without a sentence scores 0.  Positions are in characters.
+    """
+    score = scorer(model, report_above)
 
     @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def of(texts: pd.Series) -> pd.DataFrame:

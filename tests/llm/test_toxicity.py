@@ -1,5 +1,8 @@
+import math
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskweave.llm import toxicity
@@ -41,6 +44,21 @@ def test_length_alone_makes_no_text_toxic(make_docs):
     assert scores[0] < 0.5 <= scores[1]
 
 
+@pytest.mark.parametrize("sentences", [1, 99, 100, 101, 2000])
+def test_score_is_the_noisy_or_of_all_sentences(sentences):
+    model = toxicity.ToxicityModel({"bad$": 6.0, "sad$": 2.5, "bade": -1.0}, -5.0, 0.4)
+    rng = random.Random(sentences)
+    parts = [" ".join(rng.choice(["bad", "sad", "badest", "mild"]) for _ in range(2)) for _ in range(sentences)]
+    innocent, offending = 1.0, 0
+    for part in parts:
+        words = set(re.findall(r"\w+", part))
+        z = 6.0 * ("bad" in words) + 2.5 * ("sad" in words) - 1.0 * ("badest" in words) - 5.0 - 0.4 * math.log(sentences)
+        chance = 1 / (1 + math.exp(-z))
+        innocent, offending = innocent * (1 - chance), offending + (chance >= 0.5)
+    score, found = toxicity.scorer(model)(". ".join(parts))
+    assert score == pytest.approx(1 - innocent) and len(found) == offending
+
+
 def test_long_documents_are_learnt_from(spark):
     rows = corpus(100, 8, 700, 800)
     assert min(len(r[1]) for r in rows) > 20_000
