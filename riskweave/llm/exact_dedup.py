@@ -2,6 +2,9 @@
 
 Rows are grouped by text length, then by a hash of the first characters, and
 only rows that still share both with another row get their full text hashed.
+Texts are never shuffled: the pairs of length and hash that several rows share
+are marked in a bitmap of fixed size, which every executor holds.  A chance hit
+there only costs one more hash.
 """
 
 from __future__ import annotations
@@ -9,12 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import counted_side, fits_broadcast
+from riskweave.llm.common import counted_side
 from riskweave.session import checkpointed
 
+BITMAP_BITS = 1 << 27  # 16 MB
+ROW_BITS = 1 << 15  # what Spark's bitmap functions put into one row
+
+
+def _marked(rows: DataFrame, shared: DataFrame, bits: int) -> DataFrame:
+    """``rows`` with ``marked``: whether the bit of their ``size`` and ``head`` is set for any row of ``shared``."""
+    bit = F.pmod(F.xxhash64("size", "head"), F.lit(bits))
+    bitmap = shared.select(bit.alias("bit")).groupBy(F.expr(f"bit div {ROW_BITS}").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % ROW_BITS).alias("bitmap"))  # at most bits / ROW_BITS rows
+    placed = rows.withColumn("bit", bit).withColumn("part", F.expr(f"bit div {ROW_BITS}"))
+    byte = F.conv(F.hex(F.expr(f"substring(bitmap, cast(bit % {ROW_BITS} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    hit = F.expr("shiftright(byte, cast(bit % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(bitmap), "part", "left").withColumn("byte", byte).withColumn(
+        "marked", F.coalesce(hit, F.lit(False))).drop("bit", "part", "byte", "bitmap")
+
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                     carry: dict[str, Column] | None = None, prefix_chars: int = 256) -> DataFrame:
+                     carry: dict[str, Column] | None = None, prefix_chars: int = 256,
+                     bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``kept`` and the ``carry`` columns.
 
     Texts are equal when identical; a null text counts as empty.  Of equal texts
@@ -35,13 +54,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     columns = [F.col(id_col).alias("id"), size, head, text.alias("body"),
                F.struct(F.lit(0).alias("_"), *(c.alias(n) for n, c in carry.items())).alias("carried")]
-    rows = docs.select(*columns)
-    if fits_broadcast(heads):
-        rows = rows.join(F.broadcast(heads.withColumn("shared", F.lit(True))), ["size", "head"], "left")
-    else:  # hashing every text costs less than shuffling the texts to this many groups
-        rows = rows.withColumn("shared", F.lit(True))
-    rows = checkpointed(rows.select(
-        "id", "carried", F.when(F.col("shared") & F.col("id").isNotNull(), F.sha2("body", 256)).alias("digest")))
+    rows = checkpointed(_marked(docs.select(*columns), heads, bitmap_bits).select(
+        "id", "carried", F.when(F.col("marked") & F.col("id").isNotNull(), F.sha2("body", 256)).alias("digest")))
 
     hashed = rows.where("digest IS NOT NULL")
     groups = checkpointed(
