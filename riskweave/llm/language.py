@@ -4,6 +4,8 @@ Two texts are as similar as the character n-grams of one to three letters that
 both hold, each counted once (a blended-spectrum presence kernel).  A few texts
 serve as Nystrom landmarks, and one ridge regression per language is fitted on
 the similarities to them.  Texts are scored in batches by matrix products.
+For training, executors turn each text into one bit per n-gram, so that a text
+of any length takes a kilobyte.
 """
 
 from __future__ import annotations
@@ -55,17 +57,27 @@ class LanguageModel:
         return names, scores
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1e-2, seed: int = 42) -> LanguageModel:
-    """Kernel ridge regression, one language against the rest, on Nystrom features."""
+def packed(texts: pd.Series) -> pd.Series:
+    """Which n-grams each text holds, as the bits of a byte string."""
+    return pd.Series([np.packbits(presence([t])[0] > 0).tobytes() for t in texts], dtype=object)
+
+
+def unpacked(found: list[bytes]) -> np.ndarray:
+    """The matrix of :func:`presence` for texts given as bits."""
+    bits = np.unpackbits(np.frombuffer(b"".join(found), np.uint8).reshape(len(found), CELLS // 8), axis=1).astype(np.float32)
+    return bits / np.sqrt(bits.sum(axis=1, keepdims=True))
+
+
+def fit(found: list[bytes], languages: list[str], landmarks: int = 256, ridge: float = 1e-2, seed: int = 42) -> LanguageModel:
+    """Kernel ridge regression, one language against the rest, on Nystrom features of texts given as bits."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((CELLS, 0), np.float32))
-    x = presence(texts)
-    marks = x[np.random.default_rng(seed).permutation(len(x))[:landmarks]]
+    marks = unpacked([found[i] for i in np.random.default_rng(seed).permutation(len(found))[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     used = values > 1e-6 * values.max()
     root = marks.T @ (vectors[:, used] / np.sqrt(values[used]))  # presence -> Nystrom features
-    z = x @ root
+    z = np.concatenate([unpacked(found[first:first + 256]) @ root for first in range(0, len(found), 256)])
     y = np.array(languages)[:, None] == np.array(names)
     even = np.sqrt(1 / y.sum(axis=0))[y.argmax(axis=1)][:, None]  # rare languages count as much as common ones
     a, b = z * even, y * even
@@ -74,13 +86,14 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
 
 
 def train(docs: DataFrame, *, key_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          per_language: int = 1000, max_bytes: int = 20_000, seed: int = 42) -> LanguageModel:
-    """Fit on a bounded sample: about ``per_language`` texts of up to ``max_bytes`` for each language."""
+          per_language: int = 1000, seed: int = 42) -> LanguageModel:
+    """Fit on a bounded sample: about ``per_language`` whole texts of each language, whatever their length."""
     rows = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-        & (F.octet_length("text") <= max_bytes))
-    sample = class_sample(rows, "lang", "key", per_language, seed).toPandas().sort_values(["key", "text"])
-    return fit(sample["text"].tolist(), sample["lang"].tolist(), seed=seed)
+        F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    bits = F.pandas_udf(packed, "binary")
+    sample = class_sample(rows, "lang", "key", per_language, seed).select("key", "lang", bits("text").alias("found"))
+    sample = sample.toPandas().sort_values(["key", "found"])
+    return fit([bytes(f) for f in sample["found"]], sample["lang"].tolist(), seed=seed)
 
 
 def language(text: Column, model: LanguageModel) -> Column:
