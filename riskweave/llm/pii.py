@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.common import hash_unit
-from riskweave.llm.spans import as_text, in_order, match_spans, outside
+from riskweave.llm.spans import in_order, match_spans, outside, with_context, with_overlaps
 from riskweave.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -34,8 +34,8 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]{1,64}+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,64}+)++",
-    "number": r"[+(]?[0-9](?:[\x20().:/-]{0,2}[0-9]){6,60}+",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++",
+    "number": r"[+(]?[0-9](?:[\x20().:/-]{0,2}[0-9]){6,}+",
 }
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT = {"email": "mail|contact|write", "ip": r"\bip\b|address|host|server", "card": "card|visa|credit|pay",
@@ -82,12 +82,11 @@ def misshapen(span: Column) -> Column:
     return F.when(span["kind"] == "number", number).otherwise(~_unmarked(span["found"]).rlike(r"\.[A-Za-z]{2,}$"))
 
 
-def features(text: Column, span: Column) -> dict[str, Column]:
-    """Format and context of a candidate, as numbers."""
+def features(span: Column) -> dict[str, Column]:
+    """Format and context of a candidate of :func:`with_context`, as numbers."""
     found = _unmarked(span["found"])
     count = lambda chars: F.char_length(found) - F.char_length(F.regexp_replace(found, f"[{chars}]", ""))
-    before = F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] - 23), F.least(F.lit(24), span["start"])))
-    after = F.substring(text, span["end"] + 1, 1)
+    before, after = F.lower(span["before"]), span["after"]
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     return {"length": F.char_length(found).cast("double"), "digits": count("0-9").cast("double"),
             "letters": count("A-Za-z").cast("double"), "dots": count(".").cast("double"),
@@ -141,11 +140,12 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, ma
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.where(text.rlike("[0-9@]|[(\\[]at[)\\]]")).select(F.col(id_col).alias("id"), text.alias("text"))
-    found = rows.select("id", "text", base_spans(F.col("text")).alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
-    strict = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (F.col("c.start") < b["end"]))
-    values = features(F.col("text"), F.col("c"))
+    base = rows.withColumn("base", base_spans(F.col("text")))
+    found = base.select("id", F.explode(with_context(
+        F.col("text"), with_overlaps(candidates(F.col("text")), F.col("base"), KINDS))).alias("c"))
+    values = features(F.col("c"))
     elsewhere = (values["says_other"] == 1) & (sum(values[f"says_{k}"] for k in CONTEXT) == 0)
-    label = F.when(strict, 1.0).when(misshapen(F.col("c")) | elsewhere, 0.0)
+    label = F.when(F.col("c.overlaps"), 1.0).when(misshapen(F.col("c")) | elsewhere, 0.0)
     table = checkpointed(found.select(hash_unit(seed, "id", "c.start", "c.found").alias("u"), label.alias("label"),
                                       *(v.alias(n) for n, v in values.items())).where("label IS NOT NULL"))
     n = table.count()
@@ -179,9 +179,9 @@ def personal_data(docs: DataFrame, model: CandidateModel, id_col: str = "doc_id"
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), text.alias("text")).withColumn("base", F.when(
         F.col("text").rlike("[0-9@]"), base_spans(F.col("text"))).otherwise(in_order(match_spans(F.lit(""), "x", "x"), KINDS)))
-    loose = outside(candidates(F.col("text")), F.col("base"))
+    loose = with_context(F.col("text"), outside(candidates(F.col("text")), F.col("base"), KINDS))
     chosen = F.filter(loose, lambda c: model.margin(F.struct(
-        *(v.alias(n) for n, v in features(F.col("text"), c).items()))) >= model.threshold)
+        *(v.alias(n) for n, v in features(c).items()))) >= model.threshold)
     named = F.transform(chosen, lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"),
         F.when(c["kind"] == "number", "phone").otherwise(c["kind"]).alias("kind"), c["found"].alias("found")))

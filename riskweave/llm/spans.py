@@ -61,6 +61,52 @@ def as_text(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def outside(spans: Column, others: Column) -> Column:
-    """The ``spans`` that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+def with_overlaps(spans: Column, others: Column, kinds: list[str]) -> Column:
+    """``spans`` with ``overlaps``: whether each shares a character with any of ``others``.
+
+    ``others`` are in order, and those of one kind never overlap.  So for each
+    kind a binary search finds the last one that could reach a span.
+    """
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(31))))
+
+    def searched(kind: str) -> Column:
+        return _with(F.filter(others, lambda o: o["kind"] == kind), lambda own: F.struct(
+            own.alias("spans"), F.filter(steps, lambda step: step <= F.size(own)).alias("steps")))
+
+    def meets(own: Column, s: Column) -> Column:
+        further = lambda n, step: F.when(F.get(own["spans"], n + step - 1)["start"] < s["end"], n + step).otherwise(n)
+        return F.aggregate(own["steps"], F.lit(0), further,
+                           lambda n: F.coalesce(F.get(own["spans"], n - 1)["end"] > s["start"], F.lit(False)))
+
+    def compared(by_kind: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            *(s[f].alias(f) for f in ("start", "end", "kind", "found")),
+            F.exists(by_kind, lambda own: meets(own, s)).alias("overlaps")))
+
+    return _with(F.array(*map(searched, kinds)), compared)
+
+
+def outside(spans: Column, others: Column, kinds: list[str]) -> Column:
+    """The ``spans`` that overlap none of ``others``, as in :func:`with_overlaps`."""
+    return F.filter(with_overlaps(spans, others, kinds), lambda s: ~s["overlaps"])
+
+
+def with_context(text: Column, spans: Column, before: int = 24) -> Column:
+    """``spans`` with the characters ``before`` each and the one ``after`` it.
+
+    They are read from pieces of the text, as reaching a place in a long text takes a walk from its start.
+    """
+    def read(pieces: Column, start: Column, length: Column) -> Column:
+        at = F.shiftright(start, 10)
+        near = F.concat(*(F.coalesce(F.get(pieces, i), F.lit("")) for i in (at, at + 1)))
+        return F.substring(near, start % 1024 + 1, length)
+
+    def extended(pieces: Column, found: Column) -> Column:
+        return F.transform(found, lambda s: F.struct(
+            *(s[f].alias(f) for f in ("start", "end", "kind", "found", "overlaps")),
+            read(pieces, F.greatest(F.lit(0), s["start"] - before), F.least(F.lit(before), s["start"])).alias("before"),
+            read(pieces, s["end"], F.lit(1)).alias("after")))
+
+    cut = F.regexp_extract_all(text, F.lit("(?s).{1,1024}"), F.lit(0))
+    return _with(spans, lambda found: _with(
+        F.when(F.size(found) > 0, cut).otherwise(F.array().cast("array<string>")), lambda pieces: extended(pieces, found)))
