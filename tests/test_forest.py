@@ -1,5 +1,7 @@
 """Isolation forest: path-length arithmetic, determinism, planted outliers."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -29,6 +31,25 @@ def test_hand_built_tree():
     assert s[1] == pytest.approx(2 ** (-(1.0 + float(average_path_length(3))) / c4))
 
 
+def test_memory_for_scoring_does_not_grow_with_the_batch():
+    rng = np.random.default_rng(5)
+    depth, trees = 8, 300
+    inner = 2 ** depth - 1
+    node = np.arange(2 * inner + 1)
+    leaf = node >= inner
+    one = pd.DataFrame({"node_id": node, "feature": np.where(leaf, -1, node % 5), "threshold": rng.normal(size=len(node)),
+                        "size": 1, "depth": np.floor(np.log2(node + 1)).astype(int), "path_length": np.where(leaf, 8.0 + node % 3, 0.0)})
+    forest = ForestArrays.from_nodes(pd.concat([one.assign(tree_id=t) for t in range(trees)]), psi=256)
+    peaks = []
+    for rows in (4_000, 40_000):
+        x = rng.normal(size=(rows, 5))
+        tracemalloc.start()
+        forest.anomaly(x)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] + 40_000 * 8 * 4
+
+
 def _data(spark, n=400, planted=0, seed=7):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
