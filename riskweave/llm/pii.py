@@ -129,9 +129,9 @@ def _nodes(node) -> tuple | float:
     return FEATURES[split.featureIndex()], float(split.threshold()), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, max_candidates: int = 20_000, trees: int = 8,
-          depth: int = 3, precision: float = 0.99, seed: int = 42) -> CandidateModel:
-    """Fit on a bounded sample of about ``max_candidates`` candidates.
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, trees: int = 8, depth: int = 3,
+          precision: float = 0.99, seed: int = 42) -> CandidateModel:
+    """Fit on all candidates of all texts; equal ones are one row with a weight.
 
     Those that overlap a strict match are positive; of the others, only those
     with a wrong format or a plainly other context are negative, and the rest is left out.
@@ -146,21 +146,20 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, ma
     values = features(F.col("c"))
     elsewhere = (values["says_other"] == 1) & (sum(values[f"says_{k}"] for k in CONTEXT) == 0)
     label = F.when(F.col("c.overlaps"), 1.0).when(misshapen(F.col("c")) | elsewhere, 0.0)
-    table = checkpointed(found.select(hash_unit(seed, "id", "c.start", "c.found").alias("u"), label.alias("label"),
-                                      *(v.alias(n) for n, v in values.items())).where("label IS NOT NULL"))
-    n = table.count()
-    sample = checkpointed(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        table.where(F.col("u") < max_candidates / max(n, 1))).withColumn("kept", F.pmod(F.hash("u"), F.lit(5)) == 0))
-    fitted = sample.where("NOT kept")
+    table = found.select((hash_unit(seed, "id", "c.start", "c.found") < 0.2).alias("kept"), label.alias("label"),
+                         *(v.alias(n) for n, v in values.items())).where("label IS NOT NULL")
+    counted = table.groupBy("kept", "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    table = checkpointed(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counted))
+    fitted = table.where("NOT kept")
     if fitted.select("label").distinct().count() < 2:
         return CandidateModel()
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32).fit(fitted)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32, weightCol="weight").fit(fitted)
     parts = tuple((float(w), _nodes(t._java_obj.rootNode() if hasattr(t, "_java_obj") else t.rootNode()))
                   for w, t in zip(model.treeWeights, model.trees))
     unset = CandidateModel(parts)
     margin = F.round(unset.margin(F.struct(*FEATURES)), 2)
-    steps = sample.where("kept").groupBy(margin.alias("m")).agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(
-        F.desc("m")).collect()
+    steps = table.where("kept").groupBy(margin.alias("m")).agg(
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("good")).orderBy(F.desc("m")).collect()
     total = good = 0.0
     threshold = float("inf")
     for r in steps:  # one row per distinct margin of a few small trees

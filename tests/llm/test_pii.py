@@ -71,3 +71,17 @@ def test_redaction(make_docs):
     text = F.col("text")
     got = make_docs(["é a@b.c, 1.2.3.4."]).select(pii.redact(text, pii.base_spans(text))).first()[0]
     assert got == "é [email], [ip]."
+
+
+def test_trees_learn_from_every_candidate(make_docs, monkeypatch):
+    """The numbers are made up for the test."""
+    weights = []
+
+    class Recorder(pii.GBTClassifier):
+        def fit(self, table):
+            weights.append(table.agg(F.sum("weight")).first()[0])
+            return super().fit(table)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Recorder)
+    pii.train(make_docs(["order 48210394821 left, " * 99 + "call +1 (632) 555-4827"] * 400), trees=1)
+    assert 0.78 * 40_000 < weights[0] < 0.82 * 40_000
