@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import hash_unit
 from riskweave.llm.spans import in_order, match_spans, outside
 from riskweave.session import checkpointed
 
@@ -104,33 +103,31 @@ def _level(piece: Column) -> Column:
     return F.least(F.lit(1000), F.floor(10 * randomness(piece)).cast("int"))
 
 
-def ordinary_slices(docs: DataFrame, text_col: str = "text", *, most: int = 20_000) -> DataFrame:
-    """(characters, t): at most about ``most`` strings each of ordinary letters with digits (``any``) and of ordinary ``digits``.
+def ordinary_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(characters, size, t): all ordinary letters with digits (``any``) and all ordinary ``digits``, cut into strings.
 
-    The words of all texts are counted, and words are drawn by their counts and
-    joined in random order, until every string has about as many characters as
-    the longest class.  Hashes draw, so reruns give the same strings.
+    Each text is cut into strings of the lengths in :data:`LENGTHS` in turn.  What
+    is left of a text is joined to what is left of others and cut likewise.
     """
-    plain = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), TOKEN, " ")
-    words = checkpointed(docs.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9]+"), F.lit(0))).alias("w")).groupBy("w").count())
-    kinds = {"any": F.col("w"), "digits": F.regexp_replace("w", "[^0-9]", "")}
-    total = words.agg(*(F.sum(F.col("count") * F.char_length(w)).alias(k) for k, w in kinds.items())).first()
-    found = []
-    for kind, w in kinds.items():
-        slices = min(most, (total[kind] or 0) // LENGTHS[-1] + 1)
-        rate = 1.2 * slices * LENGTHS[-1] / max(total[kind] or 0, 1)
-        times = F.floor(F.col("count") * F.lit(rate) + hash_unit(1, "w")).cast("int")
-        drawn = words.select("w", w.alias("part"), times.alias("times")).where("part <> '' AND times > 0").select(
-            "part", F.explode(F.transform(F.sequence(F.lit(1), F.col("times")), lambda i: F.xxhash64("w", i))).alias("h"))
-        placed = drawn.groupBy(F.pmod("h", F.lit(slices)).alias("slice")).agg(F.array_sort(F.collect_list(F.struct("h", "part"))).alias("parts"))
-        found.append(placed.select(F.lit(kind).alias("characters"), F.array_join("parts.part", "").alias("t")))
-    return found[0].union(found[1])
-
-
-def thresholds(docs: DataFrame, text_col: str = "text", *, discovery_rate: float = 0.05) -> dict[tuple[str, int], int]:
+    cycle = sum(LENGTHS)
+    plain = F.regexp_replace(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), TOKEN, " "), "[^A-Za-z0-9]+", "")
+    kinds = F.explode(F.array(F.struct(F.lit("any").alias("characters"), F.col("plain").alias("t")),
+                              F.struct(F.lit("digits").alias("characters"), F.regexp_replace("plain", "[^0-9]+", "").alias("t"))))
+    texts = docs.select(F.xxhash64(id_col).alias("h"), plain.alias("plain")).select("h", kinds.alias("k")).select("h", "k.*").where("t <> ''")
+    rest = checkpointed(texts.select("h", "characters", F.expr(f"right(t, char_length(t) % {cycle})").alias("t")).where("t <> ''"))
+    groups = rest.count() // 100 + 1
+    joined = rest.groupBy("characters", F.pmod("h", F.lit(groups))).agg(F.array_sort(F.collect_list(F.struct("h", "t"))).alias("parts"))
+    whole = texts.select("characters", "t").union(joined.select("characters", F.array_join("parts.t", "")))
+    runs = whole.select("characters", F.explode(F.regexp_extract_all("t", F.lit(f".{{{cycle}}}"), F.lit(0))).alias("run"))
+    starts = [sum(LENGTHS[:i]) + 1 for i in range(len(LENGTHS))]
+    pieces = F.array(*(F.struct(F.lit(n).alias("size"), F.substring("run", at, n).alias("t")) for at, n in zip(starts, LENGTHS)))
+    return runs.select("characters", F.inline(pieces))
+
+
+def thresholds(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, discovery_rate: float = 0.05) -> dict[tuple[str, int], int]:
     """For each kind of characters and length class, the highest level of :func:`_level` that still counts as random.
 
-    Tokens are compared with :func:`ordinary_slices`.  A level's expected number
+    Tokens are compared with :func:`ordinary_strings`.  A level's expected number
     of false discoveries is its share there times the number of pieces; it must
     stay below ``discovery_rate`` of the pieces found.
     """
@@ -139,9 +136,7 @@ def thresholds(docs: DataFrame, text_col: str = "text", *, discovery_rate: float
     tokens = docs.select(F.explode(found).alias("t")).select(
         _characters(F.col("t")).alias("characters"), length_class(F.char_length("t")).alias("size"),
         _level(F.col("t")).alias("level"), F.lit(1).alias("token"))
-    slices = ordinary_slices(docs, text_col).select("*", F.explode(F.array(*map(F.lit, LENGTHS))).alias("size")).where(
-        F.char_length("t") >= F.col("size")).select(
-        "characters", "size", _level(F.expr("substring(t, 1, size)")).alias("level"), F.lit(0).alias("token"))
+    slices = ordinary_strings(docs, id_col, text_col).select("characters", "size", _level(F.col("t")).alias("level"), F.lit(0).alias("token"))
     counts = checkpointed(tokens.union(slices).groupBy(*group, "level").agg(
         F.sum("token").alias("tokens"), F.sum(1 - F.col("token")).alias("slices")))
     compared = F.when(F.col("characters") == "any", F.array(F.lit("letters"), F.lit("both"))).otherwise(F.array("characters"))
