@@ -17,6 +17,17 @@ def test_matrix_plan(spark, data_dir):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_matrix_reads_each_log_once_for_aggregates_and_once_for_edges(spark, data_dir):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are reused
+    try:
+        plan = _plan(feature_matrix(LogTables.from_dir(spark, f"{data_dir}/sf0.001"), RiskParams().as_of, 30))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    assert sum("login_time" in line for line in scans) == 2 and len(scans) == 8
+
+
 def test_date_partitions_are_pruned(spark, data_dir, scratch):
     from pyspark.sql import functions as F
 
