@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.spans import in_order, match_spans, outside
+from riskweave.llm.spans import in_order, match_spans, outside, with_value
 from riskweave.session import checkpointed
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -23,9 +23,12 @@ BASE = {
     "hex": r"[0-9a-f]{24,}+",
 }
 VALUE = r"^[A-Za-z_]+[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$"
-TOKEN = r"[A-Za-z0-9+/_-]{20,}+"
 LENGTHS = [20, 24, 32, 48, 64]  # lower ends of the length classes; longer tokens are tested in windows of the last length
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+LETTERS = LOWER.upper() + LOWER + DIGITS
+# Single characters are looked up in a table, ranges are compared one by one.
+TOKEN = f"(?<![{LETTERS}+/_-])[{LETTERS}+/_-]{{20,}}+"
+NOT_ORDINARY = f"{TOKEN}|[^{LETTERS}+/_-]++|[+/_-]++"
 # From narrow to wide; the first that holds all characters is taken.
 ENCODINGS = {
     "[0-9]+": DIGITS,
@@ -37,10 +40,15 @@ ENCODINGS = {
     "[0-9a-z]+": DIGITS + LOWER,
     "[0-9A-Z]+": DIGITS + LOWER.upper(),
     "[A-Za-z]+": LOWER.upper() + LOWER,
-    ".*": LOWER.upper() + LOWER + DIGITS + "+/-_",
+    ".*": LETTERS + "+/-_",
 }
 
 
+def _places(alphabet: str) -> Column:
+    """For each ASCII code, how far its character is from the middle of ``alphabet``, which has an even length."""
+    return F.lit([alphabet.find(chr(code)) - (len(alphabet) - 1) / 2 for code in range(128)])
+
+
 def base_spans(text: Column) -> Column:
     """Matches of the known forms, in order."""
     assigned = F.filter(match_spans(text, BASE["assign"], "assign"),
@@ -50,28 +58,28 @@ def base_spans(text: Column) -> Column:
 
 def randomness(token: Column) -> Column:
     """Sum of the squared test statistics: about 3 for a random string, larger for others."""
-    letters = F.lit(ENCODINGS[".*"])
+    encoded = lambda alphabet: F.struct(_places(alphabet).alias("places"), F.lit(float(len(alphabet))).alias("k"))
+    letters = encoded(ENCODINGS[".*"])
     for pattern, alphabet in reversed(list(ENCODINGS.items())[:-1]):
-        letters = F.when(token.rlike(f"^{pattern}$"), F.lit(alphabet)).otherwise(letters)
-    start = F.struct(token.alias("t"), letters.alias("a"), F.char_length(token).cast("double").alias("n"),
-                     F.char_length(letters).cast("double").alias("k"))
-
-    def tests(x: Column) -> Column:
-        n, k = x["n"], x["k"]
-        chars = F.split(x["t"], "(?!^)(?!$)")
-        squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda a, c: a + F.pow(
+        letters = F.when(token.rlike(f"^{pattern}$"), encoded(alphabet)).otherwise(letters)
+    start = F.struct(token.alias("t"), letters.alias("a"), F.split(token, "").alias("chars"))
+
+    def products(x: Column) -> Column:
+        """Of each place with the next; 0 for the last."""
+        places = F.transform(x["chars"], lambda c: F.get(x["a"]["places"], F.ascii(c)))
+        return with_value(places, lambda p: F.transform(p, lambda a, i: a * F.coalesce(F.get(p, i + 1), F.lit(0.0))))
+
+    def tests(x: Column, products: Column) -> Column:
+        n, k = F.size(x["chars"]).cast("double"), x["a"]["k"]
+        squares = F.aggregate(F.array_distinct(x["chars"]), F.lit(0.0), lambda a, c: a + F.pow(
             n - F.char_length(F.replace(x["t"], c, F.lit(""))), F.lit(2.0)))
         spread = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1))
-        places = F.transform(chars, lambda c: F.instr(x["a"], c) - (k + 1) / 2)
-        products = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: a * b)
         serial = F.aggregate(products, F.lit(0.0), lambda a, p: a + p) / ((k * k - 1) / 12 * F.sqrt(n - 1))
-        # Each half of the alphabet becomes one letter; a run ends wherever the two meet.
-        halves = F.call_function("translate", x["t"], x["a"], F.concat(F.repeat(F.lit("L"), F.floor((k + 1) / 2).cast("int")), F.repeat(F.lit("H"), F.floor(k / 2).cast("int"))))
-        meets = lambda two: (n - F.char_length(F.replace(halves, F.lit(two), F.lit("")))) / 2
-        runs = (meets("LH") + meets("HL") - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
+        # A run ends wherever the two halves of the alphabet meet.
+        runs = (F.size(F.filter(products, lambda p: p < 0)) - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         return F.pow(F.greatest(spread, F.lit(0.0)), F.lit(2.0)) + serial * serial + runs * runs
 
-    return F.element_at(F.transform(F.array(start), tests), 1)
+    return with_value(start, lambda x: with_value(products(x), lambda p: tests(x, p)))
 
 
 def length_class(n: Column) -> Column:
@@ -110,7 +118,7 @@ def ordinary_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is left of a text is joined to what is left of others and cut likewise.
     """
     cycle = sum(LENGTHS)
-    plain = F.regexp_replace(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), TOKEN, " "), "[^A-Za-z0-9]+", "")
+    plain = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), NOT_ORDINARY, "")
     kinds = F.explode(F.array(F.struct(F.lit("any").alias("characters"), F.col("plain").alias("t")),
                               F.struct(F.lit("digits").alias("characters"), F.regexp_replace("plain", "[^0-9]+", "").alias("t"))))
     texts = docs.select(F.xxhash64(id_col).alias("h"), plain.alias("plain")).select("h", kinds.alias("k")).select("h", "k.*").where("t <> ''")

@@ -11,7 +11,7 @@ MARK = "\x01"  # set around matches; in texts it counts as another character tha
 BLOCK = 128  # even, so that every block starts between two matches
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
@@ -44,8 +44,8 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
             (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["kind"].alias("kind"), s["found"].alias("found")))))
 
     # Split at the marks, what lies between matches and the matches themselves take turns.
-    return _with(marked, lambda m: F.when(F.contains(m, F.lit(MARK)), _with(
-        F.split(m, MARK), lambda parts: _with(in_blocks(parts), joined))).otherwise(empty))
+    return with_value(marked, lambda m: F.when(F.contains(m, F.lit(MARK)), with_value(
+        F.split(m, MARK), lambda parts: with_value(in_blocks(parts), joined))).otherwise(empty))
 
 
 def in_order(spans: Column, kinds: list[str]) -> Column:
@@ -70,7 +70,7 @@ def with_overlaps(spans: Column, others: Column, kinds: list[str]) -> Column:
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(31))))
 
     def searched(kind: str) -> Column:
-        return _with(F.filter(others, lambda o: o["kind"] == kind), lambda own: F.struct(
+        return with_value(F.filter(others, lambda o: o["kind"] == kind), lambda own: F.struct(
             own.alias("spans"), F.filter(steps, lambda step: step <= F.size(own)).alias("steps")))
 
     def meets(own: Column, s: Column) -> Column:
@@ -83,7 +83,7 @@ def with_overlaps(spans: Column, others: Column, kinds: list[str]) -> Column:
             *(s[f].alias(f) for f in ("start", "end", "kind", "found")),
             F.exists(by_kind, lambda own: meets(own, s)).alias("overlaps")))
 
-    return _with(F.array(*map(searched, kinds)), compared)
+    return with_value(F.array(*map(searched, kinds)), compared)
 
 
 def outside(spans: Column, others: Column, kinds: list[str]) -> Column:
@@ -108,5 +108,5 @@ def with_context(text: Column, spans: Column, before: int = 24) -> Column:
             read(pieces, s["end"], F.lit(1)).alias("after")))
 
     cut = F.regexp_extract_all(text, F.lit("(?s).{1,1024}"), F.lit(0))
-    return _with(spans, lambda found: _with(
+    return with_value(spans, lambda found: with_value(
         F.when(F.size(found) > 0, cut).otherwise(F.array().cast("array<string>")), lambda pieces: extended(pieces, found)))
