@@ -8,6 +8,9 @@ in the open sequence that it leaves fullest, over all three capacities.
 from __future__ import annotations
 
 import os
+import re
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +27,12 @@ from riskweave.session import checkpointed
 CACHED_WORDS = 200_000  # words that a task remembers, some 40 MB
 BATCH_TEXTS = 3000
 BATCH_BYTES = 8_000_000
+# Letters that stay one letter when they are normalised and lower-cased ('\u0130' does not), and the marks of ASCII.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.lower().isalpha() and unicodedata.normalize("NFC", c) == c)
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
+# Byte-level vocabularies spell each byte as a printable character; those that are none come after the 256 others.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTABLE))) if b != 32}
 GROUP_PIECES = 16_384  # pieces that are packed together; at most one sequence in thousands stays half empty
 
 
@@ -45,10 +54,10 @@ class WordTokenizer:
     """Token ids by a tokenizer that ignores case and never joins text across white space.
 
     A batch of texts is split into words, and only its distinct words are looked
-    up or encoded.  Words of ASCII letters, with or without a full stop or comma
-    behind, are encoded many at a time: the marks that the vocabulary sets at
-    word ends tell where each one's ids end.  Other letters can count as several
-    words once they are normalised, so words with them are encoded one by one.
+    up or encoded.  Words of Latin letters, with or without punctuation behind,
+    are normalised here, many at a time, and go straight to the tokenizer's model,
+    if it is found to give the tokenizer's ids for them.  Other letters can count as
+    several words once they are normalised, so the tokenizer gets words with them.
     """
 
     def __init__(self, path: str) -> None:
@@ -56,33 +65,29 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        if suffix:
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.has_ends = bool(self.ends_word.any())
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.model = self.tokenizer.model
+        probe = ["Plain", "ÜBER-", "naïve.,", "it", "\u017dluť!?'"]
+        self.by_model = self._plain_words(probe) == dict(zip(probe, self._encode(probe)))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plain_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of those ``words`` that are Latin letters with or without punctuation behind."""
+        found = [m for m in map(PLAIN_WORD.fullmatch, words) if m]
+        parts = list({part for m in found for part in m.groups() if part})
+        spelt = " ".join(parts).lower().encode().decode("latin-1").translate(BYTE_LETTERS).split(" ") if parts else []
+        ids = {"": b""}
+        for part, text in zip(parts, spelt):
+            tokens = [t.id for t in self.model.tokenize(text)]
+            ids[part] = struct.pack(f"<{len(tokens)}I", *tokens)
+        return {m[0]: ids[m[1]] + ids[m[2]] for m in found}
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        plain, runs, other, found = [], [], [], {}
-        for w in words:
-            letters = w.rstrip(".,")
-            if self.has_ends and letters.isascii() and letters.isalpha():
-                plain.append(w)
-                runs.append(1 + (len(letters) < len(w)))
-            else:
-                other.append(w)
-        for i in range(0, len(plain), 1000):
-            ids = self._encode([" ".join(plain[i:i + 1000])])[0]
-            ends = 4 * (np.flatnonzero(self.ends_word[ids])[np.cumsum(runs[i:i + 1000]) - 1] + 1)
-            data, start = ids.tobytes(), 0
-            for w, end in zip(plain[i:i + 1000], ends.tolist()):
-                found[w], start = data[start:end], end
+        found = self._plain_words(words) if self.by_model else {}
+        other = [w for w in words if w not in found]
         for i in range(0, len(other), 1000):
-            found.update((w, ids.tobytes()) for w, ids in zip(other[i:i + 1000], self._encode(other[i:i + 1000])))
+            found.update(zip(other[i:i + 1000], self._encode(other[i:i + 1000])))
         return found
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:

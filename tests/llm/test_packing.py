@@ -55,3 +55,13 @@ def test_best_fit_respects_every_capacity():
 
 def test_empty_table(make_docs, tokenizer_path):
     assert packing.pack(packing.tokenized_pieces(make_docs([]), tokenizer_path)).count() == 0
+
+
+def test_latin_words_go_to_the_model_and_get_the_same_ids(tokenizer_path):
+    words = packing.WordTokenizer(tokenizer_path)
+    rng = random.Random(5)
+    marks = [c for c in map(chr, range(33, 127)) if not c.isalnum()]
+    made = ["".join(rng.choices(packing.LETTERS, k=rng.randint(1, 9))) + "".join(rng.choices(marks, k=rng.choice([0, 0, 1, 3])))
+            for _ in range(5000)]  # made up for the test
+    found = words._plain_words(made + ["İstanbul", "it's", "a1"])
+    assert words.by_model and found == dict(zip(made, words._encode(made)))
