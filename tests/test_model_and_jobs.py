@@ -149,3 +149,14 @@ def test_rollup_for_requested_keys(spark, tables, model):
     assert {k: got[k] for k in some} == {k: full[k] for k in some}
     unseen = got["unseen-device"]
     assert unseen["associated_uids"] == 0 and unseen["high_risk_count"] == 0
+
+
+def test_nights_trained_together_equal_each_by_itself(spark, data_dir, scratch_module, monkeypatch):
+    from riskweave.plans import jobs
+    p, nights = RiskParams(n_trees=5), [datetime(2025, 4, 30), datetime(2025, 5, 1)]
+    monkeypatch.setattr(jobs, "model_store", lambda *_: f"{scratch_module}/nights")
+    jobs.train_nights(spark, f"{data_dir}/sf0.001", nights, p)
+    for night in nights:
+        found = jobs.stored_model(spark, f"{data_dir}/sf0.001", p.with_(as_of=night))
+        alone = training.train_model(jobs.LogTables.from_dir(spark, f"{data_dir}/sf0.001"), f"{scratch_module}/alone", p.with_(as_of=night))
+        assert found.stats.means == pytest.approx([r["mean"] for r in alone.orderBy("ordinal").collect()])
