@@ -27,9 +27,10 @@ from riskweave.session import checkpointed
 CACHED_WORDS = 200_000  # words that a task remembers, some 40 MB
 BATCH_TEXTS = 3000
 BATCH_BYTES = 8_000_000
-# Letters that stay one letter when they are normalised and lower-cased ('\u0130' does not), and the marks of ASCII.
+# Letters that stay one letter when they are normalised and lower-cased ('\u0130' does not).
 LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.lower().isalpha() and unicodedata.normalize("NFC", c) == c)
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
+LATIN_WORD = re.compile(f"[{LETTERS}]+")
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 # Byte-level vocabularies spell each byte as a printable character; those that are none come after the 256 others.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTABLE))) if b != 32}
@@ -74,14 +75,23 @@ class WordTokenizer:
 
     def _plain_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of those ``words`` that are Latin letters with or without punctuation behind."""
-        found = [m for m in map(PLAIN_WORD.fullmatch, words) if m]
-        parts = list({part for m in found for part in m.groups() if part})
-        spelt = " ".join(parts).lower().encode().decode("latin-1").translate(BYTE_LETTERS).split(" ") if parts else []
-        ids = {"": b""}
-        for part, text in zip(parts, spelt):
-            tokens = [t.id for t in self.model.tokenize(text)]
-            ids[part] = struct.pack(f"<{len(tokens)}I", *tokens)
-        return {m[0]: ids[m[1]] + ids[m[2]] for m in found}
+        plain, letters, marks = [], [], []
+        for w in words:
+            start = w.rstrip(MARKS)
+            if start.isalpha() and (start.isascii() or LATIN_WORD.fullmatch(start)):
+                plain.append(w)
+                letters.append(start)
+                marks.append(w[len(start):])
+        behind = [m for m in set(marks) if m]
+        spelt = " ".join(letters + behind).lower().encode().decode("latin-1").translate(BYTE_LETTERS).split(" ")
+        tokenize, ids, ends = self.model.tokenize, [], [0]
+        for text in spelt if plain else []:
+            ids += [t.id for t in tokenize(text)]
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        parts = [data[a:b] for a, b in zip(ends, ends[1:])]
+        after = {"": b"", **dict(zip(behind, parts[len(plain):]))}
+        return {w: part + after[m] if m else part for w, part, m in zip(plain, parts, marks)}
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         found = self._plain_words(words) if self.by_model else {}
